@@ -112,3 +112,116 @@ def daily_channel_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     cal = default_calendar()
     events = read_events(spark, events_path(data_dir), cal.channel_start, cal.cur_end, R.CHANNEL_FIELDS)
     return R.daily_channel_approx(events)
+
+
+# --- shared bases -------------------------------------------------------------------------------
+
+
+def scan_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .sources.events import scan_date_range as scan
+
+    return scan(spark, events_path(data_dir), "20251201", "20251228")
+
+
+def event_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.lines import EVENT_FACT_FIELDS, event_facts as facts
+
+    return facts(read_events(spark, events_path(data_dir), fields=EVENT_FACT_FIELDS))
+
+
+def item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.lines import LINE_EVENT_FIELDS, ITEM_FIELDS, item_lines as lines
+
+    rules = rules_of(spark, data_dir)
+    fields = sorted({*LINE_EVENT_FIELDS, *ITEM_FIELDS, *R.segment_report_fields(rules)})
+    out = lines(read_events(spark, events_path(data_dir), fields=fields), rules)
+    return out.select(
+        "table_suffix", "day", "event_name", "session_key", "transaction_id", "item_id", "item_name_raw",
+        "item_name", "category", "subcategory", "brand", "units", "revenue", "segment",
+    )
+
+
+def _all_named_lines(spark: SparkSession, data_dir: str):
+    rules = rules_of(spark, data_dir)
+    events = read_events(spark, events_path(data_dir), fields=R.items_fields(rules))
+    return R.named_item_lines(events, rules)
+
+
+def item_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.item_attributes(_all_named_lines(spark, data_dir)).select("item_name", *R.ITEM_ATTRIBUTES)
+
+
+def item_attributes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.item_attributes(_all_named_lines(spark, data_dir), approximate=True).select(
+        "item_name", *R.ITEM_ATTRIBUTES
+    )
+
+
+# --- audits ---------------------------------------------------------------------------------------
+
+
+def _all_events(spark: SparkSession, data_dir: str, fields=None) -> DataFrame:
+    return read_events(spark, events_path(data_dir), fields=fields)
+
+
+def shard_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.audits import shard_profile as run
+
+    return run(_all_events(spark, data_dir, ["event_date", "event_name", "user_pseudo_id"]))
+
+
+def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.audits import late_rows_audit as run
+
+    return run(_all_events(spark, data_dir, ["event_date", "event_name"]))
+
+
+def repeated_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.audits import repeated_rows_audit as run
+
+    return run(_all_events(spark, data_dir))
+
+
+def session_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.audits import session_key_gaps as run
+
+    return run(_all_events(spark, data_dir, ["event_date", "user_pseudo_id", "event_params.key", "event_params.value.int_value"]))
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.audits import label_variants as run
+
+    return run(_all_events(spark, data_dir, ["items.item_category", "items.item_category2", "items.item_brand"]))
+
+
+def segment_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.audits import segment_map as run
+
+    return run(_all_events(spark, data_dir, ["items.item_category", "items.item_category2"]), rules_of(spark, data_dir))
+
+
+def refund_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.audits import refund_lines as run
+
+    return run(_all_events(spark, data_dir, ["event_date", "event_name", "items.item_category2", "items.item_revenue"]))
+
+
+def order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.audits import order_line_reconciliation as run
+
+    fields = ["event_name", "ecommerce.transaction_id", "ecommerce.purchase_revenue", "items.item_revenue"]
+    return run(_all_events(spark, data_dir, fields))
+
+
+def duplicate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.audits import duplicate_purchases as run
+
+    fields = ["event_date", "event_timestamp", "event_name", "ecommerce.transaction_id", "ecommerce.purchase_revenue"]
+    return run(_all_events(spark, data_dir, fields))
+
+
+def late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.audits import late_restatement as run
+
+    rules = rules_of(spark, data_dir)
+    return run(_history(spark, data_dir, R.segment_report_fields(rules)), rules)

@@ -30,7 +30,7 @@ from ..operators.lines import (
     of_type,
     segment_fields,
 )
-from ..operators.modal import approx_modal, modal
+from ..operators.modal import approx_modal, modal_attributes
 from ..operators.periods import is_current
 from ..operators.ranking import top_items, top_labels, top_n_with_other
 
@@ -194,16 +194,19 @@ def named_item_lines(events: DataFrame, rules: list[Rule]) -> DataFrame:
 
 def item_attributes(lines: DataFrame, approximate: bool = False) -> DataFrame:
     """Per stripped item name, each attribute's most frequent value over the given lines."""
-    pick = approx_modal if approximate else modal
-    return lines.groupBy("item_name").agg(*[pick(a).alias(a) for a in ITEM_ATTRIBUTES])
+    if approximate:
+        return lines.groupBy("item_name").agg(*[approx_modal(a).alias(a) for a in ITEM_ATTRIBUTES])
+    return modal_attributes(lines, "item_name", ITEM_ATTRIBUTES)
 
 
 def items_two_periods(events: DataFrame, rules: list[Rule], cur_start: dt.date, n: int = 1500) -> DataFrame:
     """Per item name: current period against the prior one, with modal attributes.
 
     ``events`` holds both periods; a line is current when dated on or after ``cur_start``.
-    Measures of both periods and the five attribute modes come from one aggregation per item,
-    then active items are kept and the first ``n`` by sessions, revenue and name returned.
+    Measures of both periods come from one aggregation per item; the attribute modes from
+    their own two-step aggregation. Both are keyed by item name, so the join of the two
+    needs no further shuffle. Active items are kept and the first ``n`` by sessions, revenue
+    and name returned.
     """
     lines = named_item_lines(events, rules)
     cur = is_current(cur_start)
@@ -218,9 +221,8 @@ def items_two_periods(events: DataFrame, rules: list[Rule], cur_start: dt.date,
             money_sum(F.when(is_purchase & where, F.col("revenue"))).alias("revenue" + sfx),
         ]
 
-    per_item = lines.groupBy("item_name").agg(
-        *[modal(a).alias(a) for a in ITEM_ATTRIBUTES], *side(cur, ""), *side(~cur, "_prev")
-    )
+    measures = lines.groupBy("item_name").agg(*side(cur, ""), *side(~cur, "_prev"))
+    per_item = measures.join(item_attributes(lines), "item_name")
     return top_items(per_item, n).select(*ITEM_COLUMNS)
 
 
