@@ -14,6 +14,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .functions.dates import Calendar, calendar
 from .functions.segments import Rule, load_rules
@@ -225,3 +226,106 @@ def late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rules = rules_of(spark, data_dir)
     return run(_history(spark, data_dir, R.segment_report_fields(rules)), rules)
+
+
+# --- periods and comparisons ------------------------------------------------------------------
+
+PERIOD_START = dt.date(2025, 12, 1)
+PERIOD_END = dt.date(2025, 12, 28)
+
+
+def _between(spark: SparkSession, data_dir: str, lo: dt.date, hi: dt.date, fields) -> DataFrame:
+    return read_events(spark, events_path(data_dir), lo, hi, fields)
+
+
+def period_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.comparisons import period_bounds
+
+    start, end = period_bounds(default_calendar(), weeks=4)
+    return R.weekly_category(_between(spark, data_dir, start, end, R.WEEKLY_CATEGORY_FIELDS))
+
+
+def _category_vs_prior(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+    from .plans.comparisons import category_vs_prior, comparison_window
+
+    lo, start, end = comparison_window(start, end)
+    fields = [*R.LINE_EVENT_FIELDS, "items.item_category", "items.quantity", "items.item_revenue"]
+    return category_vs_prior(_between(spark, data_dir, lo, end, fields), start)
+
+
+def period_vs_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _category_vs_prior(spark, data_dir, PERIOD_START, PERIOD_END)
+
+
+def period_week_snap(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .functions.dates import snap_to_weeks
+
+    start, end = snap_to_weeks(dt.date(2025, 12, 3), dt.date(2025, 12, 24))
+    return _category_vs_prior(spark, data_dir, start, end)
+
+
+def segment_period_vs_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.comparisons import comparison_window, segment_vs_prior
+
+    rules = rules_of(spark, data_dir)
+    lo, start, end = comparison_window(PERIOD_START, PERIOD_END)
+    return segment_vs_prior(_between(spark, data_dir, lo, end, R.segment_report_fields(rules)), rules, start)
+
+
+def channel_period_vs_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.comparisons import channel_vs_prior, comparison_window
+
+    lo, start, end = comparison_window(PERIOD_START, PERIOD_END)
+    return channel_vs_prior(_between(spark, data_dir, lo, end, R.CHANNEL_FIELDS), start)
+
+
+def items_period_vs_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.comparisons import comparison_window
+
+    rules = rules_of(spark, data_dir)
+    lo, start, end = comparison_window(PERIOD_START, PERIOD_END)
+    return R.items_two_periods(_between(spark, data_dir, lo, end, R.items_fields(rules)), rules, start, 1500)
+
+
+def seasonal_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.comparisons import seasonal_mix as mix
+
+    start, end = default_calendar().full_weeks(104)
+    return mix(_between(spark, data_dir, start, end, R.MONTHLY_FIELDS))
+
+
+def yoy_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.comparisons import daily_yoy
+
+    return daily_yoy(daily_segment(spark, data_dir))
+
+
+def trailing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.comparisons import trailing_weeks as roll
+
+    first, last = default_calendar().trailing_weeks(56)
+    return roll(_daily_segment_between(spark, data_dir, first, last), first, last)
+
+
+def segment_weekly_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.comparisons import weekly_yoy
+
+    first, last = default_calendar().trailing_weeks(56)
+    daily = _daily_segment_between(spark, data_dir, first - dt.timedelta(days=364), last)
+    return weekly_yoy(daily, first, last - dt.timedelta(days=6))
+
+
+def _daily_segment_between(spark: SparkSession, data_dir: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """daily_segment over the history window, limited to rows dated in [first_day, last_day].
+
+    The day limit is applied to the raw ``event_date`` text, so it reaches the Parquet reader
+    as a row-group filter; the shard window stays the full history, since a row's shard may
+    be later than its day.
+    """
+    from .functions.dates import suffix
+
+    rules = rules_of(spark, data_dir)
+    events = _history(spark, data_dir, R.segment_report_fields(rules)).where(
+        F.col("event_date").between(suffix(first_day), suffix(last_day))
+    )
+    return R.daily_segment(events, rules)

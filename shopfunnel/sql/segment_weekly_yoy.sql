@@ -1,0 +1,10 @@
+-- Weekly segment totals for weeks 2024-11-25 .. 2025-12-22 beside the same segment's week 364 days earlier.
+WITH d AS __SQL:daily_segment__,
+w AS (
+  SELECT CAST(date_trunc('week', CAST(day AS DATE)) AS DATE) AS week, segment,
+         CAST(sum(sessions) AS BIGINT) AS sessions, CAST(round(sum(CAST(revenue AS DECIMAL(18, 6))), 2) AS DOUBLE) AS revenue
+  FROM d GROUP BY ALL
+)
+SELECT strftime(c.week, '%Y-%m-%d') AS week, c.segment, c.sessions, c.revenue, p.sessions AS sessions_ly, p.revenue AS revenue_ly
+FROM w c LEFT JOIN w p ON p.segment = c.segment AND p.week = c.week - INTERVAL 364 DAY
+WHERE c.week BETWEEN DATE '2024-11-25' AND DATE '2025-12-22'

@@ -1,0 +1,7 @@
+-- Daily segment rows dated 2024-11-25 .. 2025-12-28 rolled up per (Monday week, segment).
+WITH d AS __SQL:daily_segment__
+SELECT strftime(CAST(date_trunc('week', CAST(day AS DATE)) AS DATE), '%Y-%m-%d') AS week, segment,
+       CAST(sum(sessions) AS BIGINT) AS sessions, CAST(sum(transactions) AS BIGINT) AS transactions,
+       CAST(sum(units) AS BIGINT) AS units, CAST(round(sum(CAST(revenue AS DECIMAL(18, 6))), 2) AS DOUBLE) AS revenue
+FROM d WHERE day BETWEEN '2024-11-25' AND '2025-12-28'
+GROUP BY ALL

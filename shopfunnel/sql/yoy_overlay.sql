@@ -1,0 +1,6 @@
+-- Every daily segment row beside the row of the same segment 364 days earlier (null when absent).
+WITH d AS __SQL:daily_segment__
+SELECT c.day, c.segment, c.sessions, c.transactions, c.units, c.revenue,
+       p.sessions AS sessions_ly, p.transactions AS transactions_ly, p.units AS units_ly, p.revenue AS revenue_ly
+FROM d c LEFT JOIN d p
+  ON p.segment = c.segment AND CAST(p.day AS DATE) = CAST(c.day AS DATE) - INTERVAL 364 DAY
