@@ -329,3 +329,43 @@ def _daily_segment_between(spark: SparkSession, data_dir: str, first_day: dt.dat
         F.col("event_date").between(suffix(first_day), suffix(last_day))
     )
     return R.daily_segment(events, rules)
+
+
+# --- writing jobs ---------------------------------------------------------------------------------
+
+
+def ingest_event_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads every shard into a new store under the checkpoint folder; returns shard counts."""
+    from .session import new_work_dir
+    from .sources.ingest import ingest_event_shards as ingest
+
+    root = new_work_dir(spark, "ingest")
+    return ingest(
+        spark, events_path(data_dir), os.path.join(root, "store"), os.path.join(root, "quarantine"), files_per_shard=1
+    )
+
+
+def sink_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes weekly_category as JSON Lines and returns the files read back."""
+    from .session import new_work_dir
+    from .sources.sink import round_trip
+
+    return round_trip(weekly_category(spark, data_dir), os.path.join(new_work_dir(spark, "sink"), "weekly_category"))
+
+
+def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the seven reports and the manifest into a new folder; returns the manifest."""
+    from .plans.refresh import refresh_all as refresh
+    from .session import new_work_dir
+
+    return refresh(spark, events_path(data_dir), rules_of(spark, data_dir), default_calendar(), new_work_dir(spark, "refresh"))
+
+
+def period_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers every dashboard request; reads the shards of the whole request span once."""
+    from .plans.requests import answer_requests
+    from .sources.events import read_period_requests
+
+    rules = rules_of(spark, data_dir)
+    events = read_events(spark, events_path(data_dir), fields=R.segment_report_fields(rules))
+    return answer_requests(events, read_period_requests(spark, requests_path(data_dir)), rules)

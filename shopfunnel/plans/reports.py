@@ -144,7 +144,7 @@ def monthly_sessions(events: DataFrame) -> DataFrame:
     )
 
 
-def monthly_sessions_approx(events: DataFrame, rsd: float = 0.015) -> DataFrame:
+def monthly_sessions_approx(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """monthly_sessions with HyperLogLog++ estimates of the distinct sessions."""
     lines = item_lines(of_type(events, VIEW))
     return lines.groupBy(F.month("day").cast("int").alias("month"), "category").agg(
@@ -246,7 +246,7 @@ def daily_channel(events: DataFrame) -> DataFrame:
     return channel_funnel(facts, ["day", "channel"])
 
 
-def daily_channel_approx(events: DataFrame, rsd: float = 0.015) -> DataFrame:
+def daily_channel_approx(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """daily_channel with HyperLogLog++ estimates of distinct sessions and orders."""
     facts = of_type(event_facts(events), "session_start", PURCHASE).withColumn("day", iso(F.col("day")))
     is_start = F.col("event_name") == F.lit("session_start")
@@ -258,7 +258,7 @@ def daily_channel_approx(events: DataFrame, rsd: float = 0.015) -> DataFrame:
     )
 
 
-def weekly_category_approx(events: DataFrame, rsd: float = 0.015) -> DataFrame:
+def weekly_category_approx(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """weekly_category with HyperLogLog++ estimates of sessions and viewed items.
 
     Without exact distinct aggregates Spark needs no ``Expand`` and no shuffle on
