@@ -9,19 +9,21 @@ plan works on distinct *members*:
 
 1. Requests are resolved to windows (scope, prior_start, period_start, period_end) and
    de-duplicated: thousands of requests share a few distinct windows.
-2. Lines of the overall span are reduced to member cells: distinct (scope, shard day,
-   event day, session key) for views and (..., order id) for purchases, plus summed units
-   and revenue per (scope, shard day, event day). A line counts in scope 'ALL' and, when it
-   has one, in its segment's scope.
-3. Each window is expanded to its shard days and equi-joined to the cells on
-   (scope, shard day); one aggregation per window then counts distinct members in the
-   current and prior parts. Adaptive execution splits a hot day's cells across tasks.
+2. Lines are reduced to cells (scope, shard day, event day); a line counts in scope 'ALL'
+   and, when it has one, in its segment's scope. A member (session key or order id) seen in
+   a single cell -- nearly all of them -- is simply counted in that cell, and these counts
+   add up exactly over any set of cells, as do units and revenue. Only members seen in two
+   or more cells are kept one row per (member, cell).
+3. Each window is expanded to its shard days and equi-joined to the cells on (scope, shard
+   day). The additive side is calendar-sized (cells, not members), so the join no longer
+   grows with the number of sessions; the multi-cell members are counted distinctly per
+   window, a small fraction of the members.
 4. The window totals are joined back to the requests.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import SUFFIX_FORMAT
@@ -87,8 +89,15 @@ def resolve_periods(requests: DataFrame, rules: list[Rule]) -> DataFrame:
     )
 
 
-def member_cells(events: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Distinct members and summed measures per (scope, shard day, event day)."""
+def member_cells(events: DataFrame, rules: list[Rule]) -> tuple[DataFrame, DataFrame]:
+    """The lines of ``events`` as (additive cells, multi-cell members).
+
+    A cell is (scope, shard_day, day). Additive cells carry, per cell, the number of
+    sessions and orders seen in that cell *only* and the purchase units and revenue; these
+    add up exactly over any set of cells. Members (session keys, order ids) seen in two or
+    more cells -- sessions across midnight, late or repeated copies -- are returned one row
+    per (member, cell), to be counted distinctly per window.
+    """
     lines = funnel_lines(events, rules)
     scopes = F.array_compact(F.array(F.lit(ALL), F.col("segment")))
     scoped = lines.select(
@@ -103,26 +112,34 @@ def member_cells(events: DataFrame, rules: list[Rule]) -> DataFrame:
     )
     is_view = F.col("event_name") == F.lit(VIEW)
     is_purchase = F.col("event_name") == F.lit(PURCHASE)
-    keys = ["scope", "shard_day", "day"]
-    sessions = (
-        scoped.where(is_view & F.col("session_key").isNotNull())
-        .select(*keys, F.lit("s").alias("kind"), F.col("session_key").alias("member"))
+    cell = ["scope", "shard_day", "day"]
+    member = F.when(is_view, F.col("session_key")).when(is_purchase, F.col("transaction_id"))
+    members = (
+        scoped.select(*cell, F.when(is_view, F.lit("s")).otherwise(F.lit("t")).alias("kind"), member.alias("member"))
+        .where(F.col("member").isNotNull())
         .distinct()
     )
-    orders = (
-        scoped.where(is_purchase & F.col("transaction_id").isNotNull())
-        .select(*keys, F.lit("t").alias("kind"), F.col("transaction_id").alias("member"))
-        .distinct()
-    )
-    sums = (
-        scoped.where(is_purchase)
-        .groupBy(*keys)
-        .agg(F.sum("units").alias("units"), F.sum(to_money("revenue")).alias("revenue"))
-        .select(*keys, F.lit("m").alias("kind"), F.lit(None).cast("string").alias("member"), "units", "revenue")
+    # Cells per member are bounded by the calendar (shard days x event days), never by the data.
+    spread = members.withColumn("_cells", F.count(F.lit(1)).over(Window.partitionBy("scope", "kind", "member")))
+    single = (
+        spread.where(F.col("_cells") == 1)
+        .groupBy(*cell)
+        .agg(
+            F.count(F.when(F.col("kind") == F.lit("s"), 1)).alias("sessions"),
+            F.count(F.when(F.col("kind") == F.lit("t"), 1)).alias("transactions"),
+        )
     )
+    sums = scoped.where(is_purchase).groupBy(*cell).agg(F.sum("units").alias("units"), F.sum(to_money("revenue")).alias("revenue"))
     money = sums.schema["revenue"].dataType
-    no_measures = [F.lit(None).cast("bigint").alias("units"), F.lit(None).cast(money).alias("revenue")]
-    return sessions.select("*", *no_measures).unionByName(orders.select("*", *no_measures)).unionByName(sums)
+    additive = single.select(
+        *cell, "sessions", "transactions", F.lit(None).cast("bigint").alias("units"), F.lit(None).cast(money).alias("revenue")
+    ).unionByName(
+        sums.select(
+            *cell, F.lit(None).cast("bigint").alias("sessions"), F.lit(None).cast("bigint").alias("transactions"), "units", "revenue"
+        )
+    )
+    multi = spread.where(F.col("_cells") > 1).select(*cell, "kind", "member")
+    return additive, multi
 
 
 def answer_requests(events: DataFrame, requests: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -134,27 +151,35 @@ def answer_requests(events: DataFrame, requests: DataFrame, rules: list[Rule]) -
     wkeys = ["scope", "prior_start", "period_start", "period_end"]
     windows = periods.select(*wkeys).distinct()
     window_days = windows.select(*wkeys, F.explode(F.sequence("prior_start", "period_end")).alias("shard_day"))
-    cells = member_cells(events, rules)
-    joined = cells.join(window_days, ["scope", "shard_day"])
+    additive, multi = member_cells(events, rules)
     cur = F.col("day") >= F.col("period_start")
 
-    def kind(k: str) -> Column:
-        return F.col("kind") == F.lit(k)
-
-    def side(where: Column, sfx: str) -> list[Column]:
-        return [
-            F.count_distinct(F.when(kind("s") & where, F.col("member"))).alias("sessions" + sfx),
-            F.count_distinct(F.when(kind("t") & where, F.col("member"))).alias("transactions" + sfx),
-            F.sum(F.when(kind("m") & where, F.col("units"))).alias("units" + sfx),
-            F.round(F.sum(F.when(kind("m") & where, F.col("revenue"))), 2).cast("double").alias("revenue" + sfx),
+    added = additive.join(window_days, ["scope", "shard_day"]).groupBy(*wkeys).agg(
+        *[
+            F.sum(F.when(where, F.col(m))).alias(m + sfx)
+            for where, sfx in ((cur, ""), (~cur, "_prev"))
+            for m in ("sessions", "transactions", "units", "revenue")
         ]
-
-    totals = joined.groupBy(*wkeys).agg(*side(cur, ""), *side(~cur, "_prev"))
-    answered = periods.join(totals, wkeys, "left")
-    zero_long = F.lit(0).cast("bigint")
-    fills = []
-    for m in ("sessions", "transactions", "units", "revenue"):
-        zero = F.lit(0.0) if m == "revenue" else zero_long
-        fills += [F.coalesce(F.col(m), zero).alias(m), F.coalesce(F.col(m + "_prev"), zero).alias(m + "_prev")]
-    out = answered.select("request_id", "period_start", "period_end", "prior_start", "prior_end", *fills)
-    return out.select(*OUTPUT)
+    )
+    spanning = (
+        multi.join(window_days, ["scope", "shard_day"])
+        .select(*wkeys, "kind", F.when(cur, F.lit("")).otherwise(F.lit("_prev")).alias("part"), "member")
+        .distinct()
+        .groupBy(*wkeys)
+        .agg(
+            *[
+                F.count(F.when((F.col("kind") == F.lit(k)) & (F.col("part") == F.lit(sfx)), 1)).alias(f"_{m}{sfx}")
+                for k, m in (("s", "sessions"), ("t", "transactions"))
+                for sfx in ("", "_prev")
+            ]
+        )
+    )
+    answered = periods.join(added, wkeys, "left").join(spanning, wkeys, "left")
+    zero = F.lit(0).cast("bigint")
+    out = [F.col(c) for c in ("request_id", "period_start", "period_end", "prior_start", "prior_end")]
+    for sfx in ("", "_prev"):
+        for m in ("sessions", "transactions"):
+            out.append((F.coalesce(F.col(m + sfx), zero) + F.coalesce(F.col(f"_{m}{sfx}"), zero)).alias(m + sfx))
+        out.append(F.coalesce(F.col("units" + sfx), zero).alias("units" + sfx))
+        out.append(F.coalesce(F.round(F.col("revenue" + sfx), 2).cast("double"), F.lit(0.0)).alias("revenue" + sfx))
+    return answered.select(*out).select(*OUTPUT)
