@@ -369,3 +369,13 @@ def period_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = rules_of(spark, data_dir)
     events = read_events(spark, events_path(data_dir), fields=R.segment_report_fields(rules))
     return answer_requests(events, read_period_requests(spark, requests_path(data_dir)), rules)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the daily segment report shard batch by shard batch in a new folder."""
+    from .functions.dates import suffix
+    from .plans.incremental import incremental_refresh as refresh
+    from .session import new_work_dir
+
+    root = new_work_dir(spark, "incremental")
+    return refresh(spark, events_path(data_dir), rules_of(spark, data_dir), root, suffix(HIST_START), batch_shards=365)
