@@ -1,0 +1,2 @@
+-- The rows of weekly_category, as written to JSON Lines and read back.
+SELECT * FROM __SQL:weekly_category__
