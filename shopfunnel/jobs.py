@@ -379,3 +379,76 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = new_work_dir(spark, "incremental")
     return refresh(spark, events_path(data_dir), rules_of(spark, data_dir), root, suffix(HIST_START), batch_shards=365)
+
+
+# --- building blocks ------------------------------------------------------------------------------
+
+
+def _blocks():
+    from .plans import blocks
+
+    return blocks
+
+
+def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    fields = ["event_date", "event_name", *[f"items.{f}" for f in (
+        "item_id", "item_name", "item_brand", "item_category", "item_category2", "quantity", "item_revenue")]]
+    return _blocks().explode_items(_all_events(spark, data_dir, fields))
+
+
+def event_param(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _blocks().event_param(_all_events(spark, data_dir, ["event_date", "event_name", "event_params.key", "event_params.value.int_value"]))
+
+
+def session_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    fields = ["event_date", "event_name", "user_pseudo_id", "event_params.key", "event_params.value.int_value"]
+    return _blocks().session_keys(_all_events(spark, data_dir, fields))
+
+
+def filter_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _blocks().filter_event_type(_all_events(spark, data_dir))
+
+
+def normalize_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _blocks().normalize_label(_all_events(spark, data_dir, ["items.item_category"]))
+
+
+def measure_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    fields = ["event_name", "ecommerce.transaction_id", "items.item_name", "items.quantity", "items.item_revenue"]
+    return _blocks().measure_defaults(_all_events(spark, data_dir, fields))
+
+
+def filter_named_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _blocks().filter_named_items(_all_events(spark, data_dir, ["event_name", "items.item_name"]))
+
+
+def product_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _blocks().product_range(_all_events(spark, data_dir, ["event_name", "items.item_name", "items.item_brand"]))
+
+
+def period_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    cal = default_calendar()
+    events = read_events(spark, events_path(data_dir), cal.prev_start, cal.cur_end, ["event_date", "event_name", "items.item_name"])
+    return _blocks().period_tag(events, cal.cur_start)
+
+
+def report_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _blocks().report_windows(_all_events(spark, data_dir, []), default_calendar())
+
+
+def scalar_string(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _blocks().scalar_string(_all_events(spark, data_dir, ["items.item_name", "items.item_brand"]))
+
+
+def scalar_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _blocks().scalar_date(_all_events(spark, data_dir, ["event_date"]))
+
+
+def scalar_conditional(spark: SparkSession, data_dir: str) -> DataFrame:
+    fields = ["event_name", "ecommerce.transaction_id", "ecommerce.purchase_revenue"]
+    return _blocks().scalar_conditional(_all_events(spark, data_dir, fields))
+
+
+def scalar_array(spark: SparkSession, data_dir: str) -> DataFrame:
+    fields = ["event_name", "items.item_id", "items.item_name", "event_params.key"]
+    return _blocks().scalar_array(_all_events(spark, data_dir, fields))

@@ -81,33 +81,25 @@ def _month(day: str = "day"):
     return F.substring(F.col(day), 1, 7)
 
 
-def _part_paths(root: str, table: str, months: Sequence[str]) -> list[str]:
-    return [os.path.join(root, table, f"{PART}={m}") for m in months]
-
-
-def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        if hp.getFileSystem(conf).exists(hp):
-            out.append(p)
-    return out
+def _state(spark: SparkSession, root: str, table: str, months: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
+    """The given month partitions of a state table (partition pruning on ``month``)."""
+    try:
+        df = spark.read.parquet(os.path.join(root, table))
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
+    return df.where(F.col(PART).isin(*months))
 
 
 def _report_for(spark: SparkSession, root: str, months: Sequence[str]) -> DataFrame:
     """daily_segment rows of the given months, recomputed from the state of all shards so far.
 
-    Only those months' state partitions are listed and read. Every touched month has a sums
-    partition; one whose lines carry no session key or order id has no members partition.
+    Only those months' state partitions are read. A month whose lines never carried a
+    session key or order id has sums but no members.
     """
-    sums = spark.read.option("basePath", os.path.join(root, SUMS)).parquet(*_part_paths(root, SUMS, months))
-    member_paths = _existing(spark, _part_paths(root, MEMBERS, months))
-    if member_paths:
-        members = spark.read.option("basePath", os.path.join(root, MEMBERS)).parquet(*member_paths)
-    else:
-        members = spark.createDataFrame([], MEMBER_SCHEMA)
+    sums = _state(spark, root, SUMS, months)
+    members = _state(spark, root, MEMBERS, months, MEMBER_SCHEMA)
     counts = members.groupBy("day", "segment").agg(
         F.count_distinct(F.when(F.col("kind") == F.lit("s"), F.col("member"))).alias("sessions"),
         F.count_distinct(F.when(F.col("kind") == F.lit("t"), F.col("member"))).alias("transactions"),
