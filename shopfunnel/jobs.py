@@ -452,3 +452,58 @@ def scalar_conditional(spark: SparkSession, data_dir: str) -> DataFrame:
 def scalar_array(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["event_name", "items.item_id", "items.item_name", "event_params.key"]
     return _blocks().scalar_array(_all_events(spark, data_dir, fields))
+
+
+def nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    fields = ["event_name", "ecommerce.transaction_id", "ecommerce.purchase_revenue",
+              "session_traffic_source_last_click.cross_channel_campaign.default_channel_group"]
+    return _blocks().nested_fields(_all_events(spark, data_dir, fields))
+
+
+def segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    rules = rules_of(spark, data_dir)
+    fields = sorted({"event_name", "items.item_category", "items.item_category2", *R.segment_fields(rules)})
+    return _blocks().segment_rules(_all_events(spark, data_dir, fields), rules)
+
+
+def count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _blocks().weekly_distinct_counts(_all_events(spark, data_dir, [*R.LINE_EVENT_FIELDS, "items.item_name"]))
+
+
+def sum_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    fields = ["event_date", "event_name", "items.quantity", "items.item_revenue"]
+    return _blocks().weekly_rounded_sums(_all_events(spark, data_dir, fields))
+
+
+def period_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    cal = default_calendar()
+    fields = [*R.LINE_EVENT_FIELDS, "items.item_name", "items.quantity", "items.item_revenue"]
+    events = read_events(spark, events_path(data_dir), cal.prev_start, cal.cur_end, fields)
+    return _blocks().period_pivot(events, cal.cur_start)
+
+
+def keep_set_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _blocks().keep_set_lookup(weekly_subcategory_all(spark, data_dir), 40)
+
+
+def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.funnel import ordered
+
+    return ordered(weekly_category(spark, data_dir), ["week", "category"])
+
+
+def funnel_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """weekly_category built the two-sided way: views and purchases aggregated apart, then
+    merged with a full outer join (same rows as the single-pass plan)."""
+    from pyspark.sql import functions as F
+
+    from .functions.dates import iso, week_of
+    from .operators.funnel import funnel, merge_metrics
+    from .operators.lines import PURCHASE, VIEW, funnel_lines
+
+    lines = funnel_lines(_history(spark, data_dir, R.WEEKLY_CATEGORY_FIELDS)).withColumn("week", iso(week_of(F.col("day"))))
+    views = funnel(lines.where(F.col("event_name") == VIEW), ["week", "category"], ["sessions", "items_viewed"])
+    sales = funnel(lines.where(F.col("event_name") == PURCHASE), ["week", "category"], ["transactions", "units", "revenue"])
+    return merge_metrics(views, sales, ["week", "category"]).select(
+        "week", "category", "sessions", "items_viewed", "transactions", "units", "revenue"
+    )

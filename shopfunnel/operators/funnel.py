@@ -81,3 +81,18 @@ def channel_funnel(facts: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
 def ordered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Ascending by the report keys, binary collation (for written reports)."""
     return df.orderBy(*keys)
+
+
+def merge_metrics(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Full outer equi-join of two aggregates on ``keys``; measures missing on one side are 0.
+
+    For aggregates computed apart (e.g. by different jobs). Both inputs are small aggregated
+    tables; the join shuffles them on the keys (a full outer join is never broadcast).
+    """
+    merged = left.join(right, list(keys), "full")
+    measures = [c for c in merged.columns if c not in keys]
+    zeros = {}
+    for c in measures:
+        dtype = merged.schema[c].dataType.simpleString()
+        zeros[c] = 0.0 if dtype in ("double", "float") else 0
+    return merged.fillna(zeros)

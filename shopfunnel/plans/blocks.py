@@ -190,3 +190,71 @@ def scalar_array(events: DataFrame) -> DataFrame:
         F.get(F.col("items"), 0)["item_id"].alias("first_item_id"),
         F.get(F.col("event_params"), 0)["key"].alias("first_param_key"),
     )
+
+
+def nested_fields(events: DataFrame) -> DataFrame:
+    """Per event: order id, order revenue and channel projected out of their structs, raw and
+    with their defaults (revenue null as 0, channel null as 'Unassigned')."""
+    from ..functions.events import channel, order_revenue, transaction_id
+
+    return events.select(
+        "table_suffix",
+        "event_name",
+        transaction_id().alias("transaction_id"),
+        F.col("ecommerce.purchase_revenue").alias("purchase_revenue"),
+        order_revenue().alias("order_revenue"),
+        F.col("session_traffic_source_last_click.cross_channel_campaign.default_channel_group").alias("channel_group"),
+        channel().alias("channel"),
+    )
+
+
+def segment_rules(events: DataFrame, rules) -> DataFrame:
+    """Every items element with the focus segment its fields give (first rule by position)."""
+    from ..functions.segments import segment_of
+
+    items = events.select("table_suffix", "event_name", F.inline("items"))
+    return items.select("table_suffix", "event_name", "item_category", "item_category2", segment_of(rules).alias("segment"))
+
+
+def weekly_distinct_counts(events: DataFrame) -> DataFrame:
+    """Per week over all view and purchase lines: exact distinct sessions, raw item names
+    and order ids (never approximate)."""
+    from ..operators.lines import funnel_lines
+
+    lines = funnel_lines(events).withColumn("week", iso(week_of(F.col("day"))))
+    return lines.groupBy("week").agg(
+        F.count_distinct("session_key").alias("sessions"),
+        F.count_distinct("item_name_raw").alias("item_names"),
+        F.count_distinct("transaction_id").alias("transactions"),
+    )
+
+
+def weekly_rounded_sums(events: DataFrame) -> DataFrame:
+    """Per week over purchase lines: units, and revenue summed exactly then rounded."""
+    from ..functions.events import money_sum
+    from ..operators.lines import item_lines
+
+    lines = item_lines(of_type(events, PURCHASE)).withColumn("week", iso(week_of(F.col("day"))))
+    return lines.groupBy("week").agg(F.sum("units").alias("units"), money_sum("revenue").alias("revenue"))
+
+
+def period_pivot(events: DataFrame, cur_start: dt.date) -> DataFrame:
+    """Per stripped item name: funnel measures of the current and prior period side by side,
+    every item kept (0 where a period has none)."""
+    from ..operators.lines import funnel_lines
+    from ..operators.periods import two_period_funnel
+
+    lines = funnel_lines(events).where(F.col("item_name") != F.lit(""))
+    return two_period_funnel(lines, ["item_name"], cur_start, ("sessions", "transactions", "units", "revenue"))
+
+
+def keep_set_lookup(weekly: DataFrame, n: int = 40) -> DataFrame:
+    """Every sub-category label with the bucket it reports under: itself when among the ``n``
+    top-revenue labels, else 'Other'."""
+    from ..operators.ranking import OTHER, top_labels
+
+    keep = F.broadcast(top_labels(weekly, "subcategory", n).select(F.col("subcategory").alias("_kept")))
+    labels = weekly.select("subcategory").distinct()
+    joined = labels.join(keep, labels["subcategory"] == keep["_kept"], "left")
+    bucket = F.when(F.col("_kept").isNotNull(), F.col("subcategory")).otherwise(F.lit(OTHER))
+    return joined.select("subcategory", bucket.alias("bucket"))

@@ -1,0 +1,2 @@
+-- weekly_category: views and purchases aggregated apart and merged with a full outer join.
+SELECT * FROM __SQL:weekly_category__

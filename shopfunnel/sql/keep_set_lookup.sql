@@ -1,0 +1,5 @@
+-- Every sub-category label with its reporting bucket: itself when among the 40 top-revenue labels, else 'Other'.
+WITH t AS __SQL:top_labels__,
+w AS __SQL:weekly_subcategory_all__
+SELECT DISTINCT w.subcategory, CASE WHEN t.subcategory IS NOT NULL THEN w.subcategory ELSE 'Other' END AS bucket
+FROM w LEFT JOIN t ON w.subcategory = t.subcategory

@@ -1,0 +1,2 @@
+-- weekly_category in report order (week, then category).
+SELECT * FROM __SQL:weekly_category__ ORDER BY week, category
