@@ -507,3 +507,8 @@ def funnel_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_metrics(views, sales, ["week", "category"]).select(
         "week", "category", "sessions", "items_viewed", "transactions", "units", "revenue"
     )
+
+
+def weekly_step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions reaching each checkout step per week and category, over the history."""
+    return R.weekly_step_funnel(_history(spark, data_dir, R.STEP_FIELDS))

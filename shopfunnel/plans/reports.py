@@ -274,3 +274,33 @@ def weekly_category_approx(events: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.coalesce(F.sum(F.when(is_purchase, F.col("units"))), F.lit(0).cast("bigint")).alias("units"),
         money_sum(F.when(is_purchase, F.col("revenue"))).alias("revenue"),
     )
+
+
+# --- checkout steps ---------------------------------------------------------------------------
+
+STEPS = (("view_item", "view_sessions"), ("add_to_cart", "cart_sessions"), ("begin_checkout", "checkout_sessions"), (PURCHASE, "purchase_sessions"))
+STEP_FIELDS = ["event_date", "event_name", "user_pseudo_id", "event_params.key", "event_params.value.int_value", "items.item_category"]
+
+
+def weekly_step_funnel(events: DataFrame) -> DataFrame:
+    """Per (week, cleaned category): distinct sessions whose product lines reach each
+    checkout step -- viewed, added to cart, checkout begun, purchased -- and the step
+    conversion rates view-to-cart, cart-to-checkout and view-to-purchase (null when the
+    earlier step has no session). Each step is a conditional distinct count in one pass.
+    """
+    lines = item_lines(of_type(events, *[s for s, _ in STEPS])).withColumn("week", iso(week_of(F.col("day"))))
+    counts = lines.groupBy("week", "category").agg(
+        *[F.count_distinct(F.when(F.col("event_name") == F.lit(s), F.col("session_key"))).alias(n) for s, n in STEPS]
+    )
+
+    def rate(num: str, den: str):
+        return F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
+
+    return counts.select(
+        "week",
+        "category",
+        *[n for _, n in STEPS],
+        rate("cart_sessions", "view_sessions").alias("view_to_cart"),
+        rate("checkout_sessions", "cart_sessions").alias("cart_to_checkout"),
+        rate("purchase_sessions", "view_sessions").alias("view_to_purchase"),
+    )
