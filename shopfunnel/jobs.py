@@ -483,7 +483,7 @@ def period_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_set_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _blocks().keep_set_lookup(weekly_subcategory_all(spark, data_dir), 40)
+    return _blocks().keep_set_lookup(R.materialized(weekly_subcategory_all(spark, data_dir)), 40)
 
 
 def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from ..functions.dates import iso, week_of
 from ..functions.events import money_sum
 from ..functions.segments import Rule
 from ..functions.text import first_word
+from ..session import new_work_dir
 from ..operators.funnel import channel_funnel, funnel
 from ..operators.lines import (
     EVENT_FACT_FIELDS,
@@ -114,13 +115,27 @@ def weekly_subcategory_all(events: DataFrame) -> DataFrame:
     return weekly_funnel(events, "subcategory")
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """A small aggregate written once to the shared checkpoint folder and read from there.
+
+    Used where one aggregate feeds two branches of a plan (ranking it and relabelling it):
+    without it the optimizer prunes each branch differently and scans the events twice.
+    The table goes to a new folder under ``spark.checkpoint.dir`` (shared, reliable storage,
+    so a lost executor costs nothing), and the lineage of what follows starts there.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, "aggregate")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def weekly_subcategory(events: DataFrame, n: int = 40) -> DataFrame:
     """Weekly sub-category funnel keeping the ``n`` top-revenue labels, the rest as 'Other'.
 
-    The weekly rows are small (weeks x labels), so ranking and folding them costs two tiny
-    aggregations after the one heavy pass that builds them.
+    The weekly rows are small (weeks x labels): they are built in one heavy pass and
+    materialised, and ranking and folding them are two tiny aggregations on top.
     """
-    weekly = weekly_subcategory_all(events)
+    weekly = materialized(weekly_subcategory_all(events))
     return top_n_with_other(weekly, "subcategory", n).select(
         "week", "subcategory", "sessions", "items_viewed", "transactions", "units", "revenue"
     )
