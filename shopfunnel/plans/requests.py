@@ -9,15 +9,15 @@ plan works on distinct *members*:
 
 1. Requests are resolved to windows (scope, prior_start, period_start, period_end) and
    de-duplicated: thousands of requests share a few distinct windows.
-2. Lines are reduced to cells (scope, shard day, event day); a line counts in scope 'ALL'
-   and, when it has one, in its segment's scope. A member (session key or order id) seen in
-   a single cell -- nearly all of them -- is simply counted in that cell, and these counts
-   add up exactly over any set of cells, as do units and revenue. Only members seen in two
-   or more cells are kept one row per (member, cell).
+2. Lines are reduced, in one pass, to cells (scope, shard day, event day); a line counts in
+   scope 'ALL' and, when it has one, in its segment's scope. A member (session key or order
+   id) seen in a single cell -- nearly all of them -- is just counted in that cell, and
+   these counts add up exactly over any set of cells, as do units and revenue. Only members
+   seen in two or more cells keep a row per (member, cell).
 3. Each window is expanded to its shard days and equi-joined to the cells on (scope, shard
-   day). The additive side is calendar-sized (cells, not members), so the join no longer
-   grows with the number of sessions; the multi-cell members are counted distinctly per
-   window, a small fraction of the members.
+   day): the join input is calendar-sized plus the few multi-cell members, so it does not
+   grow with the number of sessions. One aggregation per window adds the single-cell counts
+   and counts the multi-cell members distinctly.
 4. The window totals are joined back to the requests.
 """
 
@@ -89,57 +89,39 @@ def resolve_periods(requests: DataFrame, rules: list[Rule]) -> DataFrame:
     )
 
 
-def member_cells(events: DataFrame, rules: list[Rule]) -> tuple[DataFrame, DataFrame]:
-    """The lines of ``events`` as (additive cells, multi-cell members).
+def member_cells(events: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The lines of ``events`` reduced to cells, in one pass.
 
-    A cell is (scope, shard_day, day). Additive cells carry, per cell, the number of
-    sessions and orders seen in that cell *only* and the purchase units and revenue; these
-    add up exactly over any set of cells. Members (session keys, order ids) seen in two or
-    more cells -- sessions across midnight, late or repeated copies -- are returned one row
-    per (member, cell), to be counted distinctly per window.
+    A cell is (scope, shard_day, day). Per cell and kind ('s' sessions of view lines, 't'
+    orders of purchase lines) one row counts the members seen in that cell only
+    (``singles``) and carries the purchase units and revenue; members seen in two or more
+    cells -- sessions across midnight, late or repeated copies -- keep one row per cell with
+    their id in ``member``, to be counted distinctly per window.
     """
     lines = funnel_lines(events, rules)
     scopes = F.array_compact(F.array(F.lit(ALL), F.col("segment")))
+    is_view = F.col("event_name") == F.lit(VIEW)
+    is_purchase = F.col("event_name") == F.lit(PURCHASE)
     scoped = lines.select(
         F.explode(scopes).alias("scope"),
         F.to_date("table_suffix", SUFFIX_FORMAT).alias("shard_day"),
         "day",
-        "event_name",
-        "session_key",
-        "transaction_id",
-        "units",
-        "revenue",
-    )
-    is_view = F.col("event_name") == F.lit(VIEW)
-    is_purchase = F.col("event_name") == F.lit(PURCHASE)
-    cell = ["scope", "shard_day", "day"]
-    member = F.when(is_view, F.col("session_key")).when(is_purchase, F.col("transaction_id"))
-    members = (
-        scoped.select(*cell, F.when(is_view, F.lit("s")).otherwise(F.lit("t")).alias("kind"), member.alias("member"))
-        .where(F.col("member").isNotNull())
-        .distinct()
+        F.when(is_view, F.lit("s")).otherwise(F.lit("t")).alias("kind"),
+        F.when(is_view, F.col("session_key")).otherwise(F.col("transaction_id")).alias("member"),
+        F.when(is_purchase, F.col("units")).alias("units"),
+        F.when(is_purchase, to_money("revenue")).alias("revenue"),
     )
+    cell = ["scope", "shard_day", "day", "kind"]
+    per_member = scoped.groupBy(*cell, "member").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     # Cells per member are bounded by the calendar (shard days x event days), never by the data.
-    spread = members.withColumn("_cells", F.count(F.lit(1)).over(Window.partitionBy("scope", "kind", "member")))
-    single = (
-        spread.where(F.col("_cells") == 1)
-        .groupBy(*cell)
-        .agg(
-            F.count(F.when(F.col("kind") == F.lit("s"), 1)).alias("sessions"),
-            F.count(F.when(F.col("kind") == F.lit("t"), 1)).alias("transactions"),
-        )
-    )
-    sums = scoped.where(is_purchase).groupBy(*cell).agg(F.sum("units").alias("units"), F.sum(to_money("revenue")).alias("revenue"))
-    money = sums.schema["revenue"].dataType
-    additive = single.select(
-        *cell, "sessions", "transactions", F.lit(None).cast("bigint").alias("units"), F.lit(None).cast(money).alias("revenue")
-    ).unionByName(
-        sums.select(
-            *cell, F.lit(None).cast("bigint").alias("sessions"), F.lit(None).cast("bigint").alias("transactions"), "units", "revenue"
-        )
+    cells = F.count(F.lit(1)).over(Window.partitionBy("scope", "kind", "member"))
+    spread = per_member.withColumn("_cells", F.when(F.col("member").isNotNull(), cells))
+    keep = F.when(F.col("_cells") > 1, F.col("member"))
+    return spread.groupBy(*cell, keep.alias("member")).agg(
+        F.count(F.when(F.col("_cells") == 1, 1)).alias("singles"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
     )
-    multi = spread.where(F.col("_cells") > 1).select(*cell, "kind", "member")
-    return additive, multi
 
 
 def answer_requests(events: DataFrame, requests: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -151,35 +133,29 @@ def answer_requests(events: DataFrame, requests: DataFrame, rules: list[Rule]) -
     wkeys = ["scope", "prior_start", "period_start", "period_end"]
     windows = periods.select(*wkeys).distinct()
     window_days = windows.select(*wkeys, F.explode(F.sequence("prior_start", "period_end")).alias("shard_day"))
-    additive, multi = member_cells(events, rules)
-    cur = F.col("day") >= F.col("period_start")
-
-    added = additive.join(window_days, ["scope", "shard_day"]).groupBy(*wkeys).agg(
-        *[
-            F.sum(F.when(where, F.col(m))).alias(m + sfx)
-            for where, sfx in ((cur, ""), (~cur, "_prev"))
-            for m in ("sessions", "transactions", "units", "revenue")
-        ]
+    joined = member_cells(events, rules).join(window_days, ["scope", "shard_day"])
+    part = F.when(F.col("day") >= F.col("period_start"), F.lit("")).otherwise(F.lit("_prev"))
+    # A multi-cell member counts once per window part: grouping on it de-duplicates it, and
+    # the single-cell counts and the sums simply add up. Two plain aggregations, no Expand.
+    per_part = joined.groupBy(*wkeys, "kind", part.alias("part"), "member").agg(
+        F.sum("singles").alias("singles"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
     )
-    spanning = (
-        multi.join(window_days, ["scope", "shard_day"])
-        .select(*wkeys, "kind", F.when(cur, F.lit("")).otherwise(F.lit("_prev")).alias("part"), "member")
-        .distinct()
-        .groupBy(*wkeys)
-        .agg(
-            *[
-                F.count(F.when((F.col("kind") == F.lit(k)) & (F.col("part") == F.lit(sfx)), 1)).alias(f"_{m}{sfx}")
-                for k, m in (("s", "sessions"), ("t", "transactions"))
-                for sfx in ("", "_prev")
-            ]
-        )
-    )
-    answered = periods.join(added, wkeys, "left").join(spanning, wkeys, "left")
+    aggs = []
+    for sfx in ("", "_prev"):
+        in_part = F.col("part") == F.lit(sfx)
+        for k, m in (("s", "sessions"), ("t", "transactions")):
+            is_k = in_part & (F.col("kind") == F.lit(k))
+            counted = F.when(is_k, F.col("singles") + F.when(F.col("member").isNotNull(), F.lit(1)).otherwise(F.lit(0)))
+            aggs.append(F.sum(counted).alias(m + sfx))
+        is_t = in_part & (F.col("kind") == F.lit("t"))
+        aggs.append(F.sum(F.when(is_t, F.col("units"))).alias("units" + sfx))
+        aggs.append(F.round(F.sum(F.when(is_t, F.col("revenue"))), 2).cast("double").alias("revenue" + sfx))
+    totals = per_part.groupBy(*wkeys).agg(*aggs)
+    answered = periods.join(totals, wkeys, "left")
     zero = F.lit(0).cast("bigint")
     out = [F.col(c) for c in ("request_id", "period_start", "period_end", "prior_start", "prior_end")]
     for sfx in ("", "_prev"):
-        for m in ("sessions", "transactions"):
-            out.append((F.coalesce(F.col(m + sfx), zero) + F.coalesce(F.col(f"_{m}{sfx}"), zero)).alias(m + sfx))
-        out.append(F.coalesce(F.col("units" + sfx), zero).alias("units" + sfx))
-        out.append(F.coalesce(F.round(F.col("revenue" + sfx), 2).cast("double"), F.lit(0.0)).alias("revenue" + sfx))
+        for m in ("sessions", "transactions", "units"):
+            out.append(F.coalesce(F.col(m + sfx), zero).alias(m + sfx))
+        out.append(F.coalesce(F.col("revenue" + sfx), F.lit(0.0)).alias("revenue" + sfx))
     return answered.select(*out).select(*OUTPUT)
