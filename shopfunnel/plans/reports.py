@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso, week_of
-from ..functions.events import money_sum
+from ..functions.events import MONEY, money_sum, to_money
 from ..functions.segments import Rule
 from ..functions.text import first_word
 from ..session import new_work_dir
@@ -218,26 +218,64 @@ def items_two_periods(events: DataFrame, rules: list[Rule], cur_start: dt.date,
     """Per item name: current period against the prior one, with modal attributes.
 
     ``events`` holds both periods; a line is current when dated on or after ``cur_start``.
-    Measures of both periods come from one aggregation per item; the attribute modes from
-    their own two-step aggregation. Both are keyed by item name, so the join of the two
-    needs no further shuffle. Active items are kept and the first ``n`` by sessions, revenue
-    and name returned.
+    Everything comes from one scan: each line is stacked into entries -- one per attribute
+    value, one for its session key (views) or order id (purchases) tagged with the period,
+    and one carrying its units and revenue -- and three aggregations follow: per
+    (item, entry, value) with map-side combine, per (item, entry) giving the attribute
+    modes, the distinct member counts and the sums, and per item pivoting the entries into
+    columns. Active items are kept and the first ``n`` by sessions, revenue and name returned.
     """
     lines = named_item_lines(events, rules)
-    cur = is_current(cur_start)
     is_view = F.col("event_name") == F.lit(VIEW)
-    is_purchase = F.col("event_name") == F.lit(PURCHASE)
-
-    def side(where, sfx):
-        return [
-            F.count_distinct(F.when(is_view & where, F.col("session_key"))).alias("sessions" + sfx),
-            F.count_distinct(F.when(is_purchase & where, F.col("transaction_id"))).alias("transactions" + sfx),
-            F.coalesce(F.sum(F.when(is_purchase & where, F.col("units"))), F.lit(0).cast("bigint")).alias("units" + sfx),
-            money_sum(F.when(is_purchase & where, F.col("revenue"))).alias("revenue" + sfx),
-        ]
+    part = F.when(is_current(cur_start), F.lit("")).otherwise(F.lit("_prev"))
+    no_units = F.lit(None).cast("bigint")
+    no_money = F.lit(None).cast(MONEY)
+
+    def entry(kind: str, tag, value, units_col, revenue_col):
+        return F.struct(
+            F.lit(kind).alias("kind"), tag.alias("tag"), value.alias("value"), units_col.alias("u"), revenue_col.alias("r")
+        )
+
+    entries = [entry("a", F.lit(a), F.col(a).cast("string"), no_units, no_money) for a in ITEM_ATTRIBUTES]
+    entries.append(
+        entry(
+            "m",
+            F.concat(F.when(is_view, F.lit("sessions")).otherwise(F.lit("transactions")), part),
+            F.when(is_view, F.col("session_key")).otherwise(F.col("transaction_id")),
+            no_units,
+            no_money,
+        )
+    )
+    entries.append(
+        entry(
+            "u",
+            F.concat(F.lit("sum"), part),
+            F.lit(None).cast("string"),
+            F.when(~is_view, F.col("units")),
+            F.when(~is_view, to_money("revenue")),
+        )
+    )
+    stacked = lines.select("item_name", F.inline(F.array(*entries)))
+    stacked = stacked.where(~((F.col("kind") == F.lit("m")) & F.col("value").isNull()))
+    per_value = stacked.groupBy("item_name", "kind", "tag", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("u").alias("u"), F.sum("r").alias("r")
+    )
+    rank = F.struct((-F.col("n")).alias("neg_count"), F.col("value").isNotNull().alias("not_null"), F.col("value").alias("v"))
+    per_tag = per_value.groupBy("item_name", "kind", "tag").agg(
+        F.min(rank)["v"].alias("mode"), F.count(F.lit(1)).alias("members"), F.sum("u").alias("u"), F.sum("r").alias("r")
+    )
 
-    measures = lines.groupBy("item_name").agg(*side(cur, ""), *side(~cur, "_prev"))
-    per_item = measures.join(item_attributes(lines), "item_name")
+    def tagged(tag: str, col: str):
+        return F.max(F.when(F.col("tag") == F.lit(tag), F.col(col)))
+
+    zero = F.lit(0).cast("bigint")
+    aggs = [tagged(a, "mode").alias(a) for a in ITEM_ATTRIBUTES]
+    for sfx in ("", "_prev"):
+        aggs.append(F.coalesce(tagged("sessions" + sfx, "members"), zero).alias("sessions" + sfx))
+        aggs.append(F.coalesce(tagged("transactions" + sfx, "members"), zero).alias("transactions" + sfx))
+        aggs.append(F.coalesce(tagged("sum" + sfx, "u"), zero).alias("units" + sfx))
+        aggs.append(F.coalesce(F.round(tagged("sum" + sfx, "r"), 2).cast("double"), F.lit(0.0)).alias("revenue" + sfx))
+    per_item = per_tag.groupBy("item_name").agg(*aggs)
     return top_items(per_item, n).select(*ITEM_COLUMNS)
 
 
