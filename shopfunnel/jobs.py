@@ -512,3 +512,13 @@ def funnel_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions reaching each checkout step per week and category, over the history."""
     return R.weekly_step_funnel(_history(spark, data_dir, R.STEP_FIELDS))
+
+
+def weekly_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly funnel per country over the history."""
+    return R.weekly_country(_history(spark, data_dir, R.COUNTRY_FIELDS))
+
+
+def weekly_device_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sessions, orders and order revenue per device category and channel over the history."""
+    return R.weekly_device_channel(_history(spark, data_dir, R.DEVICE_CHANNEL_FIELDS))

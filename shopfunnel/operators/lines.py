@@ -7,6 +7,8 @@ once per event rather than once per product line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,10 +50,12 @@ def of_type(df: DataFrame, *names: str) -> DataFrame:
     return df.where(F.col("event_name").isin(*names))
 
 
-def event_facts(events: DataFrame) -> DataFrame:
-    """One row per event: shard, day, week, name, session key, order id, channel, order revenue."""
+def event_facts(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per event: shard, day, week, name, session key, order id, channel, order revenue
+    (and the event columns named in ``carry``)."""
     day = parse_day("event_date")
     return events.select(
+        *[F.col(c) for c in carry],
         F.col("table_suffix"),
         day.alias("day"),
         week_of(day).alias("week"),
@@ -74,17 +78,18 @@ def _has(schema: T.StructType, path: str) -> bool:
     return True
 
 
-def item_lines(events: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+def item_lines(events: DataFrame, rules: list[Rule] | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """One cleaned row per items element of every event (events without items give none).
 
     Columns appear only when their source fields were read, so a report that reads a narrow
     schema gets a narrow line table: table_suffix, event_date, day, event_name, session_key,
     transaction_id, item_id, item_name_raw, item_name (stripped), category and subcategory
     (stripped, '(not set)' for null or empty), brand (stripped, empty as null), units (null
-    as 1), revenue (null as 0) and segment (first matching rule, else null).
+    as 1), revenue (null as 0) and segment (first matching rule, else null). Event columns
+    named in ``carry`` are kept beside each line.
     """
     s = events.schema
-    event_cols: list[Column] = [F.col("table_suffix")]
+    event_cols: list[Column] = [F.col("table_suffix"), *[F.col(c) for c in carry]]
     if _has(s, "event_date"):
         event_cols.append(F.col("event_date"))
     if _has(s, "event_name"):
@@ -95,7 +100,7 @@ def item_lines(events: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
         event_cols.append(transaction_id().alias("transaction_id"))
     exploded = events.select(*event_cols, F.inline("items"))
 
-    out: list[Column] = [F.col("table_suffix")]
+    out: list[Column] = [F.col("table_suffix"), *[F.col(c) for c in carry]]
     if _has(s, "event_date"):
         out += [F.col("event_date"), parse_day("event_date").alias("day")]
     if _has(s, "event_name"):

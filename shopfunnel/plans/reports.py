@@ -357,3 +357,32 @@ def weekly_step_funnel(events: DataFrame) -> DataFrame:
         rate("checkout_sessions", "cart_sessions").alias("cart_to_checkout"),
         rate("purchase_sessions", "view_sessions").alias("view_to_purchase"),
     )
+
+
+# --- other dimensions ---------------------------------------------------------------------------
+
+COUNTRY_FIELDS = [*LINE_EVENT_FIELDS, "geo.country", "items.quantity", "items.item_revenue"]
+DEVICE_CHANNEL_FIELDS = [*CHANNEL_FIELDS, "device.category"]
+
+
+def weekly_country(events: DataFrame) -> DataFrame:
+    """Weekly funnel per country (stripped, '(not set)' when null or empty): sessions of view
+    lines; orders, units and revenue of purchase lines."""
+    from ..functions.text import clean_label
+
+    tagged = of_type(events, VIEW, PURCHASE).withColumn("country", clean_label(F.col("geo.country"))).drop("geo")
+    lines = item_lines(tagged, carry=["country"]).withColumn("week", iso(week_of(F.col("day"))))
+    return funnel(lines, ["week", "country"], DAILY_SEGMENT_MEASURES).select("week", "country", *DAILY_SEGMENT_MEASURES)
+
+
+def weekly_device_channel(events: DataFrame) -> DataFrame:
+    """Weekly sessions (session_start), orders and order revenue per device category
+    ('(not set)' when missing) and last-click channel."""
+    from ..functions.text import clean_label
+    from ..operators.funnel import channel_funnel
+
+    facts = event_facts(events.withColumn("_device", clean_label(F.col("device.category"))), carry=["_device"])
+    facts = facts.withColumn("week", iso(F.col("week"))).withColumnRenamed("_device", "device")
+    return channel_funnel(facts, ["week", "device", "channel"]).select(
+        "week", "device", "channel", "sessions", "transactions", "revenue"
+    )
