@@ -50,10 +50,6 @@ def load_rules(rules: DataFrame) -> list[Rule]:
     return [Rule(r.rule_key, r.label, r.field, r.match_value, r.position) for r in rows]
 
 
-def rule_fields(rules: list[Rule]) -> list[str]:
-    return sorted({r.field for r in rules})
-
-
 def segment_of(rules: list[Rule], fields: dict[str, Column] | None = None) -> Column:
     """The rule_key of the first matching rule, or null.
 

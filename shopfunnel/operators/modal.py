@@ -38,8 +38,3 @@ def approx_modal(c: Column | str, max_items_tracked: int = 10000) -> Column:
     sketch = F.call_function("approx_top_k", c, F.lit(1), F.lit(max_items_tracked))
     return F.get(sketch, 0)["item"]
 
-
-def first_nonempty(c: Column | str) -> Column:
-    """An attribute from whichever row of the group has it: a non-empty value if any."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.max(F.nullif(c, F.lit(""))), F.max(c))

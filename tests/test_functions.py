@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from shopfunnel.functions import dates
 from shopfunnel.functions.events import money_sum, session_key
