@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import json
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+SCHEMA_FILE = "_schema"
 
 
 def write_report(df: DataFrame, path: str, order_by: Sequence[str] | None = None, files: int | None = 1) -> None:
@@ -13,7 +19,8 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str] | None = None
     Every column is written, nulls as ``null`` (Spark drops null fields by default), and
     non-ASCII text is kept as text. Reports are small aggregates, so by default they are
     written as one file, in key order when ``order_by`` is given; pass ``files=None`` to keep
-    the plan's partitioning for a large result.
+    the plan's partitioning for a large result. The report's schema is written beside the
+    rows (``_schema``, which readers skip), so an empty report still states its columns.
     """
     out = df
     if order_by:
@@ -26,11 +33,22 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str] | None = None
         .option("encoding", "UTF-8")
         .json(path)
     )
+    spark = df.sparkSession
+    spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1).write.mode("overwrite").text(
+        os.path.join(path, SCHEMA_FILE)
+    )
+
+
+def report_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema written beside a report."""
+    text = spark.read.text(os.path.join(path, SCHEMA_FILE)).first()[0]
+    return T.StructType.fromJson(json.loads(text))
 
 
-def read_report(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Reads a written report back with its declared schema (no inference)."""
-    return spark.read.schema(schema).json(path)
+def read_report(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Reads a written report back with its declared schema (no inference); by default the
+    schema written beside it."""
+    return spark.read.schema(schema or report_schema(spark, path)).json(path)
 
 
 def round_trip(df: DataFrame, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from shopfunnel.plans.incremental import incremental_refresh
 from shopfunnel.plans.refresh import refresh_all
 from shopfunnel.sources.events import read_events
 from shopfunnel.sources.ingest import ingest_event_shards
-from shopfunnel.sources.sink import round_trip, write_report
+from shopfunnel.sources.sink import read_report, round_trip, write_report
 
 from . import fixtures
 
@@ -64,6 +64,10 @@ def test_json_sink_keeps_nulls_and_text_and_replaces_the_folder(spark):
     assert len(lines) == 2
     assert json.loads(lines[0]).keys() == {"a", "b", "c"}
     assert any("Søndervik" in line for line in lines)
+    empty = os.path.join(_scratch(), "empty")
+    write_report(df.where("a = 'none'"), empty)
+    back = read_report(spark, empty)
+    assert back.count() == 0 and back.schema == df.schema
 
 
 def test_refresh_writes_reports_then_manifest_and_a_failed_run_keeps_it(spark, data_root):
