@@ -16,10 +16,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.dates import Calendar, calendar
+from .functions.dates import Calendar, calendar, iso, snap_to_weeks, suffix, week_of
 from .functions.segments import Rule, load_rules
+from .operators import lines as L
+from .operators.funnel import funnel, merge_metrics, ordered
+from .plans import audits as A
+from .plans import blocks as B
+from .plans import comparisons as C
+from .plans import incremental as INC
+from .plans import refresh as REF
 from .plans import reports as R
-from .sources.events import read_events, read_focus_rules
+from .plans import requests as Q
+from .session import new_work_dir
+from .sources import ingest as ING
+from .sources import sink as SINK
+from .sources.events import read_events, read_focus_rules, read_period_requests
+from .sources.events import scan_date_range as scan_shards
 
 AS_OF = dt.date(2025, 12, 31)
 HIST_START = dt.date(2023, 4, 3)
@@ -119,23 +131,17 @@ def daily_channel_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .sources.events import scan_date_range as scan
-
-    return scan(spark, events_path(data_dir), "20251201", "20251228")
+    return scan_shards(spark, events_path(data_dir), "20251201", "20251228")
 
 
 def event_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .operators.lines import EVENT_FACT_FIELDS, event_facts as facts
-
-    return facts(read_events(spark, events_path(data_dir), fields=EVENT_FACT_FIELDS))
+    return L.event_facts(read_events(spark, events_path(data_dir), fields=L.EVENT_FACT_FIELDS))
 
 
 def item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .operators.lines import LINE_EVENT_FIELDS, ITEM_FIELDS, item_lines as lines
-
     rules = rules_of(spark, data_dir)
-    fields = sorted({*LINE_EVENT_FIELDS, *ITEM_FIELDS, *R.segment_report_fields(rules)})
-    out = lines(read_events(spark, events_path(data_dir), fields=fields), rules)
+    fields = sorted({*L.LINE_EVENT_FIELDS, *L.ITEM_FIELDS, *R.segment_report_fields(rules)})
+    out = L.item_lines(read_events(spark, events_path(data_dir), fields=fields), rules)
     return out.select(
         "table_suffix", "day", "event_name", "session_key", "transaction_id", "item_id", "item_name_raw",
         "item_name", "category", "subcategory", "brand", "units", "revenue", "segment",
@@ -166,66 +172,46 @@ def _all_events(spark: SparkSession, data_dir: str, fields=None) -> DataFrame:
 
 
 def shard_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.audits import shard_profile as run
-
-    return run(_all_events(spark, data_dir, ["event_date", "event_name", "user_pseudo_id"]))
+    return A.shard_profile(_all_events(spark, data_dir, ["event_date", "event_name", "user_pseudo_id"]))
 
 
 def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.audits import late_rows_audit as run
-
-    return run(_all_events(spark, data_dir, ["event_date", "event_name"]))
+    return A.late_rows_audit(_all_events(spark, data_dir, ["event_date", "event_name"]))
 
 
 def repeated_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.audits import repeated_rows_audit as run
-
-    return run(_all_events(spark, data_dir))
+    return A.repeated_rows_audit(_all_events(spark, data_dir))
 
 
 def session_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.audits import session_key_gaps as run
-
-    return run(_all_events(spark, data_dir, ["event_date", "user_pseudo_id", "event_params.key", "event_params.value.int_value"]))
+    return A.session_key_gaps(_all_events(spark, data_dir, ["event_date", "user_pseudo_id", "event_params.key", "event_params.value.int_value"]))
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.audits import label_variants as run
-
-    return run(_all_events(spark, data_dir, ["items.item_category", "items.item_category2", "items.item_brand"]))
+    return A.label_variants(_all_events(spark, data_dir, ["items.item_category", "items.item_category2", "items.item_brand"]))
 
 
 def segment_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.audits import segment_map as run
-
-    return run(_all_events(spark, data_dir, ["items.item_category", "items.item_category2"]), rules_of(spark, data_dir))
+    return A.segment_map(_all_events(spark, data_dir, ["items.item_category", "items.item_category2"]), rules_of(spark, data_dir))
 
 
 def refund_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.audits import refund_lines as run
-
-    return run(_all_events(spark, data_dir, ["event_date", "event_name", "items.item_category2", "items.item_revenue"]))
+    return A.refund_lines(_all_events(spark, data_dir, ["event_date", "event_name", "items.item_category2", "items.item_revenue"]))
 
 
 def order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.audits import order_line_reconciliation as run
-
     fields = ["event_name", "ecommerce.transaction_id", "ecommerce.purchase_revenue", "items.item_revenue"]
-    return run(_all_events(spark, data_dir, fields))
+    return A.order_line_reconciliation(_all_events(spark, data_dir, fields))
 
 
 def duplicate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.audits import duplicate_purchases as run
-
     fields = ["event_date", "event_timestamp", "event_name", "ecommerce.transaction_id", "ecommerce.purchase_revenue"]
-    return run(_all_events(spark, data_dir, fields))
+    return A.duplicate_purchases(_all_events(spark, data_dir, fields))
 
 
 def late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.audits import late_restatement as run
-
     rules = rules_of(spark, data_dir)
-    return run(_history(spark, data_dir, R.segment_report_fields(rules)), rules)
+    return A.late_restatement(_history(spark, data_dir, R.segment_report_fields(rules)), rules)
 
 
 # --- periods and comparisons ------------------------------------------------------------------
@@ -239,18 +225,14 @@ def _between(spark: SparkSession, data_dir: str, lo: dt.date, hi: dt.date, field
 
 
 def period_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.comparisons import period_bounds
-
-    start, end = period_bounds(default_calendar(), weeks=4)
+    start, end = C.period_bounds(default_calendar(), weeks=4)
     return R.weekly_category(_between(spark, data_dir, start, end, R.WEEKLY_CATEGORY_FIELDS))
 
 
 def _category_vs_prior(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> DataFrame:
-    from .plans.comparisons import category_vs_prior, comparison_window
-
-    lo, start, end = comparison_window(start, end)
+    lo, start, end = C.comparison_window(start, end)
     fields = [*R.LINE_EVENT_FIELDS, "items.item_category", "items.quantity", "items.item_revenue"]
-    return category_vs_prior(_between(spark, data_dir, lo, end, fields), start)
+    return C.category_vs_prior(_between(spark, data_dir, lo, end, fields), start)
 
 
 def period_vs_prior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,61 +240,45 @@ def period_vs_prior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_week_snap(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .functions.dates import snap_to_weeks
-
     start, end = snap_to_weeks(dt.date(2025, 12, 3), dt.date(2025, 12, 24))
     return _category_vs_prior(spark, data_dir, start, end)
 
 
 def segment_period_vs_prior(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.comparisons import comparison_window, segment_vs_prior
-
     rules = rules_of(spark, data_dir)
-    lo, start, end = comparison_window(PERIOD_START, PERIOD_END)
-    return segment_vs_prior(_between(spark, data_dir, lo, end, R.segment_report_fields(rules)), rules, start)
+    lo, start, end = C.comparison_window(PERIOD_START, PERIOD_END)
+    return C.segment_vs_prior(_between(spark, data_dir, lo, end, R.segment_report_fields(rules)), rules, start)
 
 
 def channel_period_vs_prior(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.comparisons import channel_vs_prior, comparison_window
-
-    lo, start, end = comparison_window(PERIOD_START, PERIOD_END)
-    return channel_vs_prior(_between(spark, data_dir, lo, end, R.CHANNEL_FIELDS), start)
+    lo, start, end = C.comparison_window(PERIOD_START, PERIOD_END)
+    return C.channel_vs_prior(_between(spark, data_dir, lo, end, R.CHANNEL_FIELDS), start)
 
 
 def items_period_vs_prior(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.comparisons import comparison_window
-
     rules = rules_of(spark, data_dir)
-    lo, start, end = comparison_window(PERIOD_START, PERIOD_END)
+    lo, start, end = C.comparison_window(PERIOD_START, PERIOD_END)
     return R.items_two_periods(_between(spark, data_dir, lo, end, R.items_fields(rules)), rules, start, 1500)
 
 
 def seasonal_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.comparisons import seasonal_mix as mix
-
     start, end = default_calendar().full_weeks(104)
-    return mix(_between(spark, data_dir, start, end, R.MONTHLY_FIELDS))
+    return C.seasonal_mix(_between(spark, data_dir, start, end, R.MONTHLY_FIELDS))
 
 
 def yoy_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.comparisons import daily_yoy
-
-    return daily_yoy(daily_segment(spark, data_dir))
+    return C.daily_yoy(daily_segment(spark, data_dir))
 
 
 def trailing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.comparisons import trailing_weeks as roll
-
     first, last = default_calendar().trailing_weeks(56)
-    return roll(_daily_segment_between(spark, data_dir, first, last), first, last)
+    return C.trailing_weeks(_daily_segment_between(spark, data_dir, first, last), first, last)
 
 
 def segment_weekly_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .plans.comparisons import weekly_yoy
-
     first, last = default_calendar().trailing_weeks(56)
     daily = _daily_segment_between(spark, data_dir, first - dt.timedelta(days=364), last)
-    return weekly_yoy(daily, first, last - dt.timedelta(days=6))
+    return C.weekly_yoy(daily, first, last - dt.timedelta(days=6))
 
 
 def _daily_segment_between(spark: SparkSession, data_dir: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
@@ -322,8 +288,6 @@ def _daily_segment_between(spark: SparkSession, data_dir: str, first_day: dt.dat
     as a row-group filter; the shard window stays the full history, since a row's shard may
     be later than its day.
     """
-    from .functions.dates import suffix
-
     rules = rules_of(spark, data_dir)
     events = _history(spark, data_dir, R.segment_report_fields(rules)).where(
         F.col("event_date").between(suffix(first_day), suffix(last_day))
@@ -336,174 +300,146 @@ def _daily_segment_between(spark: SparkSession, data_dir: str, first_day: dt.dat
 
 def ingest_event_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads every shard into a new store under the checkpoint folder; returns shard counts."""
-    from .session import new_work_dir
-    from .sources.ingest import ingest_event_shards as ingest
-
     root = new_work_dir(spark, "ingest")
-    return ingest(
+    return ING.ingest_event_shards(
         spark, events_path(data_dir), os.path.join(root, "store"), os.path.join(root, "quarantine"), files_per_shard=1
     )
 
 
 def sink_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes weekly_category as JSON Lines and returns the files read back."""
-    from .session import new_work_dir
-    from .sources.sink import round_trip
-
-    return round_trip(weekly_category(spark, data_dir), os.path.join(new_work_dir(spark, "sink"), "weekly_category"))
+    return SINK.round_trip(weekly_category(spark, data_dir), os.path.join(new_work_dir(spark, "sink"), "weekly_category"))
 
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the seven reports and the manifest into a new folder; returns the manifest."""
-    from .plans.refresh import refresh_all as refresh
-    from .session import new_work_dir
-
-    return refresh(spark, events_path(data_dir), rules_of(spark, data_dir), default_calendar(), new_work_dir(spark, "refresh"))
+    return REF.refresh_all(spark, events_path(data_dir), rules_of(spark, data_dir), default_calendar(), new_work_dir(spark, "refresh"))
 
 
 def period_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers every dashboard request; reads the shards of the whole request span once."""
-    from .plans.requests import answer_requests
-    from .sources.events import read_period_requests
-
     rules = rules_of(spark, data_dir)
     events = read_events(spark, events_path(data_dir), fields=R.segment_report_fields(rules))
-    return answer_requests(events, read_period_requests(spark, requests_path(data_dir)), rules)
+    return Q.answer_requests(events, read_period_requests(spark, requests_path(data_dir)), rules)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the daily segment report shard batch by shard batch in a new folder."""
-    from .functions.dates import suffix
-    from .plans.incremental import incremental_refresh as refresh
-    from .session import new_work_dir
-
     root = new_work_dir(spark, "incremental")
-    return refresh(spark, events_path(data_dir), rules_of(spark, data_dir), root, suffix(HIST_START), batch_shards=365)
+    return INC.incremental_refresh(
+        spark, events_path(data_dir), rules_of(spark, data_dir), root, suffix(HIST_START), batch_shards=365
+    )
 
 
 # --- building blocks ------------------------------------------------------------------------------
 
 
-def _blocks():
-    from .plans import blocks
-
-    return blocks
-
-
 def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["event_date", "event_name", *[f"items.{f}" for f in (
         "item_id", "item_name", "item_brand", "item_category", "item_category2", "quantity", "item_revenue")]]
-    return _blocks().explode_items(_all_events(spark, data_dir, fields))
+    return B.explode_items(_all_events(spark, data_dir, fields))
 
 
 def event_param(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _blocks().event_param(_all_events(spark, data_dir, ["event_date", "event_name", "event_params.key", "event_params.value.int_value"]))
+    return B.event_param(_all_events(spark, data_dir, ["event_date", "event_name", "event_params.key", "event_params.value.int_value"]))
 
 
 def session_key(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["event_date", "event_name", "user_pseudo_id", "event_params.key", "event_params.value.int_value"]
-    return _blocks().session_keys(_all_events(spark, data_dir, fields))
+    return B.session_keys(_all_events(spark, data_dir, fields))
 
 
 def filter_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _blocks().filter_event_type(_all_events(spark, data_dir))
+    return B.filter_event_type(_all_events(spark, data_dir))
 
 
 def normalize_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _blocks().normalize_label(_all_events(spark, data_dir, ["items.item_category"]))
+    return B.normalize_label(_all_events(spark, data_dir, ["items.item_category"]))
 
 
 def measure_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["event_name", "ecommerce.transaction_id", "items.item_name", "items.quantity", "items.item_revenue"]
-    return _blocks().measure_defaults(_all_events(spark, data_dir, fields))
+    return B.measure_defaults(_all_events(spark, data_dir, fields))
 
 
 def filter_named_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _blocks().filter_named_items(_all_events(spark, data_dir, ["event_name", "items.item_name"]))
+    return B.filter_named_items(_all_events(spark, data_dir, ["event_name", "items.item_name"]))
 
 
 def product_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _blocks().product_range(_all_events(spark, data_dir, ["event_name", "items.item_name", "items.item_brand"]))
+    return B.product_range(_all_events(spark, data_dir, ["event_name", "items.item_name", "items.item_brand"]))
 
 
 def period_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     cal = default_calendar()
     events = read_events(spark, events_path(data_dir), cal.prev_start, cal.cur_end, ["event_date", "event_name", "items.item_name"])
-    return _blocks().period_tag(events, cal.cur_start)
+    return B.period_tag(events, cal.cur_start)
 
 
 def report_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _blocks().report_windows(_all_events(spark, data_dir, []), default_calendar())
+    return B.report_windows(_all_events(spark, data_dir, []), default_calendar())
 
 
 def scalar_string(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _blocks().scalar_string(_all_events(spark, data_dir, ["items.item_name", "items.item_brand"]))
+    return B.scalar_string(_all_events(spark, data_dir, ["items.item_name", "items.item_brand"]))
 
 
 def scalar_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _blocks().scalar_date(_all_events(spark, data_dir, ["event_date"]))
+    return B.scalar_date(_all_events(spark, data_dir, ["event_date"]))
 
 
 def scalar_conditional(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["event_name", "ecommerce.transaction_id", "ecommerce.purchase_revenue"]
-    return _blocks().scalar_conditional(_all_events(spark, data_dir, fields))
+    return B.scalar_conditional(_all_events(spark, data_dir, fields))
 
 
 def scalar_array(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["event_name", "items.item_id", "items.item_name", "event_params.key"]
-    return _blocks().scalar_array(_all_events(spark, data_dir, fields))
+    return B.scalar_array(_all_events(spark, data_dir, fields))
 
 
 def nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["event_name", "ecommerce.transaction_id", "ecommerce.purchase_revenue",
               "session_traffic_source_last_click.cross_channel_campaign.default_channel_group"]
-    return _blocks().nested_fields(_all_events(spark, data_dir, fields))
+    return B.nested_fields(_all_events(spark, data_dir, fields))
 
 
 def segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = rules_of(spark, data_dir)
     fields = sorted({"event_name", "items.item_category", "items.item_category2", *R.segment_fields(rules)})
-    return _blocks().segment_rules(_all_events(spark, data_dir, fields), rules)
+    return B.segment_rules(_all_events(spark, data_dir, fields), rules)
 
 
 def count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _blocks().weekly_distinct_counts(_all_events(spark, data_dir, [*R.LINE_EVENT_FIELDS, "items.item_name"]))
+    return B.weekly_distinct_counts(_all_events(spark, data_dir, [*R.LINE_EVENT_FIELDS, "items.item_name"]))
 
 
 def sum_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["event_date", "event_name", "items.quantity", "items.item_revenue"]
-    return _blocks().weekly_rounded_sums(_all_events(spark, data_dir, fields))
+    return B.weekly_rounded_sums(_all_events(spark, data_dir, fields))
 
 
 def period_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     cal = default_calendar()
     fields = [*R.LINE_EVENT_FIELDS, "items.item_name", "items.quantity", "items.item_revenue"]
     events = read_events(spark, events_path(data_dir), cal.prev_start, cal.cur_end, fields)
-    return _blocks().period_pivot(events, cal.cur_start)
+    return B.period_pivot(events, cal.cur_start)
 
 
 def keep_set_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _blocks().keep_set_lookup(R.materialized(weekly_subcategory_all(spark, data_dir)), 40)
+    return B.keep_set_lookup(R.materialized(weekly_subcategory_all(spark, data_dir)), 40)
 
 
 def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .operators.funnel import ordered
-
     return ordered(weekly_category(spark, data_dir), ["week", "category"])
 
 
 def funnel_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """weekly_category built the two-sided way: views and purchases aggregated apart, then
     merged with a full outer join (same rows as the single-pass plan)."""
-    from pyspark.sql import functions as F
-
-    from .functions.dates import iso, week_of
-    from .operators.funnel import funnel, merge_metrics
-    from .operators.lines import PURCHASE, VIEW, funnel_lines
-
-    lines = funnel_lines(_history(spark, data_dir, R.WEEKLY_CATEGORY_FIELDS)).withColumn("week", iso(week_of(F.col("day"))))
-    views = funnel(lines.where(F.col("event_name") == VIEW), ["week", "category"], ["sessions", "items_viewed"])
-    sales = funnel(lines.where(F.col("event_name") == PURCHASE), ["week", "category"], ["transactions", "units", "revenue"])
+    lines = L.funnel_lines(_history(spark, data_dir, R.WEEKLY_CATEGORY_FIELDS)).withColumn("week", iso(week_of(F.col("day"))))
+    views = funnel(lines.where(F.col("event_name") == L.VIEW), ["week", "category"], ["sessions", "items_viewed"])
+    sales = funnel(lines.where(F.col("event_name") == L.PURCHASE), ["week", "category"], ["transactions", "units", "revenue"])
     return merge_metrics(views, sales, ["week", "category"]).select(
         "week", "category", "sessions", "items_viewed", "transactions", "units", "revenue"
     )
