@@ -458,3 +458,26 @@ def weekly_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_device_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sessions, orders and order revenue per device category and channel over the history."""
     return R.weekly_device_channel(_history(spark, data_dir, R.DEVICE_CHANNEL_FIELDS))
+
+
+def _items_window(spark: SparkSession, data_dir: str, rules: list[Rule]) -> DataFrame:
+    cal = default_calendar()
+    return read_events(spark, events_path(data_dir), cal.prev_start, cal.cur_end, R.items_fields(rules))
+
+
+def filter_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active items of the last two full weeks (the item report before its cut)."""
+    rules = rules_of(spark, data_dir)
+    return B.active_items(_items_window(spark, data_dir, rules), default_calendar().cur_start)
+
+
+def modal_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modal attributes of every named item over the last two full weeks."""
+    rules = rules_of(spark, data_dir)
+    return B.window_attributes(_items_window(spark, data_dir, rules), rules)
+
+
+def enrich_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every named item of the last two full weeks with measures and attributes, uncut."""
+    rules = rules_of(spark, data_dir)
+    return B.items_with_attributes(_items_window(spark, data_dir, rules), rules, default_calendar().cur_start)

@@ -258,3 +258,27 @@ def keep_set_lookup(weekly: DataFrame, n: int = 40) -> DataFrame:
     joined = labels.join(keep, labels["subcategory"] == keep["_kept"], "left")
     bucket = F.when(F.col("_kept").isNotNull(), F.col("subcategory")).otherwise(F.lit(OTHER))
     return joined.select("subcategory", bucket.alias("bucket"))
+
+
+def active_items(events: DataFrame, cur_start: dt.date) -> DataFrame:
+    """The period pivot kept to active items: current sessions, current revenue or previous
+    revenue above 0 (the filter the item report applies before its cut)."""
+    pivot = period_pivot(events, cur_start)
+    return pivot.where((F.col("sessions") > 0) | (F.col("revenue") > 0) | (F.col("revenue_prev") > 0))
+
+
+def window_attributes(events: DataFrame, rules) -> DataFrame:
+    """Modal attributes of every named item over the lines of ``events``."""
+    from . import reports as R
+
+    return R.item_attributes(R.named_item_lines(events, rules)).select("item_name", *R.ITEM_ATTRIBUTES)
+
+
+def items_with_attributes(events: DataFrame, rules, cur_start: dt.date) -> DataFrame:
+    """Every named item's two-period measures with its modal attributes attached by a left
+    join on the name (both sides one row per item, hash-partitioned on it)."""
+    from . import reports as R
+
+    return period_pivot(events, cur_start).join(window_attributes(events, rules), "item_name", "left").select(
+        *R.ITEM_COLUMNS
+    )
