@@ -481,3 +481,8 @@ def enrich_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every named item of the last two full weeks with measures and attributes, uncut."""
     rules = rules_of(spark, data_dir)
     return B.items_with_attributes(_items_window(spark, data_dir, rules), rules, default_calendar().cur_start)
+
+
+def repeat_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat-purchase cohorts by week of first order, over the history."""
+    return R.repeat_purchase_cohorts(_history(spark, data_dir, R.COHORT_FIELDS))

@@ -386,3 +386,40 @@ def weekly_device_channel(events: DataFrame) -> DataFrame:
     return channel_funnel(facts, ["week", "device", "channel"]).select(
         "week", "device", "channel", "sessions", "transactions", "revenue"
     )
+
+
+# --- repeat purchases ---------------------------------------------------------------------------
+
+COHORT_FIELDS = ["event_date", "event_name", "user_pseudo_id", "ecommerce.transaction_id"]
+REPEAT_WINDOWS = (28, 56, 84)
+
+
+def repeat_purchase_cohorts(events: DataFrame, windows=REPEAT_WINDOWS, not_set: str = "(not set)") -> DataFrame:
+    """Per week of a browser's first order: buyers, and how many placed another order within
+    4, 8 and 12 weeks of the first order's day (a second order the same day counts).
+
+    Orders are distinct order ids of purchases with a browser id (null and '(not set)' ids
+    left out), each dated by its earliest purchase event, so repeated copies of one order are
+    one order. Per browser the first order day is joined back to its orders (adaptive
+    execution splits a browser with very many orders), and orders are counted per window.
+    Cohorts close to the end of the data are not yet complete.
+    """
+    tid = F.col("ecommerce.transaction_id")
+    purchases = of_type(events, PURCHASE).where(F.col("user_pseudo_id").isNotNull() & tid.isNotNull() & (tid != F.lit(not_set)))
+    orders = purchases.groupBy("user_pseudo_id", tid.alias("transaction_id")).agg(
+        F.min(F.to_date("event_date", "yyyyMMdd")).alias("day")
+    )
+    firsts = orders.groupBy("user_pseudo_id").agg(F.min("day").alias("first_day"))
+    counted = orders.join(firsts, "user_pseudo_id").groupBy("user_pseudo_id", "first_day").agg(
+        *[F.count(F.when(F.col("day") < F.date_add("first_day", n), 1)).alias(f"_within_{n}") for n in windows]
+    )
+    cohorts = counted.groupBy(iso(week_of(F.col("first_day"))).alias("cohort_week")).agg(
+        F.count(F.lit(1)).alias("buyers"),
+        *[F.count(F.when(F.col(f"_within_{n}") >= 2, 1)).alias(f"repeat_{n // 7}w") for n in windows],
+    )
+    return cohorts.select(
+        "cohort_week",
+        "buyers",
+        *[f"repeat_{n // 7}w" for n in windows],
+        *[F.try_divide(F.col(f"repeat_{n // 7}w").cast("double"), F.col("buyers").cast("double")).alias(f"repeat_{n // 7}w_share") for n in windows],
+    )
