@@ -73,3 +73,19 @@ def test_narrow_schema_keeps_only_named_leaves():
         "struct<event_date:string,items:array<struct<item_name:string>>,ecommerce:struct<transaction_id:string>>"
     )
     assert narrow_schema([f.name for f in EVENT_SCHEMA.fields]) == EVENT_SCHEMA
+
+
+def test_period_selection_presets_and_custom_ranges():
+    import pytest
+
+    from shopfunnel.plans.comparisons import comparison_window, period_bounds
+
+    cal = dates.calendar("2025-12-31")
+    assert period_bounds(cal, weeks=1) == (dt.date(2025, 12, 22), dt.date(2025, 12, 28))
+    assert period_bounds(cal, weeks=13) == (dt.date(2025, 9, 29), dt.date(2025, 12, 28))
+    assert period_bounds(cal, start="2025-12-03", end="2025-12-24") == (dt.date(2025, 12, 3), dt.date(2025, 12, 24))
+    assert comparison_window(dt.date(2025, 12, 1), dt.date(2025, 12, 28))[0] == dt.date(2025, 11, 3)
+    with pytest.raises(ValueError):
+        period_bounds(cal, weeks=3)
+    with pytest.raises(ValueError):
+        period_bounds(cal, start="2025-12-03")
