@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -33,8 +34,9 @@ def local_session(app_name: str = "shopfunnel", cores: str = "*", shuffle_partit
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is always read from the session.
-    Only when it is unset (a local development session) a fresh folder is created and set.
+    On a cluster this setting must point at shared storage: executors would each write to a
+    machine-local folder, and later reads would miss their files. Only a session on one machine
+    may leave it unset; a fresh folder is created and set then.
     """
     root = spark.sparkContext.getCheckpointDir()
     if root:
@@ -44,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_root:
         spark.sparkContext.setCheckpointDir(conf_root)
         return spark.sparkContext.getCheckpointDir() or conf_root
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError(f"{CHECKPOINT_DIR_KEY} must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="shopfunnel-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
@@ -52,3 +56,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run's outputs."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, as a table in the shared folder that is removed when the program ends.
+
+    Later steps read the table, so neither several uses nor a lost executor repeat the work
+    before it.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    atexit.register(remove_folder, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder made by ``new_work_dir``, if the session is still there."""
+    context = spark.sparkContext
+    if context._jsc is not None:
+        target = context._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
