@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfunnel.llm import decontaminate, mixing, neardup, queries, secrets, toxicity
+from shopfunnel.llm import decontaminate, mixing, neardup, queries, secret_spans, toxicity
 from shopfunnel.session import written
 
 #: Takes the place of each secret.
@@ -36,7 +36,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret and ``n_chars`` counted anew."""
-    return secrets.find_secrets(docs, redact=REDACTED).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return secret_spans.find_secrets(docs, redact=REDACTED).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def weigh_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ of two in the same place the earlier rule's stays.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,8 +109,8 @@ proprietary | confidential | (?:proprietary and confidential|confidential and pr
 proprietary | unauthorized | unauthorized (?:copying|reproduction|distribution) .{0,60}?(?:is )?(?:strictly )?prohibited
 """
 
-#: Words of which every notice holds one; most texts hold none and are not looked at further.
-SIGNS = r"(?i)licen[cs]|spdx|public domain|creative\s*commons|cc0|cc[- ]by|free software|confidential|unauthorized|permission|redistribution|as-is|endorse|clause|mit no"
+#: Beginnings of words of which every notice holds one; most texts hold none and are not looked at further.
+SIGNS = "licens licenc spdx domain cc0 attribution clause bsd permission redistribut endorse warranty unencumbered confidential unauthorized".split()
 BLANK = r"[\s*#/]+"
 
 WORD, BETWEEN = r"[0-9A-Za-z\x{80}-\x{10FFFF}]", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -171,14 +172,14 @@ def scan_licenses(docs: DataFrame, rules: list[dict] | None = None) -> DataFrame
     Each has ``start`` and ``end`` (characters), ``rule``, ``label`` and ``score``. Null and
     empty texts have none. An input column named ``licenses`` is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
+    text, lower = F.coalesce("text", F.lit("")), F.col("__lower")
     table = F.from_json(F.lit(json.dumps(license_rules() if rules is None else rules)), "array<struct<rule:int,label:string,keyword:string,pattern:string,score:double>>")
-    lowered = F.regexp_replace(F.lower(text), BLANK, " ")
+    signs = reduce(Column.__or__, (F.contains(lower, F.lit(sign)) for sign in SIGNS))
     held = F.filter(table, lambda r: F.contains(F.col("__lowered"), F.regexp_replace(r["keyword"], BLANK, " ")))
     found = F.flatten(F.transform(held, lambda r: places(text, r)))
-    gated = docs.withColumn("__lowered", F.when(text.rlike(SIGNS), lowered))
+    gated = docs.withColumn("__lower", F.lower(text)).withColumn("__lowered", F.when(signs, F.regexp_replace(lower, BLANK, " ")))
     none = F.array().cast(f"array<{DETECTION}>")
-    return gated.withColumn("licenses", F.when(F.col("__lowered").isNotNull(), outermost(found)).otherwise(none)).drop("__lowered")
+    return gated.withColumn("licenses", F.when(F.col("__lowered").isNotNull(), outermost(found)).otherwise(none)).drop("__lower", "__lowered")
 
 
 def phrase_pattern(phrase: str) -> str:
@@ -187,20 +188,30 @@ def phrase_pattern(phrase: str) -> str:
 
 
 def count_words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(f"{WORD}+")).cast("long")
+    return F.size(F.array_remove(F.split(text, f"{BETWEEN}+"), "")).cast("long")
 
 
-def phrase_places(text: Column) -> dict[str, Column]:
-    """``n_words``, ``n_base`` (places of the phrases), ``first_word`` and ``last_word`` (the first and last start, in words from 0) and ``base`` (their labels)."""
+def phrase_places(docs: DataFrame) -> DataFrame:
+    """``docs`` with the places of the phrases in each whole ``text``.
+
+    Adds ``n_words``, ``n_base`` (all places), ``first_word`` and ``last_word`` (the first and
+    last start, in words from 0) and ``base`` (the phrases' labels). A null text has no words.
+    """
+    text, held = F.coalesce("text", F.lit("")), F.col("__held")
     patterns = {label: phrase_pattern(phrase) for phrase, label in PHRASES.items()}
     anywhere = "|".join(f"(?:{p})" for p in patterns.values())
-    held = text.rlike(anywhere)
+    # A phrase's longest word must occur before the slower pattern is tried.
+    longest = (F.lit(max(phrase.split(), key=len)) for phrase in PHRASES)
+    possible = reduce(Column.__or__, (F.contains(F.col("__lower"), word) for word in longest))
     before_first = F.substring(text, F.lit(1), F.regexp_instr(text, F.lit(anywhere)) - 1)
     before_last = F.regexp_extract(text, rf"(?s)^(.*)(?:{anywhere})", 1)
-    return {
+    labels = F.array_compact(F.array(*(F.when(text.rlike(p), F.lit(label)) for label, p in patterns.items())))
+    added = {
         "n_words": count_words(text),
         "n_base": F.when(held, F.regexp_count(text, F.lit(anywhere))).otherwise(0).cast("long"),
         "first_word": F.when(held, count_words(before_first)),
         "last_word": F.when(held, count_words(before_last)),
-        "base": F.when(held, F.array_compact(F.array(*(F.when(text.rlike(p), F.lit(label)) for label, p in patterns.items())))).otherwise(F.array().cast("array<string>")),
+        "base": F.when(held, labels).otherwise(F.array().cast("array<string>")),
     }
+    gated = docs.withColumn("__lower", F.lower(text)).withColumn("__held", F.when(possible, text.rlike(anywhere)).otherwise(False))
+    return gated.withColumns(added).drop("__lower", "__held")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfunnel.llm import compression, decontaminate, fingerprints, languages, licenses, mixing, neardup, secrets, toxicity, urls
+from shopfunnel.llm import compression, decontaminate, fingerprints, languages, licenses, mixing, neardup, secret_spans, toxicity, urls
 from shopfunnel.session import written
 
 #: Rules for page addresses: host and start of the path, and the verdict.
@@ -80,10 +80,10 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def secrets_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document, counted and listed by place."""
-    found = secrets.find_secrets(read(spark, data_dir, "documents"), keep=["doc_id"])
-    base = F.filter("secrets", lambda s: s["kind"].isin(*secrets.FORMS))
+    found = secret_spans.find_secrets(read(spark, data_dir, "documents"), keep=["doc_id"])
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secret_spans.FORMS))
 
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -91,7 +91,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def number(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(number, secrets.FORMS), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+    return found.select("doc_id", *map(number, secret_spans.FORMS), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in each document: places of three phrases, and the labels of all rules."""
     docs = read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = licenses.scan_licenses(docs).withColumns(licenses.phrase_places(F.col("text")))
+    found = licenses.phrase_places(licenses.scan_licenses(docs))
     best = F.coalesce(F.array_max(F.transform("licenses", lambda d: d["score"])), F.lit(0.0))
     return found.select(
         "doc_id",
