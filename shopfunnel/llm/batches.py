@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 #: Texts handed over at once hold about this many bytes, so that a batch of long documents
 #: needs no more memory than one of short ones.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def text_blocks(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:

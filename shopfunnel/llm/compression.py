@@ -22,12 +22,13 @@ from shopfunnel.llm.batches import text_blocks, text_bytes
 from shopfunnel.session import written
 
 #: Bytes in the longest context.
-ORDER = 4
+ORDER = 5
 #: A context enters the trie if it precedes at least one in so many training bytes. So the
 #: trie has at most this many contexts of each length, however large the corpus.
-CONTEXT_SHARE = 20_000
-#: Word counts looked up in each worker's memory; those of rarer words are joined.
-COMMON_WORDS = 100_000
+CONTEXT_SHARE = 100_000
+#: Words that make up at least one in so many are looked up in each worker's memory, so there
+#: are at most this many; the counts of rarer words are joined.
+COMMON_SHARE = 1_000_000
 #: Distinct words that a task counts before it hands on its sums.
 COUNTED_WORDS = 500_000
 #: Stands for the end of a text among the word counts.
@@ -176,7 +177,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     counts = written(counted.groupBy("gram", "word").agg(F.sum("n").alias("n")), "counts")
     words = counts.where("word is not null").select("word", "n")
     all_tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = {bytes(r.word): r.n for r in words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
+    common = {bytes(r.word): r.n for r in words.where(F.col("n") >= all_tokens / COMMON_SHARE).collect()}
     model = spark.sparkContext.broadcast((fit_contexts(counts.where("gram is not null")), common))
     floor = float(np.log10(all_tokens + different + 1))
 
