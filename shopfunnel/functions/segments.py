@@ -4,13 +4,13 @@ A rule ``(rule_key, label, field, match_value, position)`` matches a line when t
 ``field`` equals ``match_value`` after both are stripped of Unicode white space and
 upper-cased. The first matching rule by position names the segment; no match gives null.
 
-The rule table is configuration, not data: it is read once (with a hard size check) and
-compiled into a single ``CASE WHEN`` expression, so assigning segments costs no join and no
-shuffle, and stays inside whole-stage code generation.
+The rule table is configuration, not data: it is read once and turned into one lookup map per
+field, so assigning segments costs no join and no shuffle, however many rules there are.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from .text import canonical, strip
 
-# Rules are compiled into one expression; a table larger than this is a configuration error.
-MAX_RULES = 1000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -32,7 +29,7 @@ class Rule:
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
-    """Reads the rule table in position order (ties by key), refusing oversized tables."""
+    """Reads the rule table in position order (ties by key)."""
     rows = (
         rules.select(
             strip("rule_key").alias("rule_key"),
@@ -42,11 +39,8 @@ def load_rules(rules: DataFrame) -> list[Rule]:
             F.col("position").cast("int").alias("position"),
         )
         .orderBy("position", "rule_key")
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} focus rules; refusing to compile them into one expression")
     return [Rule(r.rule_key, r.label, r.field, r.match_value, r.position) for r in rows]
 
 
@@ -56,17 +50,18 @@ def segment_of(rules: list[Rule], fields: dict[str, Column] | None = None) -> Co
     ``fields`` maps a rule's field name to the Column holding it; by default the column of
     the same name (an exploded item line).
     """
-    expr = None
-    canon: dict[str, Column] = {}
-    for r in rules:
-        if r.field not in canon:
-            src = fields[r.field] if fields and r.field in fields else F.col(r.field)
-            canon[r.field] = canonical(src)
-        cond = canon[r.field] == F.lit(r.match_value)
-        expr = F.when(cond, F.lit(r.rule_key)) if expr is None else expr.when(cond, F.lit(r.rule_key))
-    if expr is None:
+    if not rules:
         return F.lit(None).cast("string")
-    return expr.otherwise(F.lit(None).cast("string"))
+    first: dict[str, dict[str, int]] = {}
+    for place, r in enumerate(rules):
+        if r.match_value is not None:
+            first.setdefault(r.field, {}).setdefault(r.match_value, place)
+    places = []
+    for field, values in first.items():
+        lookup = F.from_json(F.lit(json.dumps(values)), "map<string,int>")
+        places.append(F.try_element_at(lookup, canonical(fields[field] if fields and field in fields else F.col(field))))
+    keys = F.from_json(F.lit(json.dumps([r.rule_key for r in rules])), "array<string>")
+    return F.get(keys, F.least(*places) if len(places) > 1 else places[0])
 
 
 def label_of(rules: list[Rule], key: Column) -> Column:

@@ -302,7 +302,7 @@ def ingest_event_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads every shard into a new store under the checkpoint folder; returns shard counts."""
     root = new_work_dir(spark, "ingest")
     return ING.ingest_event_shards(
-        spark, events_path(data_dir), os.path.join(root, "store"), os.path.join(root, "quarantine"), files_per_shard=1
+        spark, events_path(data_dir), os.path.join(root, "store"), os.path.join(root, "quarantine"), mixed=True
     )
 
 
@@ -484,5 +484,6 @@ def enrich_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat-purchase cohorts by week of first order, over the history."""
-    return R.repeat_purchase_cohorts(_history(spark, data_dir, R.COHORT_FIELDS))
+    """Repeat-purchase cohorts of the history, by week of the first order in any shard."""
+    cal = default_calendar()
+    return R.repeat_purchase_cohorts(read_events(spark, events_path(data_dir), None, cal.cur_end, R.COHORT_FIELDS), cal.hist_start.isoformat())

@@ -4,29 +4,26 @@ Shards are processed in ascending order, a batch of shards at a time. Distinct c
 be exact over the whole day, so the report cannot add batch counts; instead two state
 tables keep what a day's figures are made of, both partitioned by month of the day:
 
-* ``members`` -- distinct (segment, kind, member): the session keys of view lines and the
-  order ids of purchase lines seen on that day;
+* ``members`` -- distinct (segment, kind, member, shard): the session keys of view lines and
+  the order ids of purchase lines seen on that day;
 * ``sums`` -- per (segment, shard): purchase units and exact revenue, and a row for every
   (day, segment, shard) that has any line, so groups without countable members survive.
 
-A batch appends its state rows, then recomputes only the months it touched -- reading just
-those month partitions of the state -- and replaces those month partitions of the report
-(dynamic partition overwrite): changed rows are replaced in place, new ones added, none
-left stale. Month partitions keep the folder count low (a few per year) while a batch's
-work stays bounded by the months its shards touch. Last, the batch's shards are recorded in the commit log. A stop at any point
-is safe: on restart the batch after the last committed shard is processed again, and
-since members are de-duplicated and sums are taken once per (day, segment, shard) on read,
-state rows appended twice change nothing. Processing an already committed shard again is
-equally harmless.
+Every state row names its shard and the batch that wrote it. A batch appends its state rows,
+then records its shards in the commit log, then recomputes the months it touched and replaces
+those month partitions of the report. Only a shard's latest committed batch counts, so state
+left by a batch that stopped before its commit is never read, and a shard delivered again
+replaces its old figures. A stop between commit and report is made good at the next start,
+which recomputes the months of the last committed batch first.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +47,12 @@ MEMBER_SCHEMA = T.StructType(
         T.StructField("kind", T.StringType()),
         T.StructField("member", T.StringType()),
         T.StructField("day", T.StringType()),
+        T.StructField("table_suffix", T.StringType()),
+        T.StructField("batch", T.StringType()),
         T.StructField("month", T.StringType()),
     ]
 )
-_COMMIT_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.StructField("table_suffix", T.StringType())])
+_COMMIT_SCHEMA = "batch string, table_suffix string, committed_at long"
 
 
 def _state_rows(events: DataFrame, rules: list[Rule]) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +62,7 @@ def _state_rows(events: DataFrame, rules: list[Rule]) -> tuple[DataFrame, DataFr
     member = F.when(is_view, F.col("session_key")).when(is_purchase, F.col("transaction_id"))
     kind = F.when(is_view, F.lit("s")).otherwise(F.lit("t"))
     members = (
-        lines.select("day", "segment", kind.alias("kind"), member.alias("member"))
+        lines.select("day", "segment", "table_suffix", kind.alias("kind"), member.alias("member"))
         .where(F.col("member").isNotNull())
         .distinct()
     )
@@ -89,7 +88,8 @@ def _state(spark: SparkSession, root: str, table: str, months: Sequence[str], sc
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    return df.where(F.col(PART).isin(*months))
+    # One row per shard, so at most one per day of the calendar.
+    return df.where(F.col(PART).isin(*months)).join(F.broadcast(latest_batches(spark, root)), ["table_suffix", "batch"], "left_semi")
 
 
 def _report_for(spark: SparkSession, root: str, months: Sequence[str]) -> DataFrame:
@@ -105,9 +105,7 @@ def _report_for(spark: SparkSession, root: str, months: Sequence[str]) -> DataFr
         F.count_distinct(F.when(F.col("kind") == F.lit("t"), F.col("member"))).alias("transactions"),
     )
     totals = (
-        sums.dropDuplicates(["day", "segment", "table_suffix"])
-        .groupBy(PART, "day", "segment")
-        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+        sums.groupBy(PART, "day", "segment").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     )
     zero = F.lit(0).cast("bigint")
     return totals.join(counts, ["day", "segment"], "left").select(
@@ -129,35 +127,35 @@ def committed_shards(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], _COMMIT_SCHEMA)
 
 
+def latest_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The batch that last committed each shard."""
+    log = committed_shards(spark, root)
+    return log.groupBy("table_suffix").agg(F.max_by("batch", "committed_at").alias("batch"))
+
+
+def append_state(events: DataFrame, rules: list[Rule], root: str, batch: str) -> None:
+    """Appends the state rows of ``events``, which count once ``batch`` is committed."""
+    for name, rows in zip((MEMBERS, SUMS), _state_rows(events, rules), strict=True):
+        rows = rows.withColumns({"batch": F.lit(batch), PART: _month()}).hint("rebalance", PART)
+        rows.write.mode("append").partitionBy(PART).parquet(os.path.join(root, name))
+
+
+def refresh_months(spark: SparkSession, root: str, shards: Sequence[str]) -> None:
+    """Recomputes the report for every month that any version of ``shards`` has figures for."""
+    stored = spark.read.parquet(os.path.join(root, SUMS)).where(F.col("table_suffix").isin(*shards))
+    months = sorted(str(r[PART]) for r in stored.select(PART).distinct().collect())
+    if months:
+        writer = _report_for(spark, root, months).repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(PART).parquet(os.path.join(root, REPORT))
+
+
 def apply_batch(spark: SparkSession, events: DataFrame, rules: list[Rule], root: str, shards: Sequence[str]) -> None:
     """Merges the rows of ``events`` (the rows of ``shards``) into the state and the report."""
-    members, sums = _state_rows(events, rules)
-    # A batch's state rows are small (distinct members and per-shard sums); persisting them
-    # lets the writes and the list of touched days share one scan of the batch.
-    members = members.persist(StorageLevel.MEMORY_AND_DISK)
-    sums = sums.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        members = members.withColumn(PART, _month())
-        sums = sums.withColumn(PART, _month())
-        members.repartition(PART).write.mode("append").partitionBy(PART).parquet(os.path.join(root, MEMBERS))
-        sums.repartition(PART).write.mode("append").partitionBy(PART).parquet(os.path.join(root, SUMS))
-        # Touched months are partition names: the batch's months plus those of late arrivals.
-        months = sorted(r[PART] for r in sums.select(PART).distinct().collect())
-    finally:
-        members.unpersist()
-        sums.unpersist()
-    if months:
-        report = _report_for(spark, root, months)
-        (
-            report.repartition(PART)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PART)
-            .parquet(os.path.join(root, REPORT))
-        )
     batch = uuid.uuid4().hex[:12]
-    commit = spark.createDataFrame([(batch, s) for s in shards], _COMMIT_SCHEMA)
+    append_state(events, rules, root, batch)
+    commit = spark.createDataFrame([(batch, s, time.time_ns()) for s in shards], _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").json(os.path.join(root, COMMITS))
+    refresh_months(spark, root, shards)
 
 
 def incremental_refresh(
@@ -174,6 +172,9 @@ def incremental_refresh(
     stored report."""
     source = read_events(spark, events_path, first_shard, None, R.segment_report_fields(rules))
     done = committed_shards(spark, root)
+    last = done.groupBy("batch").agg(F.max("committed_at").alias("at"), F.collect_set("table_suffix").alias("shards")).orderBy(F.desc("at")).first()
+    if last:
+        refresh_months(spark, root, last.shards)
     # Shard names are a listing bounded by the calendar (one per day), not data rows.
     pending = sorted(
         r.table_suffix

@@ -394,13 +394,14 @@ COHORT_FIELDS = ["event_date", "event_name", "user_pseudo_id", "ecommerce.transa
 REPEAT_WINDOWS = (28, 56, 84)
 
 
-def repeat_purchase_cohorts(events: DataFrame, windows=REPEAT_WINDOWS, not_set: str = "(not set)") -> DataFrame:
+def repeat_purchase_cohorts(events: DataFrame, first_week: str | None = None, windows=REPEAT_WINDOWS, not_set: str = "(not set)") -> DataFrame:
     """Per week of a browser's first order: buyers, and how many placed another order within
     4, 8 and 12 weeks of the first order's day (a second order the same day counts).
 
     Orders are distinct order ids of purchases with a browser id (null and '(not set)' ids
     left out), each dated by its earliest purchase event, so repeated copies of one order are
-    one order. Per browser the first order day is joined back to its orders (adaptive
+    one order. ``events`` must reach back to the first order of every browser; cohorts before
+    ``first_week`` (yyyy-MM-dd) are left out of the result only. Per browser the first order day is joined back to its orders (adaptive
     execution splits a browser with very many orders), and orders are counted per window.
     Cohorts close to the end of the data are not yet complete.
     """
@@ -417,7 +418,8 @@ def repeat_purchase_cohorts(events: DataFrame, windows=REPEAT_WINDOWS, not_set:
         F.count(F.lit(1)).alias("buyers"),
         *[F.count(F.when(F.col(f"_within_{n}") >= 2, 1)).alias(f"repeat_{n // 7}w") for n in windows],
     )
-    return cohorts.select(
+    shown = cohorts if first_week is None else cohorts.where(F.col("cohort_week") >= first_week)
+    return shown.select(
         "cohort_week",
         "buyers",
         *[f"repeat_{n // 7}w" for n in windows],

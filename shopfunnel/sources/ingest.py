@@ -6,16 +6,14 @@ Rows are read with the declared nested schema (never inferred). A row is bad whe
 quarantine with their reason; every other row is stored unchanged -- repeated and late rows
 included -- partitioned by ``table_suffix``.
 
-Both outputs are written with dynamic partition overwrite, so loading a shard again replaces
-exactly that shard's folders and the store never holds a shard twice. The validated batch is
-persisted once so the source is scanned once for the two writes; a lost executor only
-recomputes its blocks from the source. The returned counts are read back from what was
-stored (row counts come from Parquet footers, no column is decoded).
+Both outputs are written with dynamic partition overwrite, and a shard that has no rows left
+for one of them is emptied there, so loading a shard again replaces exactly that shard. The
+rows read are counted in the source, those kept and quarantined in what was stored, so a lost
+row would show.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,31 +46,42 @@ def ingest_event_shards(
     quarantine: str,
     lo: str | None = None,
     hi: str | None = None,
-    files_per_shard: int | None = None,
+    mixed: bool = False,
 ) -> DataFrame:
     """Loads the shards ``lo`` .. ``hi`` of ``source`` (all when unset) and returns, per shard
     value read, rows_read, rows_kept and rows_quarantined.
 
     A daily delivery arrives one shard per file, so every task writes into one shard folder.
-    A bulk load from files that mix many shards would make every task write a small file into
-    every shard folder; ``files_per_shard`` then spreads each shard over that many tasks
-    (a shuffle keyed on the shard and a hash of the row), giving that many files per shard
-    without sending a whole shard to one task.
+    With ``mixed``, for files that hold many shards each, rows are first dealt out by shard;
+    adaptive execution cuts large shards into several tasks.
     """
     raw = read_events(spark, source, lo, hi)
-    if files_per_shard:
-        spread = F.pmod(F.xxhash64("event_timestamp", "user_pseudo_id", "event_name"), F.lit(files_per_shard))
-        raw = raw.repartition("table_suffix", spread)
-    checked = raw.withColumn(REASON, quarantine_reason()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        writer_opts = {"partitionOverwriteMode": "dynamic"}
-        kept = checked.where(F.col(REASON).isNull()).drop(REASON)
-        kept.write.mode("overwrite").options(**writer_opts).partitionBy("table_suffix").parquet(store)
-        bad = checked.where(F.col(REASON).isNotNull()).withColumnRenamed(REASON, "reason")
-        bad.write.mode("overwrite").options(**writer_opts).partitionBy("table_suffix").parquet(quarantine)
-    finally:
-        checked.unpersist()
-    return stored_counts(spark, store, quarantine, lo, hi)
+    checked = raw.withColumn(REASON, quarantine_reason())
+    read = checked.groupBy("table_suffix").agg(F.count(F.lit(1)).alias("rows_read"), F.count(REASON).alias("bad"))
+    # One row per shard, so at most one per day of the calendar.
+    rows = read.collect()
+    if mixed:
+        checked = checked.hint("rebalance", "table_suffix")
+    for path, part, empty in (
+        (store, checked.where(F.col(REASON).isNull()).drop(REASON), {r.table_suffix for r in rows if r.bad == r.rows_read}),
+        (quarantine, checked.where(F.col(REASON).isNotNull()).withColumnRenamed(REASON, "reason"), {r.table_suffix for r in rows if not r.bad}),
+    ):
+        part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_suffix").parquet(path)
+        empty_shards(part, path, empty)
+    counts = spark.createDataFrame([(r.table_suffix, r.rows_read) for r in rows], "table_suffix string, rows_read long")
+    stored = stored_counts(spark, store, quarantine, lo, hi).drop("rows_read").withColumnRenamed("table_suffix", "shard")
+    zero = F.lit(0).cast("bigint")
+    return counts.join(stored, F.col("table_suffix").eqNullSafe(F.col("shard")), "left").select(
+        "table_suffix", "rows_read", F.coalesce("rows_kept", zero).alias("rows_kept"), F.coalesce("rows_quarantined", zero).alias("rows_quarantined")
+    )
+
+
+def empty_shards(part: DataFrame, path: str, shards: set[str]) -> None:
+    """Overwrite the stored ``shards`` that an earlier load filled with an empty file."""
+    only_suffix = T.StructType([T.StructField("table_suffix", T.StringType())])
+    stored = part.sparkSession.read.schema(only_suffix).parquet(path).where(F.col("table_suffix").isin(*(shards - {None}))) if shards - {None} else None
+    for r in stored.distinct().collect() if stored is not None else ():
+        part.drop("table_suffix").limit(0).write.mode("overwrite").parquet(f"{path}/table_suffix={r.table_suffix}")
 
 
 def stored_counts(spark: SparkSession, store: str, quarantine: str, lo: str | None = None, hi: str | None = None) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from shopfunnel import jobs
 from shopfunnel.functions.dates import calendar
-from shopfunnel.functions.segments import load_rules
+from shopfunnel.functions.segments import load_rules, segment_of
 from shopfunnel.plans import reports as R
-from shopfunnel.plans.incremental import incremental_refresh
+from shopfunnel.plans.incremental import append_state, apply_batch, incremental_refresh
 from shopfunnel.plans.refresh import refresh_all
 from shopfunnel.sources.events import read_events
 from shopfunnel.sources.ingest import ingest_event_shards
@@ -102,8 +102,6 @@ def test_incremental_refresh_resumes_and_ignores_replayed_shards(spark, data_roo
     assert partial.count() > 0
     final = incremental_refresh(spark, path, rules, root, "20230403", batch_shards=200)
     # A replay of already committed shards must change nothing.
-    from shopfunnel.plans.incremental import apply_batch
-
     shards = ["20240102", "20240103"]
     apply_batch(spark, read_events(spark, path, shards[0], shards[-1], R.segment_report_fields(rules)), rules, root, shards)
     expected = R.daily_segment(read_events(spark, path, "20230403", None, R.segment_report_fields(rules)), rules)
@@ -113,6 +111,51 @@ def test_incremental_refresh_resumes_and_ignores_replayed_shards(spark, data_roo
     assert sorted(again.select(*cols).collect()) == sorted(expected.select(*cols).collect())
 
 
+def test_reloaded_shard_replaces_both_sides(spark):
+    good = fixtures.events(spark).where("table_suffix = '20240108'")
+    bad = good.withColumn("event_name", F.lit(" "))  # made-up bad rows
+    root, n = _scratch(), good.count()
+    for k, (rows, kept, quarantined) in enumerate(((good.union(bad.limit(1)), n, 1), (good, n, 0), (bad, 0, n))):
+        rows.write.parquet(os.path.join(root, f"src{k}"))
+        out = ingest_event_shards(spark, os.path.join(root, f"src{k}"), os.path.join(root, "store"), os.path.join(root, "q"), mixed=True)
+        assert [tuple(r) for r in out.collect()] == [("20240108", kept + quarantined, kept, quarantined)]
+
+
+def test_incremental_refresh_after_a_stop_and_a_corrected_shard(spark):
+    cols = ["day", "segment", "sessions", "transactions", "units", "revenue"]
+    rules, ev, root = load_rules(fixtures.rules(spark)), fixtures.events(spark), _scratch()
+    path = os.path.join(root, "events")
+    ev.write.parquet(path)
+
+    def expected(rows):
+        return sorted(map(str, R.daily_segment(rows, rules).select(*cols).collect()))
+
+    # A batch that stopped after its state was written.
+    append_state(ev, rules, os.path.join(root, "out"), "stopped")
+    for done in sorted(r[0] for r in ev.select("table_suffix").distinct().collect()):
+        got = incremental_refresh(spark, path, rules, os.path.join(root, "out"), "20230101", batch_shards=1, max_batches=1)
+        assert sorted(map(str, got.select(*cols).collect())) == expected(ev.where(F.col("table_suffix") <= done))
+    # The same shard delivered again without its purchases.
+    fixed = ev.where("table_suffix = '20240108' and event_name != 'purchase'")
+    apply_batch(spark, fixed, rules, os.path.join(root, "out"), ["20240108"])
+    got = incremental_refresh(spark, path, rules, os.path.join(root, "out"), "20230101")
+    assert sorted(map(str, got.select(*cols).collect())) == expected(ev.where("table_suffix != '20240108'").unionByName(fixed))
+
+
+def test_cohorts_date_first_orders_before_the_shown_weeks(spark):
+    ev = fixtures.events(spark).where("event_name = 'purchase' and ecommerce.transaction_id = 'T1'")
+    later = ev.withColumns({"event_date": F.lit("20240115"), "ecommerce": F.col("ecommerce").withField("transaction_id", F.lit("T9"))})
+    assert R.repeat_purchase_cohorts(ev.union(later), "2024-01-08").count() == 0
+    assert [r.buyers for r in R.repeat_purchase_cohorts(ev.union(later)).collect()] == [1]
+
+
+def test_more_than_a_thousand_rules(spark):
+    first = fixtures.rules(spark).limit(1)
+    many = spark.range(1500).select(*(F.concat(F.lit(f"{c}-"), "id").alias(c) if c in ("rule_key", "match_value") else F.lit("item_category").alias(c) if c == "field" else F.col("id").cast("int").alias(c) if c == "position" else F.lit("x").alias(c) for c in first.columns))
+    lines = spark.createDataFrame([("MATCH_VALUE-1400 ",), ("none",), (None,)], "item_category string")
+    assert [r[0] for r in lines.select(segment_of(load_rules(many))).collect()] == ["rule_key-1400", None, None]
+
+
 def test_calendar_of_the_manifest_follows_an_unsnapped_history_start():
     cal = calendar(dt.date(2025, 12, 31), dt.date(2024, 1, 3))
     assert cal.hist_start == dt.date(2024, 1, 3)
