@@ -133,7 +133,7 @@ def license_rules() -> list[dict]:
     notices = [(name, key, pattern, 0.95) for name, key, pattern in rows(NOTICES)]
     named = [(name, key, pattern, 0.8) for name, key, pattern in names]
     found = [*tags, *notices, *sites, *named]
-    return [{"rule": k, "label": n, "keyword": key, "pattern": r"(?is)(?<![\w])" + p.replace(" ", BLANK), "score": s} for k, (n, key, p, s) in enumerate(found)]
+    return [{"rule": k, "label": n, "keyword": key, "pattern": r"(?is)(?<![\w])" + p.replace(" ", f"(?:{BLANK})"), "score": s} for k, (n, key, p, s) in enumerate(found)]
 
 
 def places(text: Column, rule: Column) -> Column:
