@@ -229,6 +229,26 @@ def period_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.weekly_category(_between(spark, data_dir, start, end, R.WEEKLY_CATEGORY_FIELDS))
 
 
+def channel_period_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily channel report for the last 13 full weeks."""
+    start, end = C.period_bounds(default_calendar(), weeks=13)
+    return R.daily_channel(_between(spark, data_dir, start, end, R.CHANNEL_FIELDS))
+
+
+def breakdown_period_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily segment breakdown for the last 13 full weeks."""
+    rules = rules_of(spark, data_dir)
+    start, end = C.period_bounds(default_calendar(), weeks=13)
+    return R.segment_breakdown(_between(spark, data_dir, start, end, R.breakdown_fields(rules)), rules)
+
+
+def first_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product attributes of the last full week, filled from the week before."""
+    cal = default_calendar()
+    lines = _all_named_lines(spark, data_dir).where(F.col("table_suffix").between(f"{cal.prev_start:%Y%m%d}", f"{cal.cur_end:%Y%m%d}"))
+    return R.first_nonempty(lines, cal.cur_start)
+
+
 def _category_vs_prior(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> DataFrame:
     lo, start, end = C.comparison_window(start, end)
     fields = [*R.LINE_EVENT_FIELDS, "items.item_category", "items.quantity", "items.item_revenue"]

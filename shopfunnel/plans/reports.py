@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso, week_of
@@ -214,6 +214,24 @@ def item_attributes(lines: DataFrame, approximate: bool = False) -> DataFrame:
     return modal_attributes(lines, "item_name", ITEM_ATTRIBUTES)
 
 
+def first_nonempty(lines: DataFrame, cur_start: dt.date) -> DataFrame:
+    """Per item name, each attribute's most frequent value since ``cur_start``, or before it.
+
+    The earlier value stands in where the current one is null or empty and it is neither. If
+    both fail, the current value stays as it is; an item without current lines keeps its
+    earlier values.
+    """
+    current = item_attributes(lines.where(F.col("day") >= F.lit(cur_start))).withColumn("_current", F.lit(True))
+    earlier = item_attributes(lines.where(F.col("day") < F.lit(cur_start)))
+    both = current.alias("c").join(earlier.alias("e"), "item_name", "full")
+
+    def filled(name: str) -> Column:
+        now, before = F.col(f"c.{name}"), F.col(f"e.{name}")
+        return F.when(now != "", now).when(before != "", before).when(F.col("_current"), now).otherwise(before).alias(name)
+
+    return both.select("item_name", *map(filled, ITEM_ATTRIBUTES))
+
+
 def items_two_periods(events: DataFrame, rules: list[Rule], cur_start: dt.date, n: int = 1500) -> DataFrame:
     """Per item name: current period against the prior one, with modal attributes.
 
