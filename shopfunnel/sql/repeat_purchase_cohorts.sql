@@ -1,8 +1,8 @@
--- Per week of a browser's first order (history shards): buyers and those with a second order within 4, 8, 12 weeks.
+-- Per week of a browser's first order in any shard, from the history start on: buyers and those with a second order within 4, 8, 12 weeks.
 WITH o AS (
   SELECT user_pseudo_id AS u, ecommerce.transaction_id AS tid, min(CAST(strptime(event_date, '%Y%m%d') AS DATE)) AS d
   FROM site_events
-  WHERE table_suffix BETWEEN '20230403' AND '20251228' AND event_name = 'purchase' AND user_pseudo_id IS NOT NULL
+  WHERE table_suffix <= '20251228' AND event_name = 'purchase' AND user_pseudo_id IS NOT NULL
     AND ecommerce.transaction_id IS NOT NULL AND ecommerce.transaction_id <> '(not set)'
   GROUP BY ALL
 ),
@@ -24,3 +24,4 @@ SELECT cohort_week, buyers, repeat_4w, repeat_8w, repeat_12w,
        repeat_4w / CAST(buyers AS DOUBLE) AS repeat_4w_share, repeat_8w / CAST(buyers AS DOUBLE) AS repeat_8w_share,
        repeat_12w / CAST(buyers AS DOUBLE) AS repeat_12w_share
 FROM k
+WHERE cohort_week >= '2023-04-03'
