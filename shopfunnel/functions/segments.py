@@ -4,86 +4,51 @@ A rule ``(rule_key, label, field, match_value, position)`` matches a line when t
 ``field`` equals ``match_value`` after both are stripped of Unicode white space and
 upper-cased. The first matching rule by position names the segment; no match gives null.
 
-The rule table is configuration, not data: it is read once and turned into one lookup map per
-field, so assigning segments costs no join and no shuffle, however many rules there are.
+Lines are joined with the rules once per field that the rules test. Spark sends a small rule
+table to every task and shuffles for a large one.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .text import canonical, strip
 
 
 @dataclass(frozen=True)
-class Rule:
-    rule_key: str
-    label: str
-    field: str
-    match_value: str  # already stripped and upper-cased
-    position: int
+class Rules:
+    """The cleaned rule table, and the item fields that its rules test."""
 
+    table: DataFrame
+    fields: tuple[str, ...]
 
-def load_rules(rules: DataFrame) -> list[Rule]:
-    """Reads the rule table in position order (ties by key)."""
-    rows = (
-        rules.select(
-            strip("rule_key").alias("rule_key"),
-            F.col("label"),
-            strip("field").alias("field"),
-            canonical("match_value").alias("match_value"),
-            F.col("position").cast("int").alias("position"),
-        )
-        .orderBy("position", "rule_key")
-        .collect()
-    )
-    return [Rule(r.rule_key, r.label, r.field, r.match_value, r.position) for r in rows]
 
+def load_rules(rules: DataFrame) -> Rules:
+    """Cleans the rule table. Only the names of the tested fields are read here."""
+    table = rules.select(
+        strip("rule_key").alias("rule_key"),
+        F.col("label"),
+        strip("field").alias("field"),
+        canonical("match_value").alias("match_value"),
+        F.col("position").cast("int").alias("position"),
+    ).where("field is not null and match_value is not null")
+    return Rules(table, tuple(sorted(r.field for r in table.select("field").distinct().collect())))
 
-def segment_of(rules: list[Rule], fields: dict[str, Column] | None = None) -> Column:
-    """The rule_key of the first matching rule, or null.
 
-    ``fields`` maps a rule's field name to the Column holding it; by default the column of
-    the same name (an exploded item line).
-    """
-    if not rules:
-        return F.lit(None).cast("string")
-    first: dict[str, dict[str, int]] = {}
-    for place, r in enumerate(rules):
-        if r.match_value is not None:
-            first.setdefault(r.field, {}).setdefault(r.match_value, place)
-    places = []
-    for field, values in first.items():
-        lookup = F.from_json(F.lit(json.dumps(values)), "map<string,int>")
-        places.append(F.try_element_at(lookup, canonical(fields[field] if fields and field in fields else F.col(field))))
-    keys = F.from_json(F.lit(json.dumps([r.rule_key for r in rules])), "array<string>")
-    return F.get(keys, F.least(*places) if len(places) > 1 else places[0])
-
-
-def label_of(rules: list[Rule], key: Column) -> Column:
-    """The display label of a rule_key column (first rule of that key), or null."""
-    expr = None
-    seen: set[str] = set()
-    for r in rules:
-        if r.rule_key in seen:
-            continue
-        seen.add(r.rule_key)
-        cond = key == F.lit(r.rule_key)
-        expr = F.when(cond, F.lit(r.label)) if expr is None else expr.when(cond, F.lit(r.label))
-    if expr is None:
-        return F.lit(None).cast("string")
-    return expr.otherwise(F.lit(None).cast("string"))
+def with_segment(lines: DataFrame, rules: Rules) -> DataFrame:
+    """``lines`` with ``segment`` and ``segment_label``, the key and label of the first matching rule, or null.
 
-
-def focus_map(rules: list[Rule]) -> Column:
-    """A literal map rule_key -> label, for the run manifest."""
-    pairs: dict[str, str] = {}
-    for r in rules:
-        pairs.setdefault(r.rule_key, r.label)
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[x for k, v in pairs.items() for x in (F.lit(k), F.lit(v))])
+    ``lines`` must have every field that the rules test.
+    """
+    out, found = lines, []
+    for field in rules.fields:
+        first = F.min(F.struct("position", "rule_key", "label"))
+        values = rules.table.where(F.col("field") == field).groupBy(F.col("match_value").alias(f"_{field}_value")).agg(first.alias(f"_{field}_rule"))
+        out = out.join(values, canonical(field) == F.col(f"_{field}_value"), "left")
+        found.append(F.col(f"_{field}_rule"))
+    none = F.lit(None).cast("struct<position:int,rule_key:string,label:string>")
+    best = F.least(none, none, *found)
+    return out.select(*lines.columns, best["rule_key"].alias("segment"), best["label"].alias("segment_label"))

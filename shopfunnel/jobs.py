@@ -12,24 +12,28 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.dates import Calendar, calendar, iso, snap_to_weeks, suffix, week_of
-from .functions.segments import Rule, load_rules
+from .functions.segments import Rules, load_rules
 from .operators import lines as L
 from .operators.funnel import funnel, merge_metrics, ordered
 from .plans import audits as A
 from .plans import blocks as B
 from .plans import comparisons as C
 from .plans import incremental as INC
+from .plans import products as P
 from .plans import refresh as REF
 from .plans import reports as R
 from .plans import requests as Q
-from .session import new_work_dir
+from .plans import visits as V
+from .session import new_work_dir, written
 from .sources import ingest as ING
 from .sources import sink as SINK
+from .sources import store as STORE
 from .sources.events import read_events, read_focus_rules, read_period_requests
 from .sources.events import scan_date_range as scan_shards
 
@@ -53,7 +57,7 @@ def default_calendar() -> Calendar:
     return calendar(AS_OF, HIST_START)
 
 
-def rules_of(spark: SparkSession, data_dir: str) -> list[Rule]:
+def rules_of(spark: SparkSession, data_dir: str) -> Rules:
     return load_rules(read_focus_rules(spark, rules_path(data_dir)))
 
 
@@ -214,6 +218,33 @@ def late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.late_restatement(_history(spark, data_dir, R.segment_report_fields(rules)), rules)
 
 
+def late_share_by_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each report's last full week that late shards delivered."""
+    rules, cal = rules_of(spark, data_dir), default_calendar()
+    fields = sorted({*R.items_fields(rules), *R.CHANNEL_FIELDS})
+    week = _all_events(spark, data_dir, fields).where(F.col("event_date").between(suffix(cal.cur_start), suffix(cal.cur_end)))
+    return A.late_share_by_report(week, rules, cal.cur_start)
+
+
+# --- visits and products ------------------------------------------------------------------------
+
+
+def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.session_facts(_all_events(spark, data_dir, V.VISIT_FIELDS))
+
+
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.channel_attribution(_all_events(spark, data_dir, V.TOUCH_FIELDS))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.bought_together(_all_events(spark, data_dir, P.BASKET_FIELDS))
+
+
+def product_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.product_identity(_all_events(spark, data_dir, P.IDENTITY_FIELDS))
+
+
 # --- periods and comparisons ------------------------------------------------------------------
 
 PERIOD_START = dt.date(2025, 12, 1)
@@ -331,9 +362,36 @@ def sink_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return SINK.round_trip(weekly_category(spark, data_dir), os.path.join(new_work_dir(spark, "sink"), "weekly_category"))
 
 
-def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the seven reports and the manifest into a new folder; returns the manifest."""
-    return REF.refresh_all(spark, events_path(data_dir), rules_of(spark, data_dir), default_calendar(), new_work_dir(spark, "refresh"))
+def refresh_all(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, hist_start: dt.date = HIST_START, out_dir: str | None = None
+) -> DataFrame:
+    """Writes the seven reports and the manifest into ``out_dir`` (by default a new folder); returns the manifest."""
+    out_dir = out_dir or new_work_dir(spark, "refresh")
+    return REF.refresh_all(spark, events_path(data_dir), rules_of(spark, data_dir), calendar(as_of, hist_start), out_dir)
+
+
+BACKFILL_DATES = (dt.date(2025, 12, 10), dt.date(2025, 12, 17), dt.date(2025, 12, 24), dt.date(2025, 12, 31))
+
+
+def refresh_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    dates: Sequence[dt.date] = BACKFILL_DATES,
+    hist_start: dt.date = dt.date(2024, 1, 1),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Refreshes the dashboard for several run dates, one dated version each; returns their totals."""
+    out_dir = out_dir or new_work_dir(spark, "backfill")
+    return REF.backfill(spark, events_path(data_dir), rules_of(spark, data_dir), dates, hist_start, out_dir)
+
+
+def event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files every event once, by the day it happened, in a new store; returns the events' keys."""
+    root = new_work_dir(spark, "event-store")
+    STORE.add_shards(_all_events(spark, data_dir), root)
+    return STORE.read_store(spark, root).select(
+        "event_key", "event_date", "event_timestamp", "event_name", "user_pseudo_id", "first_shard", "copies"
+    )
 
 
 def period_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,7 +505,7 @@ def period_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_set_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.keep_set_lookup(R.materialized(weekly_subcategory_all(spark, data_dir)), 40)
+    return B.keep_set_lookup(written(weekly_subcategory_all(spark, data_dir), "weekly-subcategory"), 40)
 
 
 def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -480,7 +538,7 @@ def weekly_device_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.weekly_device_channel(_history(spark, data_dir, R.DEVICE_CHANNEL_FIELDS))
 
 
-def _items_window(spark: SparkSession, data_dir: str, rules: list[Rule]) -> DataFrame:
+def _items_window(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     cal = default_calendar()
     return read_events(spark, events_path(data_dir), cal.prev_start, cal.cur_end, R.items_fields(rules))
 

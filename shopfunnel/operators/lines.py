@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import parse_day, week_of
 from ..functions.events import channel, line_revenue, order_revenue, session_key, transaction_id, units
-from ..functions.segments import Rule, segment_of
+from ..functions.segments import Rules, with_segment
 from ..functions.text import blank_to_null, clean_label, strip
 
 VIEW = "view_item"
@@ -78,7 +78,7 @@ def _has(schema: T.StructType, path: str) -> bool:
     return True
 
 
-def item_lines(events: DataFrame, rules: list[Rule] | None = None, carry: Sequence[str] = ()) -> DataFrame:
+def item_lines(events: DataFrame, rules: Rules | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """One cleaned row per items element of every event (events without items give none).
 
     Columns appear only when their source fields were read, so a report that reads a narrow
@@ -99,6 +99,8 @@ def item_lines(events: DataFrame, rules: list[Rule] | None = None, carry: Sequen
     if _has(s, "ecommerce.transaction_id"):
         event_cols.append(transaction_id().alias("transaction_id"))
     exploded = events.select(*event_cols, F.inline("items"))
+    if rules is not None:
+        exploded = with_segment(exploded, rules)
 
     out: list[Column] = [F.col("table_suffix"), *[F.col(c) for c in carry]]
     if _has(s, "event_date"):
@@ -123,15 +125,15 @@ def item_lines(events: DataFrame, rules: list[Rule] | None = None, carry: Sequen
     if "item_revenue" in exploded.columns:
         out.append(line_revenue("item_revenue").alias("revenue"))
     if rules is not None:
-        out.append(segment_of(rules).alias("segment"))
+        out.append(F.col("segment"))
     return exploded.select(*out)
 
 
-def funnel_lines(events: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+def funnel_lines(events: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Item lines of view_item and purchase events only: the input of every funnel report."""
     return item_lines(of_type(events, *FUNNEL_EVENTS), rules)
 
 
-def segment_fields(rules: list[Rule]) -> list[str]:
+def segment_fields(rules: Rules) -> list[str]:
     """Item fields the rules test, as read-schema paths."""
-    return sorted({f"items.{r.field}" for r in rules})
+    return [f"items.{field}" for field in rules.fields]

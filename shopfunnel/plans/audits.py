@@ -6,15 +6,21 @@ inflate or move figures; label variants split groups; refunds net off revenue.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import SUFFIX_FORMAT, iso, parse_day
 from ..functions.events import SESSION_PARAM, money_sum, to_money
-from ..functions.segments import Rule, label_of, segment_of
+from ..functions.segments import Rules, with_segment
 from ..functions.text import canonical, clean_label
 from ..operators.funnel import funnel_measures
 from ..operators.lines import PURCHASE, of_type
+from ..session import written
+from . import reports as R
+from .blocks import active_items
 from .reports import DAILY_SEGMENT_MEASURES, segment_lines
 
 NOT_SET_ORDER = "(not set)"
@@ -122,7 +128,7 @@ def label_variants(events: DataFrame, fields=LABEL_FIELDS) -> DataFrame:
     return grouped.where(F.size("variants") >= 2).select("field", "canonical", "variants", "lines")
 
 
-def segment_map(events: DataFrame, rules: list[Rule]) -> DataFrame:
+def segment_map(events: DataFrame, rules: Rules) -> DataFrame:
     """Focus segment and label of every raw (item_category, item_category2) pair seen.
 
     The segment depends only on the pair, so lines are counted per pair first and the rules
@@ -130,13 +136,8 @@ def segment_map(events: DataFrame, rules: list[Rule]) -> DataFrame:
     """
     items = events.select(F.inline("items"))
     pairs = items.groupBy("item_category", "item_category2").agg(F.count(F.lit(1)).alias("lines"))
-    seg = segment_of(rules)
-    return pairs.select(
-        "item_category",
-        "item_category2",
-        seg.alias("segment"),
-        label_of(rules, seg).alias("label"),
-        "lines",
+    return with_segment(pairs, rules).select(
+        "item_category", "item_category2", "segment", F.col("segment_label").alias("label"), "lines"
     )
 
 
@@ -207,7 +208,7 @@ def duplicate_purchases(events: DataFrame) -> DataFrame:
 # --- restatement ------------------------------------------------------------------------------------
 
 
-def late_restatement(events: DataFrame, rules: list[Rule]) -> DataFrame:
+def late_restatement(events: DataFrame, rules: Rules) -> DataFrame:
     """Daily segment figures from on-time rows only against figures from all rows.
 
     Both versions come from one aggregation: every measure is computed twice, once limited
@@ -236,3 +237,41 @@ def late_restatement(events: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 
+
+
+LATE_SHARE_MEASURES = ("sessions", "items_viewed", "transactions", "units", "revenue")
+
+
+def late_share_by_report(events: DataFrame, rules: Rules, cur_start: dt.date) -> DataFrame:
+    """How much of each report's figures for one week arrived late.
+
+    ``events`` holds the rows dated in the week that starts on ``cur_start``, whatever their
+    shard. Each report is computed from all of them (``final``) and from those delivered by
+    their own day (``on_time``). One row per report and measure; rankings keep every label.
+    """
+    week = written(events, "week")
+
+    def totals(rows: DataFrame, name: str) -> DataFrame:
+        both = []
+        made = {
+            "weekly_category": lambda: R.weekly_category(rows),
+            "weekly_subcategory": lambda: R.weekly_subcategory_all(rows),
+            "monthly_sessions": lambda: R.monthly_sessions(rows),
+            "daily_segment": lambda: R.daily_segment(rows, rules),
+            "items_week_over_week": lambda: active_items(rows, cur_start),
+            "segment_breakdown": lambda: R.segment_breakdown(rows, rules),
+            "daily_channel": lambda: R.daily_channel(rows),
+        }
+        for report, build in made.items():
+            df = build()
+            sums = [
+                F.struct(F.lit(m).alias("measure"), F.coalesce(F.round(F.sum(to_money(m)), 2).cast("double"), F.lit(0.0)).alias(name))
+                for m in LATE_SHARE_MEASURES
+                if m in df.columns
+            ]
+            both.append(df.agg(F.array(*sums).alias("sums")).select(F.lit(report).alias("report"), F.inline("sums")))
+        return reduce(DataFrame.unionByName, both)
+
+    final, on_time = totals(week, "final"), totals(week.where("table_suffix <= event_date"), "on_time")
+    share = F.when(F.col("final") != 0, (F.col("final") - F.col("on_time")) / F.col("final"))
+    return final.join(on_time, ["report", "measure"]).select("report", "measure", "final", "on_time", share.alias("late_share"))

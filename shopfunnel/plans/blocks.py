@@ -210,10 +210,10 @@ def nested_fields(events: DataFrame) -> DataFrame:
 
 def segment_rules(events: DataFrame, rules) -> DataFrame:
     """Every items element with the focus segment its fields give (first rule by position)."""
-    from ..functions.segments import segment_of
+    from ..functions.segments import with_segment
 
     items = events.select("table_suffix", "event_name", F.inline("items"))
-    return items.select("table_suffix", "event_name", "item_category", "item_category2", segment_of(rules).alias("segment"))
+    return with_segment(items, rules).select("table_suffix", "event_name", "item_category", "item_category2", "segment")
 
 
 def weekly_distinct_counts(events: DataFrame) -> DataFrame:

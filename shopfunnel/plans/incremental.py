@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import iso
 from ..functions.events import to_money
-from ..functions.segments import Rule
+from ..functions.segments import Rules
 from ..operators.lines import PURCHASE, VIEW
 from ..sources.events import read_events
 from . import reports as R
@@ -55,7 +55,7 @@ MEMBER_SCHEMA = T.StructType(
 _COMMIT_SCHEMA = "batch string, table_suffix string, committed_at long"
 
 
-def _state_rows(events: DataFrame, rules: list[Rule]) -> tuple[DataFrame, DataFrame]:
+def _state_rows(events: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     lines = R.segment_lines(events, rules).withColumn("day", iso(F.col("day")))
     is_view = F.col("event_name") == F.lit(VIEW)
     is_purchase = F.col("event_name") == F.lit(PURCHASE)
@@ -133,7 +133,7 @@ def latest_batches(spark: SparkSession, root: str) -> DataFrame:
     return log.groupBy("table_suffix").agg(F.max_by("batch", "committed_at").alias("batch"))
 
 
-def append_state(events: DataFrame, rules: list[Rule], root: str, batch: str) -> None:
+def append_state(events: DataFrame, rules: Rules, root: str, batch: str) -> None:
     """Appends the state rows of ``events``, which count once ``batch`` is committed."""
     for name, rows in zip((MEMBERS, SUMS), _state_rows(events, rules), strict=True):
         rows = rows.withColumns({"batch": F.lit(batch), PART: _month()}).hint("rebalance", PART)
@@ -149,7 +149,7 @@ def refresh_months(spark: SparkSession, root: str, shards: Sequence[str]) -> Non
         writer.partitionBy(PART).parquet(os.path.join(root, REPORT))
 
 
-def apply_batch(spark: SparkSession, events: DataFrame, rules: list[Rule], root: str, shards: Sequence[str]) -> None:
+def apply_batch(spark: SparkSession, events: DataFrame, rules: Rules, root: str, shards: Sequence[str]) -> None:
     """Merges the rows of ``events`` (the rows of ``shards``) into the state and the report."""
     batch = uuid.uuid4().hex[:12]
     append_state(events, rules, root, batch)
@@ -161,7 +161,7 @@ def apply_batch(spark: SparkSession, events: DataFrame, rules: list[Rule], root:
 def incremental_refresh(
     spark: SparkSession,
     events_path: str,
-    rules: list[Rule],
+    rules: Rules,
     root: str,
     first_shard: str,
     batch_shards: int = 100,

@@ -1,28 +1,31 @@
 """The full dashboard refresh: seven reports for one as_of date, then the run manifest.
 
 Each report is written with ``sources.sink.write_report`` into its own folder under the
-output root, replacing its previous version. The manifest is written last, only after
-every report succeeded: a failed run leaves the previous manifest in place.
-Reports are deterministic for fixed inputs and as_of, so a rerun after a stop rewrites
-the same files.
+output root, replacing its previous version. Once every report has succeeded, the run is
+added to the manifest; its latest row is the current one, so a failed run leaves the one
+before in place. Reports are deterministic for fixed inputs and as_of, so a rerun after a stop
+rewrites the same files.
 
-The four history reports share one narrow scan: their lines are persisted once (memory
-then local disk) and released at the end.
+Every report scans only the columns and shards that it needs. Sharing one wider scan would
+mean holding it on the executors' disks.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import Calendar
-from ..functions.segments import Rule, focus_map
-from ..operators.lines import LINE_EVENT_FIELDS
+from ..functions.dates import Calendar, calendar
+from ..functions.events import to_money
+from ..functions.segments import Rules
 from ..sources.events import read_events
-from ..sources.sink import write_report
+from ..sources.sink import read_report, write_report
 from . import reports as R
 
 REPORT_KEYS = {
@@ -35,72 +38,92 @@ REPORT_KEYS = {
     "daily_channel": ["day", "channel"],
 }
 MANIFEST = "manifest"
+MANIFEST_SCHEMA = "generated timestamp, hist_start string, cur_start string, cur_end string, prev_start string, focus map<string,string>"
 
 
-def history_fields(rules: list[Rule]) -> list[str]:
-    return sorted(
-        {
-            *LINE_EVENT_FIELDS,
-            "items.item_name",
-            "items.item_category",
-            "items.item_category2",
-            "items.quantity",
-            "items.item_revenue",
-            *R.segment_report_fields(rules),
-        }
-    )
+def build_reports(spark: SparkSession, events_path: str, rules: Rules, cal: Calendar) -> dict[str, DataFrame]:
+    """The seven reports as DataFrames."""
 
+    def events(start: dt.date, fields: Sequence[str]) -> DataFrame:
+        return read_events(spark, events_path, start, cal.cur_end, fields)
 
-def build_reports(
-    spark: SparkSession, events_path: str, rules: list[Rule], cal: Calendar, history: DataFrame | None = None
-) -> dict[str, DataFrame]:
-    """The seven reports as DataFrames; ``history`` may be a persisted copy of the history scan."""
-    if history is None:
-        history = read_events(spark, events_path, cal.hist_start, cal.cur_end, history_fields(rules))
-    two_weeks = read_events(spark, events_path, cal.prev_start, cal.cur_end, R.items_fields(rules))
-    breakdown = read_events(spark, events_path, cal.breakdown_start, cal.cur_end, R.breakdown_fields(rules))
-    channels = read_events(spark, events_path, cal.channel_start, cal.cur_end, R.CHANNEL_FIELDS)
     return {
-        "weekly_category": R.weekly_category(history),
-        "weekly_subcategory": R.weekly_subcategory(history, 40),
-        "monthly_sessions": R.monthly_sessions(history),
-        "daily_segment": R.daily_segment(history, rules),
-        "items_week_over_week": R.items_two_periods(two_weeks, rules, cal.cur_start, 1500),
-        "segment_breakdown": R.segment_breakdown(breakdown, rules),
-        "daily_channel": R.daily_channel(channels),
+        "weekly_category": R.weekly_category(events(cal.hist_start, R.WEEKLY_CATEGORY_FIELDS)),
+        "weekly_subcategory": R.weekly_subcategory(events(cal.hist_start, R.WEEKLY_SUBCATEGORY_FIELDS), 40),
+        "monthly_sessions": R.monthly_sessions(events(cal.hist_start, R.MONTHLY_FIELDS)),
+        "daily_segment": R.daily_segment(events(cal.hist_start, R.segment_report_fields(rules)), rules),
+        "items_week_over_week": R.items_two_periods(events(cal.prev_start, R.items_fields(rules)), rules, cal.cur_start, 1500),
+        "segment_breakdown": R.segment_breakdown(events(cal.breakdown_start, R.breakdown_fields(rules)), rules),
+        "daily_channel": R.daily_channel(events(cal.channel_start, R.CHANNEL_FIELDS)),
     }
 
 
-def manifest(spark: SparkSession, cal: Calendar, rules: list[Rule]) -> DataFrame:
+def manifest(cal: Calendar, rules: Rules) -> DataFrame:
     """One row: run time, hist_start, cur_start, cur_end, prev_start (yyyy-MM-dd), focus map."""
-    return spark.range(1).select(
+    labels = rules.table.where("rule_key is not null").groupBy("rule_key").agg(F.min_by("label", "position").alias("label"))
+    focus = labels.agg(F.map_from_entries(F.collect_list(F.struct("rule_key", "label"))).alias("focus"))
+    return focus.select(
         F.current_timestamp().alias("generated"),
         F.lit(cal.hist_start.isoformat()).alias("hist_start"),
         F.lit(cal.cur_start.isoformat()).alias("cur_start"),
         F.lit(cal.cur_end.isoformat()).alias("cur_end"),
         F.lit(cal.prev_start.isoformat()).alias("prev_start"),
-        focus_map(rules).alias("focus"),
+        "focus",
     )
 
 
-def refresh_all(
-    spark: SparkSession, events_path: str, rules: list[Rule], cal: Calendar, out_dir: str
-) -> DataFrame:
-    """Writes the seven reports and then the manifest under ``out_dir``; returns the manifest.
+def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The manifest row of the last complete run under ``out_dir``."""
+    return spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(out_dir, MANIFEST)).orderBy(F.desc("generated")).limit(1)
+
+
+def refresh_all(spark: SparkSession, events_path: str, rules: Rules, cal: Calendar, out_dir: str) -> DataFrame:
+    """Writes the seven reports and then the manifest under ``out_dir``; returns the manifest row.
 
     An exception in any report propagates before the manifest is touched.
     """
-    history = read_events(spark, events_path, cal.hist_start, cal.cur_end, history_fields(rules))
-    history = history.persist(StorageLevel.MEMORY_AND_DISK)
+    for name, df in build_reports(spark, events_path, rules, cal).items():
+        order = REPORT_KEYS[name] or [F.desc("sessions"), F.desc("revenue"), "item_name"]
+        write_report(df, os.path.join(out_dir, name), order_by=order, files=1)
+    run = manifest(cal, rules).coalesce(1)
+    run.write.mode("append").option("ignoreNullFields", "false").json(os.path.join(out_dir, MANIFEST))
+    return read_manifest(spark, out_dir)
+
+
+def version_dir(out_dir: str, as_of: dt.date) -> str:
+    return os.path.join(out_dir, f"as_of={as_of.isoformat()}")
+
+
+def completed(spark: SparkSession, out_dir: str, cal: Calendar) -> Row | None:
+    """The last complete run under ``out_dir``, if it covers the same windows."""
     try:
-        reports = build_reports(spark, events_path, rules, cal, history)
-        for name, df in reports.items():
-            if name == "items_week_over_week":
-                df = df.orderBy(F.desc("sessions"), F.desc("revenue"), "item_name")
-            write_report(df, os.path.join(out_dir, name), order_by=REPORT_KEYS[name])
-    finally:
-        history.unpersist()
-    meta = manifest(spark, cal, rules)
-    path = os.path.join(out_dir, MANIFEST)
-    write_report(meta, path)
-    return spark.read.schema(meta.schema).json(path)
+        run = read_manifest(spark, out_dir).first()
+    except AnalysisException:
+        return None
+    return run if run and (run.hist_start, run.cur_start) == (cal.hist_start.isoformat(), cal.cur_start.isoformat()) else None
+
+
+def backfill(
+    spark: SparkSession, events_path: str, rules: Rules, dates: Sequence[dt.date], hist_start: dt.date, out_dir: str, again: bool = False
+) -> DataFrame:
+    """Runs the refresh for each of ``dates`` into its own folder under ``out_dir``.
+
+    Dates that are complete already are skipped, so a stopped backfill can simply be started
+    again; ``again`` replaces them. Returns one row per (as_of, report): ``rows``, and the sums
+    of ``sessions`` and ``revenue``, null where the report has no such column.
+    """
+    totals = []
+    for as_of in dates:
+        cal, folder = calendar(as_of, hist_start), version_dir(out_dir, as_of)
+        if again or completed(spark, folder, cal) is None:
+            refresh_all(spark, events_path, rules, cal, folder)
+        for name in REPORT_KEYS:
+            report = read_report(spark, os.path.join(folder, name))
+            sessions = F.coalesce(F.sum("sessions"), F.lit(0)) if "sessions" in report.columns else F.lit(None)
+            revenue = F.coalesce(F.round(F.sum(to_money("revenue")), 2), F.lit(0)) if "revenue" in report.columns else F.lit(None)
+            totals.append(
+                report.agg(F.count("*").alias("rows"), sessions.cast("bigint").alias("sessions"), revenue.cast("double").alias("revenue")).select(
+                    F.lit(as_of.isoformat()).alias("as_of"), F.lit(name).alias("report"), "rows", "sessions", "revenue"
+                )
+            )
+    return reduce(DataFrame.unionByName, totals)

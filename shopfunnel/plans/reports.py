@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import iso, week_of
 from ..functions.events import MONEY, money_sum, to_money
-from ..functions.segments import Rule
+from ..functions.segments import Rules
 from ..functions.text import first_word
-from ..session import new_work_dir
-from ..operators.funnel import channel_funnel, funnel
+from ..session import written
+from ..operators.funnel import channel_funnel, funnel, merge_metrics
 from ..operators.lines import (
     EVENT_FACT_FIELDS,
     LINE_EVENT_FIELDS,
@@ -55,11 +55,11 @@ MONTHLY_FIELDS = ["event_date", "event_name", "user_pseudo_id", "event_params.ke
 CHANNEL_FIELDS = EVENT_FACT_FIELDS
 
 
-def segment_report_fields(rules: list[Rule]) -> list[str]:
+def segment_report_fields(rules: Rules) -> list[str]:
     return [*LINE_EVENT_FIELDS, "items.quantity", "items.item_revenue", *segment_fields(rules)]
 
 
-def items_fields(rules: list[Rule]) -> list[str]:
+def items_fields(rules: Rules) -> list[str]:
     return sorted(
         {
             *LINE_EVENT_FIELDS,
@@ -75,7 +75,7 @@ def items_fields(rules: list[Rule]) -> list[str]:
     )
 
 
-def breakdown_fields(rules: list[Rule]) -> list[str]:
+def breakdown_fields(rules: Rules) -> list[str]:
     return sorted(
         {
             "event_date",
@@ -115,27 +115,14 @@ def weekly_subcategory_all(events: DataFrame) -> DataFrame:
     return weekly_funnel(events, "subcategory")
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """A small aggregate written once to the shared checkpoint folder and read from there.
-
-    Used where one aggregate feeds two branches of a plan (ranking it and relabelling it):
-    without it the optimizer prunes each branch differently and scans the events twice.
-    The table goes to a new folder under ``spark.checkpoint.dir`` (shared, reliable storage,
-    so a lost executor costs nothing), and the lineage of what follows starts there.
-    """
-    spark = df.sparkSession
-    path = new_work_dir(spark, "aggregate")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def weekly_subcategory(events: DataFrame, n: int = 40) -> DataFrame:
     """Weekly sub-category funnel keeping the ``n`` top-revenue labels, the rest as 'Other'.
 
     The weekly rows are small (weeks x labels): they are built in one heavy pass and
-    materialised, and ranking and folding them are two tiny aggregations on top.
+    written to a table first, since the optimizer would otherwise prune the two small
+    aggregations on top of them differently and scan the events twice.
     """
-    weekly = materialized(weekly_subcategory_all(events))
+    weekly = written(weekly_subcategory_all(events), "weekly-subcategory")
     return top_n_with_other(weekly, "subcategory", n).select(
         "week", "subcategory", "sessions", "items_viewed", "transactions", "units", "revenue"
     )
@@ -167,7 +154,7 @@ def monthly_sessions_approx(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
-def segment_lines(events: DataFrame, rules: list[Rule]) -> DataFrame:
+def segment_lines(events: DataFrame, rules: Rules) -> DataFrame:
     """Funnel lines that fall into a focus segment."""
     return funnel_lines(events, rules).where(F.col("segment").isNotNull())
 
@@ -175,7 +162,7 @@ def segment_lines(events: DataFrame, rules: list[Rule]) -> DataFrame:
 DAILY_SEGMENT_MEASURES = ("sessions", "transactions", "units", "revenue")
 
 
-def daily_segment(events: DataFrame, rules: list[Rule]) -> DataFrame:
+def daily_segment(events: DataFrame, rules: Rules) -> DataFrame:
     """Daily funnel per focus segment; lines matching no rule are dropped."""
     lines = segment_lines(events, rules).withColumn("day", iso(F.col("day")))
     return funnel(lines, ["day", "segment"], DAILY_SEGMENT_MEASURES)
@@ -202,7 +189,7 @@ ITEM_COLUMNS = [
 ]
 
 
-def named_item_lines(events: DataFrame, rules: list[Rule]) -> DataFrame:
+def named_item_lines(events: DataFrame, rules: Rules) -> DataFrame:
     """Funnel lines whose stripped item name is non-empty, keyed by that stripped name."""
     return funnel_lines(events, rules).where(F.col("item_name") != F.lit(""))
 
@@ -232,7 +219,7 @@ def first_nonempty(lines: DataFrame, cur_start: dt.date) -> DataFrame:
     return both.select("item_name", *map(filled, ITEM_ATTRIBUTES))
 
 
-def items_two_periods(events: DataFrame, rules: list[Rule], cur_start: dt.date, n: int = 1500) -> DataFrame:
+def items_two_periods(events: DataFrame, rules: Rules, cur_start: dt.date, n: int = 1500) -> DataFrame:
     """Per item name: current period against the prior one, with modal attributes.
 
     ``events`` holds both periods; a line is current when dated on or after ``cur_start``.
@@ -300,7 +287,7 @@ def items_two_periods(events: DataFrame, rules: list[Rule], cur_start: dt.date,
 # --- breakdown, channels ---------------------------------------------------------------------
 
 
-def segment_breakdown(events: DataFrame, rules: list[Rule]) -> DataFrame:
+def segment_breakdown(events: DataFrame, rules: Rules) -> DataFrame:
     """Daily purchase revenue per focus segment, product range and sub-category; groups whose
     rounded net revenue is above 0 only (refunds net off first)."""
     lines = item_lines(of_type(events, PURCHASE), rules).where(F.col("segment").isNotNull())
@@ -332,19 +319,16 @@ def daily_channel_approx(events: DataFrame, rsd: float = 0.02) -> DataFrame:
 def weekly_category_approx(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """weekly_category with HyperLogLog++ estimates of sessions and viewed items.
 
-    Without exact distinct aggregates Spark needs no ``Expand`` and no shuffle on
-    (group, value): each task ships one fixed-size sketch per group.
+    Views need one sketch per group and task. Purchases are few and counted exactly, apart from
+    the views: an exact distinct count beside the sketches would ship them once per order.
     """
     lines = funnel_lines(events).withColumn("week", iso(week_of(F.col("day"))))
-    is_view = F.col("event_name") == F.lit(VIEW)
-    is_purchase = F.col("event_name") == F.lit(PURCHASE)
-    return lines.groupBy("week", "category").agg(
-        F.approx_count_distinct(F.when(is_view, F.col("session_key")), rsd).alias("sessions"),
-        F.approx_count_distinct(F.when(is_view, F.col("item_name_raw")), rsd).alias("items_viewed"),
-        F.count_distinct(F.when(is_purchase, F.col("transaction_id"))).alias("transactions"),
-        F.coalesce(F.sum(F.when(is_purchase, F.col("units"))), F.lit(0).cast("bigint")).alias("units"),
-        money_sum(F.when(is_purchase, F.col("revenue"))).alias("revenue"),
+    views = lines.where(F.col("event_name") == VIEW).groupBy("week", "category").agg(
+        F.approx_count_distinct("session_key", rsd).alias("sessions"),
+        F.approx_count_distinct("item_name_raw", rsd).alias("items_viewed"),
     )
+    sales = funnel(lines.where(F.col("event_name") == PURCHASE), ["week", "category"], ["transactions", "units", "revenue"])
+    return merge_metrics(views, sales, ["week", "category"])
 
 
 # --- checkout steps ---------------------------------------------------------------------------

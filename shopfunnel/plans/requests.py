@@ -10,14 +10,12 @@ plan works on distinct *members*:
 1. Requests are resolved to windows (scope, prior_start, period_start, period_end) and
    de-duplicated: thousands of requests share a few distinct windows.
 2. Lines are reduced, in one pass, to cells (scope, shard day, event day); a line counts in
-   scope 'ALL' and, when it has one, in its segment's scope. A member (session key or order
-   id) seen in a single cell -- nearly all of them -- is just counted in that cell, and
-   these counts add up exactly over any set of cells, as do units and revenue. Only members
-   seen in two or more cells keep a row per (member, cell).
+   scope 'ALL' and, when it has one, in its segment's scope. Members (session keys or order
+   ids) seen in exactly the same cells count alike in every window, so each such set of
+   cells keeps only the number of its members. Units and revenue add up over cells.
 3. Each window is expanded to its shard days and equi-joined to the cells on (scope, shard
-   day): the join input is calendar-sized plus the few multi-cell members, so it does not
-   grow with the number of sessions. One aggregation per window adds the single-cell counts
-   and counts the multi-cell members distinctly.
+   day): the join input follows the calendar, not the number of sessions. One aggregation
+   per window takes each set of cells once, however many of them lie in the window.
 4. The window totals are joined back to the requests.
 """
 
@@ -28,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import SUFFIX_FORMAT
 from ..functions.events import to_money
-from ..functions.segments import Rule
+from ..functions.segments import Rules
 from ..functions.text import strip
 from ..operators.lines import PURCHASE, VIEW, funnel_lines
 
@@ -57,7 +55,7 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def resolve_periods(requests: DataFrame, rules: list[Rule]) -> DataFrame:
+def resolve_periods(requests: DataFrame, rules: Rules) -> DataFrame:
     """One row per distinct request with its period, prior period and scope.
 
     preset: stripped, case ignored, null as last_week. Presets are N full Monday-to-Sunday
@@ -78,10 +76,12 @@ def resolve_periods(requests: DataFrame, rules: list[Rule]) -> DataFrame:
     start = F.when(is_custom, F.least("range_from", "range_to")).otherwise(preset_start)
     end = F.when(is_custom, F.greatest("range_from", "range_to")).otherwise(preset_end)
     valid = F.when(is_custom, F.col("range_from").isNotNull() & F.col("range_to").isNotNull()).otherwise(weeks.isNotNull())
-    keys = sorted({r.rule_key for r in rules})
-    scope = F.when(F.col("tab").isin(*keys), F.col("tab")).otherwise(F.lit(ALL)) if keys else F.lit(ALL)
-    resolved = reqs.where(valid).select(
-        "request_id", scope.alias("scope"), start.alias("period_start"), end.alias("period_end")
+    keys = rules.table.select("rule_key").distinct()
+    resolved = reqs.where(valid).join(keys, F.col("tab") == F.col("rule_key"), "left").select(
+        "request_id",
+        F.coalesce("rule_key", F.lit(ALL)).alias("scope"),
+        start.alias("period_start"),
+        end.alias("period_end"),
     )
     length = F.datediff("period_end", "period_start") + 1
     return resolved.withColumn("prior_start", F.date_sub("period_start", length)).withColumn(
@@ -89,14 +89,13 @@ def resolve_periods(requests: DataFrame, rules: list[Rule]) -> DataFrame:
     )
 
 
-def member_cells(events: DataFrame, rules: list[Rule]) -> DataFrame:
+def member_cells(events: DataFrame, rules: Rules) -> DataFrame:
     """The lines of ``events`` reduced to cells, in one pass.
 
-    A cell is (scope, shard_day, day). Per cell and kind ('s' sessions of view lines, 't'
-    orders of purchase lines) one row counts the members seen in that cell only
-    (``singles``) and carries the purchase units and revenue; members seen in two or more
-    cells -- sessions across midnight, late or repeated copies -- keep one row per cell with
-    their id in ``member``, to be counted distinctly per window.
+    A cell is (scope, shard_day, day). Per cell, kind ('s' sessions of view lines, 't' orders
+    of purchase lines) and set of ``cells`` that holds it, one row gives the number of
+    ``members`` seen in exactly those cells, and their units and revenue in this one. Most
+    members lie in one cell; sessions across midnight, late and repeated copies in several.
     """
     lines = funnel_lines(events, rules)
     scopes = F.array_compact(F.array(F.lit(ALL), F.col("segment")))
@@ -114,17 +113,16 @@ def member_cells(events: DataFrame, rules: list[Rule]) -> DataFrame:
     cell = ["scope", "shard_day", "day", "kind"]
     per_member = scoped.groupBy(*cell, "member").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     # Cells per member are bounded by the calendar (shard days x event days), never by the data.
-    cells = F.count(F.lit(1)).over(Window.partitionBy("scope", "kind", "member"))
-    spread = per_member.withColumn("_cells", F.when(F.col("member").isNotNull(), cells))
-    keep = F.when(F.col("_cells") > 1, F.col("member"))
-    return spread.groupBy(*cell, keep.alias("member")).agg(
-        F.count(F.when(F.col("_cells") == 1, 1)).alias("singles"),
+    cells = F.array_sort(F.collect_list(F.struct("shard_day", "day")).over(Window.partitionBy("scope", "kind", "member")))
+    spread = per_member.withColumn("cells", F.when(F.col("member").isNotNull(), cells))
+    return spread.groupBy(*cell, "cells").agg(
+        F.count("member").alias("members"),
         F.sum("units").alias("units"),
         F.sum("revenue").alias("revenue"),
     )
 
 
-def answer_requests(events: DataFrame, requests: DataFrame, rules: list[Rule]) -> DataFrame:
+def answer_requests(events: DataFrame, requests: DataFrame, rules: Rules) -> DataFrame:
     """Funnel totals of every resolved request's period and prior period.
 
     ``events`` must hold the shards of every request's window (the span of all of them).
@@ -135,18 +133,15 @@ def answer_requests(events: DataFrame, requests: DataFrame, rules: list[Rule]) -
     window_days = windows.select(*wkeys, F.explode(F.sequence("prior_start", "period_end")).alias("shard_day"))
     joined = member_cells(events, rules).join(window_days, ["scope", "shard_day"])
     part = F.when(F.col("day") >= F.col("period_start"), F.lit("")).otherwise(F.lit("_prev"))
-    # A multi-cell member counts once per window part: grouping on it de-duplicates it, and
-    # the single-cell counts and the sums simply add up. Two plain aggregations, no Expand.
-    per_part = joined.groupBy(*wkeys, "kind", part.alias("part"), "member").agg(
-        F.sum("singles").alias("singles"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+    # The members of a set of cells count once per window part, however many cells lie in it.
+    per_part = joined.groupBy(*wkeys, "kind", part.alias("part"), "cells").agg(
+        F.max("members").alias("members"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
     )
     aggs = []
     for sfx in ("", "_prev"):
         in_part = F.col("part") == F.lit(sfx)
         for k, m in (("s", "sessions"), ("t", "transactions")):
-            is_k = in_part & (F.col("kind") == F.lit(k))
-            counted = F.when(is_k, F.col("singles") + F.when(F.col("member").isNotNull(), F.lit(1)).otherwise(F.lit(0)))
-            aggs.append(F.sum(counted).alias(m + sfx))
+            aggs.append(F.sum(F.when(in_part & (F.col("kind") == F.lit(k)), F.col("members"))).alias(m + sfx))
         is_t = in_part & (F.col("kind") == F.lit("t"))
         aggs.append(F.sum(F.when(is_t, F.col("units"))).alias("units" + sfx))
         aggs.append(F.round(F.sum(F.when(is_t, F.col("revenue"))), 2).cast("double").alias("revenue" + sfx))

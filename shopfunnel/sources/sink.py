@@ -7,36 +7,36 @@ from collections.abc import Sequence
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCHEMA_FILE = "_schema"
 
 
-def write_report(df: DataFrame, path: str, order_by: Sequence[str] | None = None, files: int | None = 1) -> None:
+def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] | None = None, files: int | None = None) -> None:
     """Writes a report as UTF-8 JSON Lines into ``path``, replacing what was there.
 
     Every column is written, nulls as ``null`` (Spark drops null fields by default), and
-    non-ASCII text is kept as text. Reports are small aggregates, so by default they are
-    written as one file, in key order when ``order_by`` is given; pass ``files=None`` to keep
-    the plan's partitioning for a large result. The report's schema is written beside the
-    rows (``_schema``, which readers skip), so an empty report still states its columns.
+    non-ASCII text is kept as text. The files follow the plan's partitions unless ``files``
+    asks for a number of them, such as one for a small report; rows are in order within the
+    files, and across them if ``files`` is not given, when ``order_by`` is. The report's schema
+    is written beside the rows (``_schema``, which readers skip), so an empty report still
+    states its columns.
     """
-    out = df
-    if order_by:
-        out = out.orderBy(*order_by)
     if files is not None:
-        out = out.coalesce(files)
+        out = df.repartition(files)
+        out = out.sortWithinPartitions(*order_by) if order_by else out
+    else:
+        out = df.orderBy(*order_by) if order_by else df
     (
         out.write.mode("overwrite")
         .option("ignoreNullFields", "false")
         .option("encoding", "UTF-8")
         .json(path)
     )
-    spark = df.sparkSession
-    spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(path, SCHEMA_FILE)
-    )
+    schema = df.sparkSession.range(1).select(F.lit(df.schema.json()))
+    schema.coalesce(1).write.mode("overwrite").text(os.path.join(path, SCHEMA_FILE))
 
 
 def report_schema(spark: SparkSession, path: str) -> T.StructType:

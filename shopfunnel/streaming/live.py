@@ -1,10 +1,10 @@
 """Live reports: exact distinct counts per day or week, revised as late shards arrive.
 
 Streaming aggregations cannot count distinct values, and a day's distinct count cannot be
-added up from micro-batch counts. Each distinct measure is therefore a branch that keeps
-one row per (group, member) with ``dropDuplicates`` -- state partitioned by that key, so a
-hot group is spread over all state partitions -- and the branches are unioned with the
-additive measures and aggregated per group. No watermark is set: no late row is ever
+added up from micro-batch counts. The members of all distinct measures are therefore stacked
+into one branch that keeps one row per (group, measure, member) with ``dropDuplicates`` --
+state partitioned by that key, so a hot group is spread over all state partitions. That branch
+is unioned with the additive measures and aggregated per group. No watermark is set: no late row is ever
 dropped, and every group stays revisable. Progress and state live in the query's
 checkpoint, so a restarted query resumes exactly after its last committed micro-batch.
 
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import iso, week_of
 from ..functions.events import to_money
-from ..functions.segments import Rule
+from ..functions.segments import Rules
 from ..operators.lines import PURCHASE, SESSION_START, VIEW, event_facts, funnel_lines
 
 MONEY_SUM = "decimal(28,6)"
@@ -42,27 +42,23 @@ def live_funnel(
     """
     sum_types = {m: ("bigint" if m == "units" else MONEY_SUM) for m in sums}
     nulls = {m: F.lit(None).cast(t) for m, t in sum_types.items()}
-    branches = []
-    for name, (cond, member) in distinct.items():
-        branch = (
-            rows.where(cond & member.isNotNull())
-            .select(*keys, F.lit(name).alias("_measure"), member.alias("_member"), *[v.alias(m) for m, v in nulls.items()])
-            .dropDuplicates([*keys, "_measure", "_member"])
-        )
-        branches.append(branch)
+    stacked = F.array(*[F.struct(F.lit(name).alias("_measure"), F.when(cond, member).alias("_member")) for name, (cond, member) in distinct.items()])
+    members = (
+        rows.select(*keys, F.inline(stacked))
+        .where(F.col("_member").isNotNull())
+        .select("*", *[v.alias(m) for m, v in nulls.items()])
+        .dropDuplicates([*keys, "_measure", "_member"])
+    )
     additive = rows.select(
         *keys,
         F.lit("_sum").alias("_measure"),
         F.lit(None).cast("string").alias("_member"),
         *[c.cast(sum_types[m]).alias(m) for m, c in sums.items()],
     )
-    union = additive
-    for b in branches:
-        union = union.unionByName(b)
     aggs = [F.count(F.when(F.col("_measure") == F.lit(name), 1)).alias(name) for name in distinct]
     for m, t in sum_types.items():
         aggs.append(F.sum(m).alias(m))
-    return union.groupBy(*keys).agg(*aggs)
+    return additive.unionByName(members).groupBy(*keys).agg(*aggs)
 
 
 def _finish(agg: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -92,11 +88,11 @@ def live_daily_channel(feed: DataFrame) -> DataFrame:
     return _finish(agg, ["day", "channel"], ["sessions", "transactions", "revenue"])
 
 
-def _funnel_lines(feed: DataFrame, rules: list[Rule] | None) -> DataFrame:
+def _funnel_lines(feed: DataFrame, rules: Rules | None) -> DataFrame:
     return funnel_lines(feed, rules)
 
 
-def live_daily_segment(feed: DataFrame, rules: list[Rule]) -> DataFrame:
+def live_daily_segment(feed: DataFrame, rules: Rules) -> DataFrame:
     """daily_segment over everything the feed delivers."""
     lines = _funnel_lines(feed, rules).where(F.col("segment").isNotNull()).withColumn("day", iso(F.col("day")))
     is_view = F.col("event_name") == F.lit(VIEW)

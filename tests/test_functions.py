@@ -7,7 +7,7 @@ import datetime as dt
 
 from shopfunnel.functions import dates
 from shopfunnel.functions.events import money_sum, session_key
-from shopfunnel.functions.segments import load_rules, segment_of
+from shopfunnel.functions.segments import load_rules, with_segment
 from shopfunnel.functions.text import canonical, clean_label, first_word, strip
 from shopfunnel.sources.schema import EVENT_SCHEMA, narrow_schema
 
@@ -59,12 +59,12 @@ def test_calendar_windows():
 
 def test_rules_are_ordered_by_position_and_compared_stripped_and_upper_cased(spark):
     rules = load_rules(fixtures.rules(spark))
-    assert [r.rule_key for r in rules] == ["garden", "sofas", "mattresses"]
+    assert rules.fields == ("item_category", "item_category2")
     df = spark.createDataFrame(
-        [(" Garden ", "Sofas"), ("x", "\tsofas "), ("x", "MATTRESSES"), (None, None), ("x", "Sofa")],
-        "item_category string, item_category2 string",
+        [(0, " Garden ", "Sofas"), (1, "x", "\tsofas "), (2, "x", "MATTRESSES"), (3, None, None), (4, "x", "Sofa")],
+        "id int, item_category string, item_category2 string",
     )
-    assert [r[0] for r in df.select(segment_of(rules)).collect()] == ["garden", "sofas", "mattresses", None, None]
+    assert [r.segment for r in with_segment(df, rules).orderBy("id").collect()] == ["garden", "sofas", "mattresses", None, None]
 
 
 def test_narrow_schema_keeps_only_named_leaves():

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopfunnel import jobs
 from shopfunnel.functions.dates import calendar
-from shopfunnel.functions.segments import load_rules, segment_of
+from shopfunnel.functions.segments import load_rules, with_segment
 from shopfunnel.plans import reports as R
 from shopfunnel.plans.incremental import append_state, apply_batch, incremental_refresh
 from shopfunnel.plans.refresh import refresh_all
@@ -81,13 +81,13 @@ def test_refresh_writes_reports_then_manifest_and_a_failed_run_keeps_it(spark, d
         "2025-12-28",
         "2025-12-15",
     )
-    assert set(meta.focus) == {r.rule_key for r in rules}
+    assert set(meta.focus) == {r.rule_key for r in rules.table.collect()}
     written = sorted(d for d in os.listdir(out) if not d.startswith((".", "_")))
     assert "manifest" in written and len(written) == 8
     daily = spark.read.json(os.path.join(out, "daily_segment"))
     assert daily.count() == jobs.daily_segment(spark, data_dir).count()
     stamp = os.path.getmtime(os.path.join(out, "manifest"))
-    broken = rules + [type(rules[0])("x", "X", "no_such_field", "X", 99)]
+    broken = load_rules(fixtures.rules(spark).withColumn("field", F.lit("no_such_field")))
     with pytest.raises(Exception):
         refresh_all(spark, jobs.events_path(data_dir), broken, jobs.default_calendar(), out)
     assert os.path.getmtime(os.path.join(out, "manifest")) == stamp
@@ -153,13 +153,10 @@ def test_more_than_a_thousand_rules(spark):
     first = fixtures.rules(spark).limit(1)
     many = spark.range(1500).select(*(F.concat(F.lit(f"{c}-"), "id").alias(c) if c in ("rule_key", "match_value") else F.lit("item_category").alias(c) if c == "field" else F.col("id").cast("int").alias(c) if c == "position" else F.lit("x").alias(c) for c in first.columns))
     lines = spark.createDataFrame([("MATCH_VALUE-1400 ",), ("none",), (None,)], "item_category string")
-    assert [r[0] for r in lines.select(segment_of(load_rules(many))).collect()] == ["rule_key-1400", None, None]
+    assert {r.item_category: r.segment for r in with_segment(lines, load_rules(many)).collect()} == {"MATCH_VALUE-1400 ": "rule_key-1400", "none": None, None: None}
 
 
 def test_calendar_of_the_manifest_follows_an_unsnapped_history_start():
     cal = calendar(dt.date(2025, 12, 31), dt.date(2024, 1, 3))
     assert cal.hist_start == dt.date(2024, 1, 3)
 
-
-def test_rules_loader_refuses_nothing_small(spark):
-    assert len(load_rules(fixtures.rules(spark))) == 3
