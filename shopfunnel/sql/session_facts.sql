@@ -1,8 +1,8 @@
 -- One row per session key: span, events, channel, landing page, viewed items, orders and revenue.
 WITH e AS (
-  SELECT *, user_pseudo_id || '-' || list_filter(event_params, p -> p.key = 'ga_session_id')[1].value.int_value AS session_key,
+  SELECT *, user_pseudo_id || '-' || list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS session_key,
     session_traffic_source_last_click.cross_channel_campaign.default_channel_group AS ch,
-    regexp_replace(list_filter(event_params, p -> p.key = 'page_location')[1].value.string_value, '[?#].*$', '', 's') AS page
+    regexp_replace(list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value, '[?#].*$', '', 's') AS page
   FROM site_events
 ),
 viewed AS (
