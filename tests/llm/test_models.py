@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shopfunnel.llm import compression, fingerprints, languages, mixing, neardup, toxicity
+from shopfunnel.operators.links import components
 
 WORDS = {"en": "the of and thing with house", "de": "der und schaft nicht haus", "fr": "le des une maison avec"}
 
@@ -51,7 +52,7 @@ def test_near_duplicates_of_odd_rows(spark):
 
 def test_long_chain_is_one_component(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
-    assert {tuple(r) for r in neardup.components(links).collect()} == {(k, 0) for k in range(1, 60)}
+    assert {tuple(r) for r in components(links).collect()} == {(k, 0) for k in range(1, 60)}
 
 
 def test_next_text_and_close_fingerprints(spark):
