@@ -24,6 +24,7 @@ from .operators.funnel import funnel, merge_metrics, ordered
 from .plans import audits as A
 from .plans import blocks as B
 from .plans import comparisons as C
+from .plans import forecast as FC
 from .plans import incremental as INC
 from .plans import products as P
 from .plans import refresh as REF
@@ -565,3 +566,11 @@ def repeat_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat-purchase cohorts of the history, by week of the first order in any shard."""
     cal = default_calendar()
     return R.repeat_purchase_cohorts(read_events(spark, events_path(data_dir), None, cal.cur_end, R.COHORT_FIELDS), cal.hist_start.isoformat())
+
+
+def segment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly viewing sessions per focus segment, eight weeks ahead and eight weeks in hindsight."""
+    rules = rules_of(spark, data_dir)
+    fields = [*R.MONTHLY_FIELDS[:-1], *L.segment_fields(rules)]
+    weekly = written(FC.weekly_segment_sessions(_all_events(spark, data_dir, fields), rules), "weekly-sessions")
+    return FC.segment_forecast(weekly, default_calendar().this_monday)
