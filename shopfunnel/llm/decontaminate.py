@@ -19,8 +19,9 @@ from shopfunnel.llm.batches import with_text_columns
 
 #: Words of a text whose A-Z are lower-cased: runs of 0-9, a-z and non-ASCII characters.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-#: Benchmark text searched for in one pass; a larger benchmark takes several passes.
-PASS_BYTES = 32 << 20
+#: Benchmark text searched for in one pass; a larger benchmark takes several passes. The tables
+#: take about 130 times as much memory in every worker process.
+PASS_BYTES = 2 << 20
 
 FOUND = "n_words long, hit_spans array<struct<start:long,end:long>>, benchmark_items array<string>"
 
@@ -93,12 +94,16 @@ def find_benchmark_passages(
     these names are replaced.
 
     Patterns are sent to the workers in passes of at most about ``pass_bytes`` of benchmark
-    text. With more than one pass, results are joined by ``doc_id``, which must be unique then.
+    text. With more than one pass, results are joined by a digest of the document's text, so ids
+    may repeat or be null.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("id"), F.col("text").cast("binary").alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, ceil(size / pass_bytes))
+    if passes > 1:
+        keep = [*(docs.columns if keep is None else keep), "__digest"]
+        docs = docs.withColumn("__digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
 
     def one_pass(k: int, kept: list[str] | None) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
@@ -118,14 +123,15 @@ def find_benchmark_passages(
 
     out = one_pass(0, keep)
     for k in range(1, passes):
-        more = one_pass(k, ["doc_id"]).select("doc_id", F.col("hit_spans").alias("more_spans"), F.col("benchmark_items").alias("more_items"))
+        hits = one_pass(k, ["__digest"]).where("size(hit_spans) > 0").dropDuplicates(["__digest"])
+        more = hits.select("__digest", F.col("hit_spans").alias("more_spans"), F.col("benchmark_items").alias("more_items"))
         out = (
-            out.join(more, "doc_id", "left")
+            out.join(more, "__digest", "left")
             .withColumn("hit_spans", joined_spans(F.concat("hit_spans", F.coalesce("more_spans", F.array().cast("array<struct<start:long,end:long>>")))))
             .withColumn("benchmark_items", F.array_sort(F.array_union("benchmark_items", F.coalesce("more_items", F.array().cast("array<string>")))))
             .drop("more_spans", "more_items")
         )
-    return out
+    return out.drop("__digest")
 
 
 def joined_spans(spans):

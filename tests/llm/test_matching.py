@@ -40,6 +40,9 @@ def test_benchmark_search_equals_brute_force(spark):
         found = decontaminate.find_benchmark_passages(table, bench, window=4, pass_bytes=pass_bytes)
         got = {r.doc_id: (r.n_words, r.hit, r.benchmark_items) for r in found.withColumn("hit", decontaminate.hit_words()).collect()}
         assert got == {k: brute_hits(t or "", items, 4) for k, t in enumerate([*texts, None])}
+    twice = table.union(table).withColumn("doc_id", F.lit(None).cast("long"))
+    found = decontaminate.find_benchmark_passages(twice, bench, window=4, pass_bytes=20)
+    assert found.columns == ["doc_id", "text", "n_words", "hit_spans", "benchmark_items"] and found.count() == 2 * table.count()
     assert decontaminate.find_benchmark_passages(table, bench.limit(0)).where("size(hit_spans) > 0").count() == 0
     assert decontaminate.find_benchmark_passages(table.limit(0), bench).count() == 0
 
