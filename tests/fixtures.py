@@ -19,12 +19,12 @@ AS_OF = dt.date(2024, 1, 17)
 HIST_START = dt.date(2023, 1, 2)
 
 ITEMS = {
-    "A": ("A1", "Alto Sofa", "Acme", "UPHOLSTERY", "Sofas"),
-    "B": ("A1", " Alto Sofa ", None, "UPHOLSTERY", "Sofas"),
-    "G": ("G1", "Reed Bench", "", " garden ", "Sofas"),
-    "M": ("M1", "Nod Mattress", "Dozy", "", "Mattresses"),
-    "L": ("L1", "Lumo Lamp", None, "LIGHTING", None),
-    "X": ("X1", " ", None, "LIGHTING", None),
+    "A": ("A1", "Alto Tent", "Acme", "CAMPING", "Tents"),
+    "B": ("A1", " Alto Tent ", None, "CAMPING", "Tents"),
+    "G": ("G1", "Reed Rope", "", " climbing ", "Tents"),
+    "M": ("M1", "Nod Kayak", "Dozy", "", "Kayaks"),
+    "L": ("L1", "Lumo Raft", None, "BOATS", None),
+    "X": ("X1", " ", None, "BOATS", None),
 }
 
 
@@ -66,9 +66,9 @@ def events(spark: SparkSession):
 def rules(spark: SparkSession):
     return spark.createDataFrame(
         [
-            ("mattresses", "Mattresses", "item_category2", "mattresses", 3),
-            ("garden", "Garden", "item_category", "GARDEN", 1),
-            ("sofas", "Sofas", "item_category2", " Sofas", 2),
+            ("kayaks", "Kayaks", "item_category2", "kayaks", 3),
+            ("climbing", "Climbing", "item_category", "CLIMBING", 1),
+            ("tents", "Tents", "item_category2", " Tents", 2),
         ],
         FOCUS_RULES_SCHEMA,
     )

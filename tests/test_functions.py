@@ -28,7 +28,7 @@ def test_clean_label_and_canonical(spark):
 
 
 def test_first_word(spark):
-    df = spark.createDataFrame([(" Alto Sofa ",), ("  ",), (None,)], "s string")
+    df = spark.createDataFrame([(" Alto Tent ",), ("  ",), (None,)], "s string")
     assert [r[0] for r in df.select(first_word("s")).collect()] == ["Alto", "", None]
 
 
@@ -61,10 +61,10 @@ def test_rules_are_ordered_by_position_and_compared_stripped_and_upper_cased(spa
     rules = load_rules(fixtures.rules(spark))
     assert rules.fields == ("item_category", "item_category2")
     df = spark.createDataFrame(
-        [(0, " Garden ", "Sofas"), (1, "x", "\tsofas "), (2, "x", "MATTRESSES"), (3, None, None), (4, "x", "Sofa")],
+        [(0, " Climbing ", "Tents"), (1, "x", "\ttents "), (2, "x", "KAYAKS"), (3, None, None), (4, "x", "Tent")],
         "id int, item_category string, item_category2 string",
     )
-    assert [r.segment for r in with_segment(df, rules).orderBy("id").collect()] == ["garden", "sofas", "mattresses", None, None]
+    assert [r.segment for r in with_segment(df, rules).orderBy("id").collect()] == ["climbing", "tents", "kayaks", None, None]
 
 
 def test_narrow_schema_keeps_only_named_leaves():

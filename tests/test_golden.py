@@ -31,13 +31,13 @@ def test_weekly_category(fx):
     cal = fx["cal"]
     got = R.weekly_category(fx["window"](cal.hist_start, cal.cur_end))
     assert rows(got, *got.columns) == [
-        ("2023-01-09", "UPHOLSTERY", 1, 1, 0, 0, 0.0),
+        ("2023-01-09", "CAMPING", 1, 1, 0, 0, 0.0),
         ("2024-01-01", "(not set)", 0, 0, 1, 1, 50.0),
-        ("2024-01-01", "UPHOLSTERY", 1, 1, 0, 0, 0.0),
+        ("2024-01-01", "CAMPING", 1, 1, 0, 0, 0.0),
         ("2024-01-08", "(not set)", 0, 0, 0, 1, 0.0),
-        ("2024-01-08", "LIGHTING", 0, 2, 0, 0, 0.0),
-        ("2024-01-08", "UPHOLSTERY", 2, 1, 1, 4, 400.0),
-        ("2024-01-08", "garden", 1, 1, 1, 2, 200.0),
+        ("2024-01-08", "BOATS", 0, 2, 0, 0, 0.0),
+        ("2024-01-08", "CAMPING", 2, 1, 1, 4, 400.0),
+        ("2024-01-08", "climbing", 1, 1, 1, 2, 200.0),
     ]
 
 
@@ -45,30 +45,30 @@ def test_weekly_subcategory_folds_all_but_the_top_label(fx):
     cal = fx["cal"]
     got = R.weekly_subcategory(fx["window"](cal.hist_start, cal.cur_end), n=1)
     assert rows(got, *got.columns) == [
-        ("2023-01-09", "Sofas", 1, 1, 0, 0, 0.0),
+        ("2023-01-09", "Tents", 1, 1, 0, 0, 0.0),
         ("2024-01-01", "Other", 0, 0, 1, 1, 50.0),
-        ("2024-01-01", "Sofas", 1, 1, 0, 0, 0.0),
+        ("2024-01-01", "Tents", 1, 1, 0, 0, 0.0),
         ("2024-01-08", "Other", 0, 2, 0, 1, 0.0),
-        ("2024-01-08", "Sofas", 2, 2, 1, 6, 600.0),
+        ("2024-01-08", "Tents", 2, 2, 1, 6, 600.0),
     ]
 
 
 def test_monthly_sessions_keeps_groups_without_sessions(fx):
     cal = fx["cal"]
     got = R.monthly_sessions(fx["window"](cal.hist_start, cal.cur_end))
-    assert rows(got, "month", "category", "sessions") == [(1, "LIGHTING", 0), (1, "UPHOLSTERY", 3), (1, "garden", 1)]
+    assert rows(got, "month", "category", "sessions") == [(1, "BOATS", 0), (1, "CAMPING", 3), (1, "climbing", 1)]
 
 
 def test_daily_segment_uses_rule_order(fx):
     cal = fx["cal"]
     got = R.daily_segment(fx["window"](cal.hist_start, cal.cur_end), fx["rules"])
     assert rows(got, *got.columns) == [
-        ("2023-01-10", "sofas", 1, 0, 0, 0.0),
-        ("2024-01-03", "mattresses", 0, 1, 1, 50.0),
-        ("2024-01-07", "sofas", 1, 0, 0, 0.0),
-        ("2024-01-08", "garden", 1, 1, 2, 200.0),
-        ("2024-01-08", "sofas", 2, 1, 4, 400.0),
-        ("2024-01-10", "mattresses", 0, 0, 1, 0.0),
+        ("2023-01-10", "tents", 1, 0, 0, 0.0),
+        ("2024-01-03", "kayaks", 0, 1, 1, 50.0),
+        ("2024-01-07", "tents", 1, 0, 0, 0.0),
+        ("2024-01-08", "climbing", 1, 1, 2, 200.0),
+        ("2024-01-08", "tents", 2, 1, 4, 400.0),
+        ("2024-01-10", "kayaks", 0, 0, 1, 0.0),
     ]
 
 
@@ -76,25 +76,25 @@ def test_items_week_over_week_null_brand_wins_and_idle_items_drop(fx):
     cal = fx["cal"]
     got = R.items_two_periods(fx["window"](cal.prev_start, cal.cur_end), fx["rules"], cal.cur_start, 1500)
     assert rows(got, *got.columns) == [
-        ("Alto Sofa", "A1", "UPHOLSTERY", "Sofas", None, "sofas", 2, 1, 4, 400.0, 1, 0, 0, 0.0),
-        ("Nod Mattress", "M1", "(not set)", "Mattresses", "Dozy", "mattresses", 0, 0, 1, 0.0, 0, 1, 1, 50.0),
-        ("Reed Bench", "G1", "garden", "Sofas", None, "garden", 1, 1, 2, 200.0, 0, 0, 0, 0.0),
+        ("Alto Tent", "A1", "CAMPING", "Tents", None, "tents", 2, 1, 4, 400.0, 1, 0, 0, 0.0),
+        ("Nod Kayak", "M1", "(not set)", "Kayaks", "Dozy", "kayaks", 0, 0, 1, 0.0, 0, 1, 1, 50.0),
+        ("Reed Rope", "G1", "climbing", "Tents", None, "climbing", 1, 1, 2, 200.0, 0, 0, 0, 0.0),
     ]
 
 
 def test_items_cut_keeps_the_viewed_item_first(fx):
     cal = fx["cal"]
     got = R.items_two_periods(fx["window"](cal.prev_start, cal.cur_end), fx["rules"], cal.cur_start, 1)
-    assert [r.item_name for r in got.collect()] == ["Alto Sofa"]
+    assert [r.item_name for r in got.collect()] == ["Alto Tent"]
 
 
 def test_segment_breakdown(fx):
     cal = fx["cal"]
     got = R.segment_breakdown(fx["window"](cal.breakdown_start, cal.cur_end), fx["rules"])
     assert rows(got, *got.columns) == [
-        ("2024-01-03", "mattresses", "Dozy", "Mattresses", 50.0),
-        ("2024-01-08", "garden", "Reed", "Sofas", 200.0),
-        ("2024-01-08", "sofas", "Alto", "Sofas", 400.0),
+        ("2024-01-03", "kayaks", "Dozy", "Kayaks", 50.0),
+        ("2024-01-08", "climbing", "Reed", "Tents", 200.0),
+        ("2024-01-08", "tents", "Alto", "Tents", 400.0),
     ]
 
 

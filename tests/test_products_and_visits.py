@@ -27,7 +27,7 @@ def rows(df):
 
 def test_pairs_of_one_order_count_once_however_often_it_is_sent(spark):
     # The order T2 is sent twice and holds two products; the other orders hold one each.
-    assert rows(bought_together(fixtures.events(spark))) == [("Alto Sofa", "Reed Bench", 1, 1, 1, 2.0)]
+    assert rows(bought_together(fixtures.events(spark))) == [("Alto Tent", "Reed Rope", 1, 1, 1, 2.0)]
 
 
 def test_products_are_joined_over_ids_and_names(spark):
@@ -125,7 +125,7 @@ def test_requests_count_a_session_of_two_days_once(spark):
     ask = [
         (1, dt.datetime(2024, 1, 17), "category", None, None, None),
         (2, dt.datetime(2024, 1, 17), "category", " CUSTOM", dt.date(2024, 1, 8), dt.date(2024, 1, 7)),
-        (3, dt.datetime(2024, 1, 17), "garden", "custom", dt.date(2024, 1, 8), dt.date(2024, 1, 8)),
+        (3, dt.datetime(2024, 1, 17), "climbing", "custom", dt.date(2024, 1, 8), dt.date(2024, 1, 8)),
         (4, dt.datetime(2024, 1, 17), "category", "custom", None, dt.date(2024, 1, 8)),
     ]
     asked = spark.createDataFrame([*ask, ask[0]], PERIOD_REQUESTS_SCHEMA)
