@@ -33,14 +33,14 @@ FORMS = {
 NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey")
 KINDS = [*FORMS, "random"]
 
-#: Strings that may be keys: long, with letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+#: Strings that may be keys: long, with a letter.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
 #: Digests of the usual lengths (MD5, SHA-1, SHA-224, SHA-256, SHA-384, SHA-512).
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
-#: UUIDs, and names whose parts are each a word or a number (snake_case, paths, versions).
-IDENTIFIER = re.compile(
-    r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[-_/+=]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[-_/+=]*",
-)
+UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+#: Strings whose parts are each letters or a number (snake_case, paths, versions).
+PARTS = re.compile(r"[-_/+=]*(?:[A-Za-z]+|[0-9]+)(?:[-_/+=]+(?:[A-Za-z]+|[0-9]+))*[-_/+=]*")
+LETTERS = re.compile(r"[A-Za-z]+")
 
 FOUND = "secrets array<struct<kind:string,start:long,end:long>>"
 
@@ -72,14 +72,27 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def is_identifier(word: str, ranks: bytes, ratio: float) -> bool:
+    """Whether ``word`` is a UUID or a name made of words and numbers.
+
+    Marks between the parts take a token each, so the parts are judged without them: each is
+    one token, or together they have at least ``ratio`` characters per token.
+    """
+    if UUID.fullmatch(word):
+        return True
+    if not PARTS.fullmatch(word):
+        return False
+    parts = LETTERS.findall(word)
+    tokens = sum(len(encoding(ranks).encode_ordinary(part)) for part in parts)
+    return tokens == len(parts) or sum(map(len, parts)) >= ratio * tokens
+
+
 def random_strings(text: str, ranks: bytes, ratio: float) -> list[tuple[int, int, int]]:
     """(start, kind's place, end) of strings with fewer than ``ratio`` characters per token."""
     found = []
     for m in CANDIDATE.finditer(text):
         word = m.group()
-        if DIGEST.fullmatch(word) or IDENTIFIER.fullmatch(word):
-            continue
-        if len(word) < ratio * len(encoding(ranks).encode_ordinary(word)):
+        if len(word) < ratio * len(encoding(ranks).encode_ordinary(word)) and not DIGEST.fullmatch(word) and not is_identifier(word, ranks, ratio):
             found.append((m.start(), len(FORMS), m.end()))
     return found
 

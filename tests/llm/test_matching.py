@@ -57,6 +57,13 @@ def test_secrets(spark):
     assert found[0].text == "Été #, #"
 
 
+def test_keys_of_letters_alone_are_secrets(spark):
+    keys = ["QmZkTrWbNcJdLpXvHsFgYqRtUw", "qmzktrwbncjdlpxvhsfgyqrtuw", "QMZKT-RWBNC-JDLPX-VHSFG"]
+    names = ["is_ok_to_go_on_if_no_id", "src/main/java/com/foo/BarBaz", "getUserNameFromDatabase", "/usr/share/doc/a/b/c/d", "internationalisation", "-" * 30]
+    found = secret_spans.find_secrets(docs(spark, [*keys, *names]), redact="#").orderBy("doc_id").collect()
+    assert [r.text for r in found] == ["#"] * len(keys) + names
+
+
 def test_licenses_and_phrases(spark):
     texts = ["Under the Apache License,\n * Version 2.0. CC-BY; all rights reserved", "GNU General Public License v3", "cc byx", "?!", "", None]
     table = docs(spark, texts).withColumn("licenses", F.lit("clash"))
