@@ -113,6 +113,43 @@ def test_probabilities_of_bytes_sum_to_one(spark):
         assert scored[k].score < 0
 
 
+def brute_probability(text, training):
+    """log10 of the text's probability, with every context seen in training."""
+    follow = {}
+    for t in training:
+        data = bytes(5) + t + b"\0"
+        for i in range(5, len(data)):
+            for k in range(6):
+                after = follow.setdefault(data[i - k : i], {})
+                after[data[i]] = after.get(data[i], 0) + 1
+    data, score = bytes(5) + text + b"\0", 0.0
+    for i in range(5, len(data)):
+        left, out = 1.0, set()
+        for k in range(5, -1, -1):
+            own = {b: n for b, n in follow.get(data[i - k : i], {}).items() if b not in out}
+            total = sum(own.values()) + len(own)
+            if data[i] in own:
+                left *= own[data[i]] / total
+                break
+            left *= len(own) / total if own else 1
+            out |= set(own)
+        else:
+            left /= 256 - len(out)
+        score += np.log10(left)
+    return score
+
+
+def test_rare_contexts_count(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [prose(rng, rng.choice([*WORDS]), 12) for _ in range(30)] + ["", "ünseen \x00 words", "the the house, thing"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for share, n_train in ((1_000_000, 25), (40, 25), (40, 0)):
+        monkeypatch.setattr(compression, "CONTEXT_SHARE", share)
+        got = {r.doc_id: r.score for r in compression.score_texts(docs, F.col("doc_id") < n_train).collect()}
+        want = [brute_probability(t.encode(), [t.encode() for t in texts[:n_train]]) for t in texts]
+        assert np.allclose([got[k] for k in range(len(texts))], want, rtol=1e-5)
+
+
 def test_rates_reach_the_targets(spark):
     rng = random.Random(7)
     rows = [(k, prose(rng, "en") if k % 4 else "| %% 12 " * 10, "a" if k % 4 else "b") for k in range(200)] + [(999, None, None)]
