@@ -39,7 +39,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of each document and of a copy whose second half is the next document's beginning.
 
-    ``near_docs`` counts other documents within three bits, for ids divisible by 100.
+    ``near_docs`` counts other documents within ``NEAR_BITS`` bits, for ids divisible by 100.
     """
     docs = read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -65,7 +65,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
     different = done.groupBy(F.col("own0").alias("fp0"), F.col("own1").alias("fp1")).agg(F.count("*").alias("docs"))
     asked = done.where("doc_id % 100 = 0").select(F.col("own0").alias("fp0"), F.col("own1").alias("fp1")).distinct()
-    near = fingerprints.within_radius(asked, different).join(different.select(F.col("fp0").alias("near0"), F.col("fp1").alias("near1"), "docs"), ["near0", "near1"])
+    near = fingerprints.within_radius(asked, different, fingerprints.NEAR_BITS).join(different.select(F.col("fp0").alias("near0"), F.col("fp1").alias("near1"), "docs"), ["near0", "near1"])
     counts = asked.join(different, ["fp0", "fp1"]).select("fp0", "fp1", F.col("docs") - 1).union(near.select("fp0", "fp1", "docs")).toDF("own0", "own1", "n")
     near_docs = counts.groupBy("own0", "own1").agg(F.sum("n").alias("n"))
     return done.join(near_docs, ["own0", "own1"], "left").select(

@@ -69,6 +69,16 @@ def test_next_text_and_close_fingerprints(spark):
     assert got == sorted((*halves[a], *halves[b], (a ^ b).bit_count()) for a in prints for b in prints if 0 < (a ^ b).bit_count() <= 3)
 
 
+def test_every_fingerprint_within_a_wide_radius_is_found(spark):
+    rng = random.Random(9)
+    prints = {b ^ sum(1 << k for k in rng.sample(range(128), n)) for b in (rng.getrandbits(128) for _ in range(6)) for n in (0, *range(1, 14))}
+    halves = {p: tuple(x - (1 << 64) * (x >> 63) for x in (p & (1 << 64) - 1, p >> 64)) for p in prints}
+    table = spark.createDataFrame(list(halves.values()), "fp0 long, fp1 long")
+    for radius in (0, 1, 10):
+        got = sorted((r.fp0, r.fp1, r.near0, r.near1, r.bits) for r in fingerprints.within_radius(table, table, radius).collect())
+        assert got == sorted((*halves[a], *halves[b], (a ^ b).bit_count()) for a in prints for b in prints if 0 < (a ^ b).bit_count() <= radius)
+
+
 def test_fingerprints_of_equal_and_empty_texts(spark):
     docs = spark.createDataFrame([(0, "One two, three"), (1, "one TWO three"), (2, None), (3, "")], "doc_id long, text string")
     got = {r.doc_id: (r.fp0, r.fp1) for r in fingerprints.add_fingerprints(docs, ["doc_id"]).collect()}
