@@ -109,8 +109,57 @@ proprietary | confidential | (?:proprietary and confidential|confidential and pr
 proprietary | unauthorized | unauthorized (?:copying|reproduction|distribution) .{0,60}?(?:is )?(?:strictly )?prohibited
 """
 
+#: Short names: license, keyword, and how notices write it.
+SHORT = r"""
+agpl-3.0 | agpl | (?:gnu )?agpl(?:-| )?(?:version |v\.? ?)?3(?:\.0)?
+lgpl-2.0 | lgpl | (?:gnu )?lgpl(?:-| )?(?:version |v\.? ?)?2(?:\.0)?
+lgpl-2.1 | lgpl | (?:gnu )?lgpl(?:-| )?(?:version |v\.? ?)?2\.1
+lgpl-3.0 | lgpl | (?:gnu )?lgpl(?:-| )?(?:version |v\.? ?)?3(?:\.0)?
+gpl-1.0 | gpl | (?:gnu )?gpl(?:-| )?(?:version |v\.? ?)?1(?:\.0)?
+gpl-2.0 | gpl | (?:gnu )?gpl(?:-| )?(?:version |v\.? ?)?2(?:\.0)?
+gpl-3.0 | gpl | (?:gnu )?gpl(?:-| )?(?:version |v\.? ?)?3(?:\.0)?
+apache-2.0 | apache | licen[cs]ed under (?:the )?apache(?:-| )?(?:version |v\.? ?)?2(?:\.0)?
+apache-2.0 | apache | apache(?:-| )(?:version |v\.? ?)?2(?:\.0)? licen[cs]ed?
+mit | mit | licen[cs]ed under (?:the )?mit
+mit | mit | mit.licen[cs]ed
+isc | isc | licen[cs]ed under (?:the )?isc
+bsd | bsd | licen[cs]ed under (?:the )?bsd
+mpl-1.1 | mpl | mpl(?:-| )?(?:version |v\.? ?)?1\.1
+mpl-2.0 | mpl | mpl(?:-| )?(?:version |v\.? ?)?2(?:\.0)?
+epl-1.0 | epl | epl(?:-| )?(?:version |v\.? ?)?1\.0
+epl-2.0 | epl | epl(?:-| )?(?:version |v\.? ?)?2\.0
+eupl-1.2 | eupl | eupl(?:-| )?(?:version |v\.? ?)?1\.2
+"""
+
+#: Web addresses of license texts: license, keyword, address.
+ADDRESSES = r"""
+apache-2.0 | apache.org | apache\.org/licenses/license-2\.0
+apache-1.1 | apache.org | apache\.org/licenses/license-1\.1
+agpl-3.0 | gnu.org | gnu\.org/licenses/agpl(?:-3\.0)?
+lgpl-2.1 | gnu.org | gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1
+lgpl-3.0 | gnu.org | gnu\.org/licenses/lgpl-3\.0
+lgpl | gnu.org | gnu\.org/licenses/lgpl
+gpl-1.0 | gnu.org | gnu\.org/licenses/(?:old-licenses/)?gpl-1\.0
+gpl-2.0 | gnu.org | gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0
+gpl-3.0 | gnu.org | gnu\.org/licenses/gpl-3\.0
+gpl | gnu.org | gnu\.org/licenses/gpl
+gfdl-1.3 | gnu.org | gnu\.org/licenses/fdl(?:-1\.3)?
+mpl-1.1 | mozilla.org | mozilla\.org/mpl/(?:mpl-)?1\.1
+mpl-2.0 | mozilla.org | mozilla\.org/(?:en-us/)?mpl/2\.0
+epl-1.0 | eclipse.org | eclipse\.org/legal/epl-v10
+epl-2.0 | eclipse.org | eclipse\.org/legal/epl-(?:v20|2\.0)
+bsl-1.0 | boost.org | boost\.org/license_1_0
+unlicense | unlicense.org | unlicense\.org
+wtfpl | wtfpl.net | wtfpl\.net
+ofl-1.1 | sil.org | scripts\.sil\.org/ofl
+cc0-1.0 | creativecommons.org | creativecommons\.org/publicdomain/zero/1\.0
+public-domain | creativecommons.org | creativecommons\.org/publicdomain/mark/1\.0
+"""
+#: Creative Commons licenses have one form of address: creativecommons.org/licenses/by-sa/4.0.
+COMMONS = [f"{kind}-{version}" for kind in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd") for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]
+
 #: Beginnings of words of which every notice holds one; most texts hold none and are not looked at further.
-SIGNS = "licens licenc spdx domain cc0 attribution clause bsd permission redistribut endorse warranty unencumbered confidential unauthorized".split()
+SIGNS = "licens licenc spdx domain cc0 attribution clause bsd permission redistribut endorse warranty unencumbered confidential unauthorized gpl mpl epl eupl /ofl wtfpl creativecommons".split()
 BLANK = r"[\s*#/]+"
 
 WORD, BETWEEN = r"[0-9A-Za-z\x{80}-\x{10FFFF}]", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -132,7 +181,10 @@ def license_rules() -> list[dict]:
     sites = [(name, "/licenses/", rf"(?:opensource\.org|spdx\.org|choosealicense\.com)/licenses/{e}(?![\w-])", 0.9) for name, e in escaped]
     notices = [(name, key, pattern, 0.95) for name, key, pattern in rows(NOTICES)]
     named = [(name, key, pattern, 0.8) for name, key, pattern in names]
-    found = [*tags, *notices, *sites, *named]
+    addresses = [(name, key, rf"{pattern}(?!\w)", 0.9) for name, key, pattern in rows(ADDRESSES)]
+    commons = [(f"cc-{c}", "creativecommons.org", rf"creativecommons\.org/licenses/{c.replace('-', '[-/]').replace('.', chr(92) + '.')}(?!\w)", 0.9) for c in COMMONS]
+    short = [(name, key, rf"{pattern}(?!\.?\w)", 0.8) for name, key, pattern in rows(SHORT)]
+    found = [*tags, *notices, *sites, *addresses, *commons, *named, *short]
     return [{"rule": k, "label": n, "keyword": key, "pattern": r"(?is)(?<![\w])" + p.replace(" ", f"(?:{BLANK})"), "score": s} for k, (n, key, p, s) in enumerate(found)]
 
 

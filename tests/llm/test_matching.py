@@ -73,6 +73,20 @@ def test_licenses_and_phrases(spark):
     assert sorted(got[0].base) == ["cc-by", "reserved"]
 
 
+def test_short_names_and_addresses_of_licenses(spark):
+    cases = {
+        "Licensed under GPLv3.": "gpl-3.0",
+        "released under LGPL 2.1": "lgpl-2.1",
+        "Licensed under Apache 2.0": "apache-2.0",
+        "see https://creativecommons.org/licenses/by/4.0/": "cc-by-4.0",
+        "https://creativecommons.org/licenses/by-nc-sa/3.0": "cc-by-nc-sa-3.0",
+        "https://www.gnu.org/licenses/gpl-3.0.html": "gpl-3.0",
+        "http://mozilla.org/MPL/2.0/": "mpl-2.0",
+    }
+    got = licenses.scan_licenses(docs(spark, [*cases])).orderBy("doc_id").collect()
+    assert [[d.label for d in r.licenses] for r in got] == [[label] for label in cases.values()]
+
+
 def test_license_rules_can_pass_the_first_test():
     for rule in licenses.license_rules():
         plain = rule["pattern"].replace("[cs]", "s").lower()
