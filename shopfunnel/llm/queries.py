@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfunnel.llm import compression, decontaminate, fingerprints, languages, licenses, mixing, neardup, secret_spans, toxicity, urls
+from shopfunnel.llm import compression, decontaminate, fingerprints, languages, licenses, minhash, mixing, neardup, secret_spans, toxicity, urls
 from shopfunnel.session import written
 
 #: Rules for page addresses: host and start of the path, and the verdict.
@@ -132,6 +132,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents that share most of their word pairs, and whether a document stands for its group."""
+    found = minhash.near_duplicates(read(spark, data_dir, "documents"), shingle=2, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, learned from four fifths of the labelled ones."""
     docs = read(spark, data_dir, "documents")
