@@ -80,11 +80,6 @@ class Calendar:
     def breakdown_start(self) -> dt.date:
         return self.cur_end - dt.timedelta(days=27)
 
-    def trailing_weeks(self, weeks: int) -> tuple[dt.date, dt.date]:
-        """The last full week plus the ``weeks`` weeks before it: the focus tabs' weekly view
-        (56 gives the 57 Mondays from cur_start - 392 days to cur_start)."""
-        return self.cur_start - dt.timedelta(days=7 * weeks), self.cur_end
-
     def full_weeks(self, weeks: int) -> tuple[dt.date, dt.date]:
         """The ``weeks`` full Monday-to-Sunday weeks ending on the Sunday before as_of's week."""
         return self.this_monday - dt.timedelta(days=7 * weeks), self.cur_end

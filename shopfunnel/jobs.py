@@ -21,11 +21,15 @@ from .functions.dates import Calendar, calendar, iso, snap_to_weeks, suffix, wee
 from .functions.segments import Rules, load_rules
 from .operators import lines as L
 from .operators.funnel import funnel, merge_metrics, ordered
+from .plans import anomalies as AN
 from .plans import audits as A
 from .plans import blocks as B
+from .plans import buyers as BUY
 from .plans import comparisons as C
 from .plans import forecast as FC
 from .plans import incremental as INC
+from .plans import paths as PATH
+from .plans import period_store as PS
 from .plans import products as P
 from .plans import refresh as REF
 from .plans import reports as R
@@ -40,6 +44,8 @@ from .sources.events import scan_date_range as scan_shards
 
 AS_OF = dt.date(2025, 12, 31)
 HIST_START = dt.date(2023, 4, 3)
+#: Full weeks in the focus tabs' weekly series.
+FOCUS_WEEKS = 56
 
 
 def events_path(data_dir: str) -> str:
@@ -246,6 +252,35 @@ def product_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.product_identity(_all_events(spark, data_dir, P.IDENTITY_FIELDS))
 
 
+# --- buyers -------------------------------------------------------------------------------------
+
+
+def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long buyers of each category wait before they order again."""
+    return BUY.time_to_next_order(_all_events(spark, data_dir, BUY.WAIT_FIELDS))
+
+
+def next_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sub-categories buyers go on to buy in later orders."""
+    return BUY.next_purchases(_all_events(spark, data_dir, BUY.NEXT_FIELDS))
+
+
+def price_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices paid beside the prices last shown before the order."""
+    return BUY.price_at_order(_all_events(spark, data_dir, BUY.PRICE_FIELDS))
+
+
+def path_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order revenue by how many orders would be lost without each channel."""
+    return PATH.path_attribution(_all_events(spark, data_dir, V.TOUCH_FIELDS))
+
+
+def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a category's sessions or orders break with their usual level."""
+    cal = default_calendar()
+    return AN.daily_anomalies(_history(spark, data_dir, R.WEEKLY_CATEGORY_FIELDS), cal.hist_start + dt.timedelta(days=56), cal.cur_end)
+
+
 # --- periods and comparisons ------------------------------------------------------------------
 
 PERIOD_START = dt.date(2025, 12, 1)
@@ -323,12 +358,12 @@ def yoy_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    first, last = default_calendar().trailing_weeks(56)
+    first, last = default_calendar().full_weeks(FOCUS_WEEKS)
     return C.trailing_weeks(_daily_segment_between(spark, data_dir, first, last), first, last)
 
 
 def segment_weekly_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
-    first, last = default_calendar().trailing_weeks(56)
+    first, last = default_calendar().full_weeks(FOCUS_WEEKS)
     daily = _daily_segment_between(spark, data_dir, first - dt.timedelta(days=364), last)
     return C.weekly_yoy(daily, first, last - dt.timedelta(days=6))
 
@@ -402,6 +437,13 @@ def period_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.answer_requests(events, read_period_requests(spark, requests_path(data_dir)), rules)
 
 
+def period_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the category funnel in daily pieces and answers every period chosen on the dashboard from them."""
+    store = os.path.join(new_work_dir(spark, "period-store"), "pieces")
+    PS.add_pieces(_all_events(spark, data_dir, R.WEEKLY_CATEGORY_FIELDS), store)
+    return PS.answer_periods(spark, store, Q.resolve_periods(read_period_requests(spark, requests_path(data_dir))))
+
+
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the daily segment report shard batch by shard batch in a new folder."""
     root = new_work_dir(spark, "incremental")

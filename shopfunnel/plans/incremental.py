@@ -33,6 +33,7 @@ from ..functions.dates import iso
 from ..functions.events import to_money
 from ..functions.segments import Rules
 from ..operators.lines import PURCHASE, VIEW
+from ..session import written
 from ..sources.events import read_events
 from . import reports as R
 
@@ -141,12 +142,19 @@ def append_state(events: DataFrame, rules: Rules, root: str, batch: str) -> None
 
 
 def refresh_months(spark: SparkSession, root: str, shards: Sequence[str]) -> None:
-    """Recomputes the report for every month that any version of ``shards`` has figures for."""
+    """Recomputes the report for every month that any version of ``shards`` has figures for.
+
+    A month whose last figures are gone is emptied.
+    """
     stored = spark.read.parquet(os.path.join(root, SUMS)).where(F.col("table_suffix").isin(*shards))
     months = sorted(str(r[PART]) for r in stored.select(PART).distinct().collect())
-    if months:
-        writer = _report_for(spark, root, months).repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(PART).parquet(os.path.join(root, REPORT))
+    if not months:
+        return
+    report = written(_report_for(spark, root, months), "months")
+    writer = report.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(PART).parquet(os.path.join(root, REPORT))
+    for month in set(months) - {r[PART] for r in report.select(PART).distinct().collect()}:
+        report.drop(PART).limit(0).write.mode("overwrite").parquet(os.path.join(root, REPORT, f"{PART}={month}"))
 
 
 def apply_batch(spark: SparkSession, events: DataFrame, rules: Rules, root: str, shards: Sequence[str]) -> None:

@@ -1,10 +1,9 @@
 """The full dashboard refresh: seven reports for one as_of date, then the run manifest.
 
-Each report is written with ``sources.sink.write_report`` into its own folder under the
-output root, replacing its previous version. Once every report has succeeded, the run is
-added to the manifest; its latest row is the current one, so a failed run leaves the one
-before in place. Reports are deterministic for fixed inputs and as_of, so a rerun after a stop
-rewrites the same files.
+Every run writes its reports and then its manifest into a new version of the output folder,
+which becomes the current one at the very end. So readers find the reports and the manifest of
+one and the same run, and a run that stops half-way leaves them those of the run before.
+Reports are deterministic for fixed inputs and as_of.
 
 Every report scans only the columns and shards that it needs. Sharing one wider scan would
 mean holding it on the executors' disks.
@@ -17,13 +16,13 @@ import os
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import Calendar, calendar
 from ..functions.events import to_money
 from ..functions.segments import Rules
+from ..sources import versions
 from ..sources.events import read_events
 from ..sources.sink import read_report, write_report
 from . import reports as R
@@ -74,19 +73,22 @@ def manifest(cal: Calendar, rules: Rules) -> DataFrame:
 
 def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
     """The manifest row of the last complete run under ``out_dir``."""
-    return spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(out_dir, MANIFEST)).orderBy(F.desc("generated")).limit(1)
+    return spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(versions.current(spark, out_dir), MANIFEST))
 
 
-def refresh_all(spark: SparkSession, events_path: str, rules: Rules, cal: Calendar, out_dir: str) -> DataFrame:
-    """Writes the seven reports and then the manifest under ``out_dir``; returns the manifest row.
+def read_published(spark: SparkSession, out_dir: str, report: str) -> DataFrame:
+    """A report of the last complete run under ``out_dir``."""
+    return read_report(spark, os.path.join(versions.current(spark, out_dir), report))
 
-    An exception in any report propagates before the manifest is touched.
-    """
+
+def refresh_all(spark: SparkSession, events_path: str, rules: Rules, cal: Calendar, out_dir: str) -> DataFrame:
+    """Writes the seven reports and then the manifest as a new version of ``out_dir``; returns the manifest row."""
+    folder = versions.begin(spark, out_dir)
     for name, df in build_reports(spark, events_path, rules, cal).items():
         order = REPORT_KEYS[name] or [F.desc("sessions"), F.desc("revenue"), "item_name"]
-        write_report(df, os.path.join(out_dir, name), order_by=order, files=1)
-    run = manifest(cal, rules).coalesce(1)
-    run.write.mode("append").option("ignoreNullFields", "false").json(os.path.join(out_dir, MANIFEST))
+        write_report(df, os.path.join(folder, name), order_by=order, files=1)
+    manifest(cal, rules).coalesce(1).write.option("ignoreNullFields", "false").json(os.path.join(folder, MANIFEST))
+    versions.publish(spark, folder)
     return read_manifest(spark, out_dir)
 
 
@@ -95,11 +97,10 @@ def version_dir(out_dir: str, as_of: dt.date) -> str:
 
 
 def completed(spark: SparkSession, out_dir: str, cal: Calendar) -> Row | None:
-    """The last complete run under ``out_dir``, if it covers the same windows."""
-    try:
-        run = read_manifest(spark, out_dir).first()
-    except AnalysisException:
+    """The last run under ``out_dir``, if it is complete and covers the same windows."""
+    if not versions.is_settled(spark, out_dir):
         return None
+    run = read_manifest(spark, out_dir).first()
     return run if run and (run.hist_start, run.cur_start) == (cal.hist_start.isoformat(), cal.cur_start.isoformat()) else None
 
 
@@ -109,7 +110,7 @@ def backfill(
     """Runs the refresh for each of ``dates`` into its own folder under ``out_dir``.
 
     Dates that are complete already are skipped, so a stopped backfill can simply be started
-    again; ``again`` replaces them. Returns one row per (as_of, report): ``rows``, and the sums
+    again; ``again`` replaces them. A date whose last run stopped is run again. Returns one row per (as_of, report): ``rows``, and the sums
     of ``sessions`` and ``revenue``, null where the report has no such column.
     """
     totals = []
@@ -118,7 +119,7 @@ def backfill(
         if again or completed(spark, folder, cal) is None:
             refresh_all(spark, events_path, rules, cal, folder)
         for name in REPORT_KEYS:
-            report = read_report(spark, os.path.join(folder, name))
+            report = read_published(spark, folder, name)
             sessions = F.coalesce(F.sum("sessions"), F.lit(0)) if "sessions" in report.columns else F.lit(None)
             revenue = F.coalesce(F.round(F.sum(to_money("revenue")), 2), F.lit(0)) if "revenue" in report.columns else F.lit(None)
             totals.append(

@@ -55,8 +55,8 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def resolve_periods(requests: DataFrame, rules: Rules) -> DataFrame:
-    """One row per distinct request with its period, prior period and scope.
+def resolve_periods(requests: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """One row per distinct request with its period, prior period and scope (all lines without ``rules``).
 
     preset: stripped, case ignored, null as last_week. Presets are N full Monday-to-Sunday
     weeks ending the Sunday before the week of the request's UTC date; custom ranges are used
@@ -76,8 +76,12 @@ def resolve_periods(requests: DataFrame, rules: Rules) -> DataFrame:
     start = F.when(is_custom, F.least("range_from", "range_to")).otherwise(preset_start)
     end = F.when(is_custom, F.greatest("range_from", "range_to")).otherwise(preset_end)
     valid = F.when(is_custom, F.col("range_from").isNotNull() & F.col("range_to").isNotNull()).otherwise(weeks.isNotNull())
-    keys = rules.table.select("rule_key").distinct()
-    resolved = reqs.where(valid).join(keys, F.col("tab") == F.col("rule_key"), "left").select(
+    if rules is None:
+        scoped = reqs.where(valid).withColumn("rule_key", F.lit(None).cast("string"))
+    else:
+        keys = rules.table.select("rule_key").distinct()
+        scoped = reqs.where(valid).join(keys, F.col("tab") == F.col("rule_key"), "left")
+    resolved = scoped.select(
         "request_id",
         F.coalesce("rule_key", F.lit(ALL)).alias("scope"),
         start.alias("period_start"),

@@ -24,6 +24,8 @@ from ..functions.dates import iso, week_of
 from ..functions.events import to_money
 from ..functions.segments import Rules
 from ..operators.lines import PURCHASE, SESSION_START, VIEW, event_facts, funnel_lines
+from ..session import remove_folder
+from ..sources import versions
 
 MONEY_SUM = "decimal(28,6)"
 
@@ -153,15 +155,30 @@ def live_first_purchase(feed: DataFrame, not_set: str = "(not set)") -> DataFram
     )
 
 
-def replace_folder_each_batch(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer for complete mode: the folder always holds the latest result."""
+def replace_result_each_batch(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer for complete mode: every result becomes a new version of ``path``.
+
+    ``read_result`` finds the latest whole one. Of the versions written in this run only the
+    last two are kept, for readers that began before the latest.
+    """
+    made: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        spark = batch.sparkSession
+        made.append(versions.begin(spark, path))
+        batch.write.parquet(made[-1])
+        versions.publish(spark, made[-1])
+        if len(made) > 2:
+            remove_folder(spark, made.pop(0))
 
     return write
 
 
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The latest whole result under ``path``."""
+    return spark.read.parquet(versions.current(spark, path))
+
+
 def append_changes(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch writer for update mode: each micro-batch's changed rows go to their own
     ``batch_id`` partition, replaced if the micro-batch is replayed after a failure."""

@@ -33,8 +33,8 @@ def test_restarted_report_counts_every_event_once(spark, name):
         # A session and an order of January 8th are in both halves.
         for part in ("table_suffix <= '20240108'", "table_suffix >= '20240108'"):
             events.where(part).write.mode("append").partitionBy("table_suffix").parquet(landing)
-            live.run_available(build(read_event_feed(spark, landing), rules), checkpoint, live.replace_folder_each_batch(out))
+            live.run_available(build(read_event_feed(spark, landing), rules), checkpoint, live.replace_result_each_batch(out))
     finally:
         spark.conf.unset(STATE_STORE[0])
-    got, all_rows = spark.read.parquet(out), expected(events.union(events.where("table_suffix = '20240108'")), rules)
+    got, all_rows = live.read_result(spark, out), expected(events.union(events.where("table_suffix = '20240108'")), rules)
     assert sorted(map(str, got.select(all_rows.columns).collect())) == sorted(map(str, all_rows.collect()))

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from shopfunnel import jobs
 from shopfunnel.functions.dates import calendar
 from shopfunnel.functions.segments import load_rules, with_segment
+from shopfunnel.plans import refresh
 from shopfunnel.plans import reports as R
-from shopfunnel.plans.incremental import append_state, apply_batch, incremental_refresh
-from shopfunnel.plans.refresh import refresh_all
+from shopfunnel.plans.incremental import append_state, apply_batch, incremental_refresh, stored_report
+from shopfunnel.plans.refresh import backfill, read_manifest, read_published, refresh_all
+from shopfunnel.sources import versions
 from shopfunnel.sources.events import read_events
 from shopfunnel.sources.ingest import ingest_event_shards
 from shopfunnel.sources.sink import read_report, round_trip, write_report
@@ -82,15 +84,55 @@ def test_refresh_writes_reports_then_manifest_and_a_failed_run_keeps_it(spark, d
         "2025-12-15",
     )
     assert set(meta.focus) == {r.rule_key for r in rules.table.collect()}
-    written = sorted(d for d in os.listdir(out) if not d.startswith((".", "_")))
+    folder = versions.current(spark, out)
+    written = sorted(d for d in os.listdir(folder) if not d.startswith((".", "_")))
     assert "manifest" in written and len(written) == 8
-    daily = spark.read.json(os.path.join(out, "daily_segment"))
+    daily = read_published(spark, out, "daily_segment")
     assert daily.count() == jobs.daily_segment(spark, data_dir).count()
-    stamp = os.path.getmtime(os.path.join(out, "manifest"))
     broken = load_rules(fixtures.rules(spark).withColumn("field", F.lit("no_such_field")))
     with pytest.raises(Exception):
         refresh_all(spark, jobs.events_path(data_dir), broken, jobs.default_calendar(), out)
-    assert os.path.getmtime(os.path.join(out, "manifest")) == stamp
+    assert versions.current(spark, out) == folder and read_manifest(spark, out).first() == meta
+
+
+@pytest.mark.parametrize("done", [3, 7])
+def test_run_stopped_at_any_report_leaves_the_old_version_and_is_repeated(spark, monkeypatch, done):
+    root = _scratch()
+    path, out, date = os.path.join(root, "events"), os.path.join(root, "out"), dt.date(2024, 1, 17)
+    fixtures.events(spark).write.parquet(path)
+    rules = load_rules(fixtures.rules(spark))
+    first = backfill(spark, path, rules, [date], fixtures.HIST_START, out).collect()
+    stamp = read_manifest(spark, refresh.version_dir(out, date)).first()
+    count = 0
+
+    def stops(*args, **kwargs):
+        nonlocal count
+        if count == done:
+            raise RuntimeError("stopped")
+        count += 1
+        return write_report(*args, **kwargs)
+
+    monkeypatch.setattr(refresh, "write_report", stops)
+    if done == len(refresh.REPORT_KEYS):
+        monkeypatch.setattr(refresh, "manifest", None)
+    with pytest.raises((RuntimeError, TypeError)):
+        backfill(spark, path, rules, [date], fixtures.HIST_START, out, again=True)
+    assert read_manifest(spark, refresh.version_dir(out, date)).first() == stamp
+    for r in first:
+        assert read_published(spark, refresh.version_dir(out, date), r.report).count() == r.rows
+    monkeypatch.undo()
+    assert sorted(backfill(spark, path, rules, [date], fixtures.HIST_START, out).collect()) == sorted(first)
+    assert read_manifest(spark, refresh.version_dir(out, date)).first().generated > stamp.generated
+
+
+def test_month_is_emptied_when_its_only_shard_loses_its_lines(spark):
+    rules, ev, root = load_rules(fixtures.rules(spark)), fixtures.events(spark), _scratch()
+    path, out = os.path.join(root, "events"), os.path.join(root, "out")
+    ev.write.parquet(path)
+    before = {r.day for r in incremental_refresh(spark, path, rules, out, "20230101").collect()}
+    assert "2023-01-10" in before
+    apply_batch(spark, ev.where("table_suffix = '20230110'").limit(0), rules, out, ["20230110"])
+    assert {r.day for r in stored_report(spark, out).collect()} == before - {"2023-01-10"}
 
 
 def test_incremental_refresh_resumes_and_ignores_replayed_shards(spark, data_root):
