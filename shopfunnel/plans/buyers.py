@@ -39,7 +39,7 @@ def time_to_next_order(events: DataFrame) -> DataFrame:
     taken for returned. The share is the product of what each day leaves (Kaplan and Meier).
     """
     last = events.agg(F.max(F.unix_micros("event_timestamp"))).first()[0]
-    orders = buyer_orders(events, F.transform("items.item_category", clean_label))
+    orders = buyer_orders(events, F.transform("items.item_category", lambda c: clean_label(c)))
     # Orders of one moment share their next one.
     moments = orders.groupBy("user_pseudo_id", "at").agg(F.collect_list("labels").alias("orders"))
     following = F.lead("at").over(Window.partitionBy("user_pseudo_id").orderBy("at"))

@@ -9,7 +9,7 @@ have the same day and previous day is all that a period needs to know.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import SUFFIX_FORMAT
@@ -29,18 +29,20 @@ def add_pieces(events: DataFrame, store: str) -> None:
     """
     lines = funnel_lines(events)
     view = F.col("event_name") == VIEW
-    sums = F.struct(F.lit(SUMS).alias("kind"), F.lit(None).cast("string").alias("member"), F.col("event_name") == PURCHASE)
 
-    def member(kind: str, name: str):
-        return F.struct(F.lit(kind), F.col(name), F.lit(False))
+    def entry(kind: str, member: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), member.alias("member"))
 
-    entries = F.when(view, F.array(sums, member(SESSION, "session_key"), member(ITEM, "item_name_raw"))).otherwise(F.array(sums, member(ORDER, "transaction_id")))
-    rows = lines.select("table_suffix", "category", "units", to_money("revenue").alias("revenue"), F.inline(entries).alias("kind", "member", "counts"))
+    sums = entry(SUMS, F.lit(None).cast("string"))
+    viewed = F.array(sums, entry(SESSION, F.col("session_key")), entry(ITEM, F.col("item_name_raw")))
+    bought = F.array(sums, entry(ORDER, F.col("transaction_id")))
+    rows = lines.select("table_suffix", "category", "event_name", "units", to_money("revenue").alias("revenue"), F.inline(F.when(view, viewed).otherwise(bought)))
+    counts = (F.col("kind") == SUMS) & (F.col("event_name") == PURCHASE)
     pieces = rows.where((F.col("kind") == SUMS) | F.col("member").isNotNull()).groupBy("category", "kind", "member", "table_suffix").agg(
-        F.sum(F.when(F.col("counts"), F.col("units"))).alias("units"), F.sum(F.when(F.col("counts"), F.col("revenue"))).cast("decimal(28,6)").alias("revenue")
+        F.sum(F.when(counts, F.col("units"))).alias("units"), F.sum(F.when(counts, F.col("revenue"))).cast("decimal(28,6)").alias("revenue")
     )
-    marks = events.select("table_suffix").distinct().selectExpr("string(null) category", f"'{STORED}' kind", "string(null) member", "long(null) units", "cast(null as decimal(28,6)) revenue", "table_suffix")
-    out = pieces.select(marks.columns).union(marks).hint("rebalance", "table_suffix")
+    marks = events.select("table_suffix").distinct().withColumn("kind", F.lit(STORED))
+    out = pieces.unionByName(marks, allowMissingColumns=True).hint("rebalance", "table_suffix")
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_suffix").parquet(store)
 
 
@@ -61,7 +63,7 @@ def answer_periods(spark: SparkSession, store: str, periods: DataFrame) -> DataF
     days = periods.select("*", F.explode(F.sequence("period_start", "period_end")).alias("day"))
     fits = F.col("previous").isNull() | (F.col("previous") < F.col("period_start"))
 
-    def members_of(kind: str, name: str):
+    def members_of(kind: str, name: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0).cast("bigint")).alias(name)
 
     return (
