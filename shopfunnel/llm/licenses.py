@@ -92,6 +92,38 @@ afl-3.0 | academic free | academic free licen[cs]e(?:,? (?:version |v\.? ?)?3\.0
 upl-1.0 | universal permissive | universal permissive licen[cs]e
 vim | vim | vim licen[cs]e
 w3c | w3c | w3c software(?: notice and)? licen[cs]e
+apsl-2.0 | apple public | apple public source licen[cs]e(?:,? (?:version |v\.? ?)?2(?:\.0)?)?
+blueoak-1.0.0 | blue oak | blue oak model licen[cs]e(?: 1\.0\.0)?
+cecill-b | cecill-b | cecill-b(?: free software)? licen[cs]e
+cecill-c | cecill-c | cecill-c(?: free software)? licen[cs]e
+cua-opl-1.0 | cua office | cua office public licen[cs]e
+ecl-2.0 | educational community | educational community licen[cs]e(?:,? (?:version |v\.? ?)?2(?:\.0)?)?
+efl-2.0 | eiffel forum | eiffel forum licen[cs]e(?:,? (?:version |v\.? ?)?2)?
+etalab-2.0 | licence ouverte | licence ouverte(?:/open licence)?
+ftl | freetype | freetype (?:project )?licen[cs]e
+ijg | jpeg group | independent jpeg group(?:'s)? (?:software|licen[cs]e)
+imagemagick | imagemagick | imagemagick licen[cs]e
+info-zip | info-zip | info-zip licen[cs]e
+intel | intel open source | intel open source licen[cs]e
+ipl-1.0 | ibm public | ibm public licen[cs]e(?:,? (?:version |v\.? ?)?1\.0)?
+llama-community | llama | llama (?:\d(?:\.\d)? )?community licen[cs]e
+lppl-1.3c | latex project | latex project public licen[cs]e
+mulanpsl-2.0 | mulan | mulan permissive software licen[cs]e
+nasa-1.3 | nasa open source | nasa open source agreement
+nokia | nokia open source | nokia open source licen[cs]e
+oclc-2.0 | oclc research | oclc research public licen[cs]e
+ogl-3.0 | open government | open government licen[cs]e(?:,? (?:version |v\.? ?)?3\.0)?
+openrail | rail | (?:creativeml |bigscience )?(?:open ?)?rail(?:-| )?[ms+]* licen[cs]e
+parity-7.0.0 | parity public | parity public licen[cs]e
+qpl-1.0 | q public | q public licen[cs]e
+rpl-1.5 | reciprocal public | reciprocal public licen[cs]e
+simpl-2.0 | simple public | simple public licen[cs]e
+sleepycat | sleepycat | sleepycat licen[cs]e
+spl-1.0 | sun public | sun public licen[cs]e
+tcl | tcl/tk | tcl/tk licen[cs]e
+watcom-1.0 | watcom | sybase open watcom public licen[cs]e
+x11 | x11 | x11 licen[cs]e
+zpl-2.1 | zope | zope public licen[cs]e
 public-domain | public domain | (?:in|into|to) the public domain
 """
 
@@ -105,6 +137,52 @@ zlib | as-is | this software is provided .as-is., without any express or implied
 unlicense | unencumbered | this is free and unencumbered software released into the public domain
 gpl | free software | this program is free software[;:,] you can redistribute it and/or modify it
 lgpl | free software | this library is free software[;:,] you can redistribute it and/or modify it
+agpl-3.0 | gnu affero | you should have received a copy of the gnu affero general public license
+apache-1.1 | apache software foundation | this product includes software developed by the apache software foundation
+apache-2.0 | in compliance with the license | you may not use this (?:file|software|work) except in compliance with the license
+apache-2.0 | distributed under the license | unless required by applicable law or agreed to in writing,? software distributed under the license
+beerware | beer | you can buy me a beer in return
+bsd | governed by a bsd | use of this source code is governed by a bsd.style license
+bsd | list of conditions | redistributions of source code must retain the above copyright notice,? this list of conditions
+bsd | in binary form | redistributions in binary form must reproduce the above copyright notice
+bsd | copyright holders and contributors | this software is provided by the copyright holders and contributors .?as is
+bsd-3-clause | endorse or promote | to endorse or promote products derived from this software without specific prior written permission
+bsd-4-clause | advertising materials | all advertising materials mentioning features or use of this software must display
+bsl-1.0 | free of charge | permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software
+busl-1.1 | change license | the licensor hereby grants you the right .{0,200}? change license
+cc0-1.0 | waived all copyright | has waived all copyright and related or neighboring rights
+cddl-1.0 | common development | subject to the terms of the common development and distribution license
+epl-2.0 | accompanying materials | this program and the accompanying materials are made available under the terms of the eclipse public license
+gfdl-1.3 | invariant sections | with no invariant sections,? no front.cover texts,? and no back.cover texts
+gfdl-1.3 | modify this document | permission is granted to copy, distribute and/or modify this document under the terms of the gnu free documentation license
+gpl | any later version | either version \d(?:\.\d)? of the license,? or \(?at your option\)? any later version
+gpl | gnu general public | you should have received a copy of the gnu general public license
+gpl | hope that it will be useful | this program is distributed in the hope that it will be useful,? but without any warranty
+gpl | verbatim copies | everyone is permitted to copy and distribute verbatim copies of this license document
+hpnd | without fee | permission to use, copy, modify,? and distribute this software and its documentation for any purpose and without fee
+isc | permission notice appear | provided that the above copyright notice and this permission notice appear in all copies
+json | not evil | the software shall be used for good, not evil
+lgpl | gnu lesser | you should have received a copy of the gnu lesser general public license
+lgpl | hope that it will be useful | this library is distributed in the hope that it will be useful,? but without any warranty
+mit | substantial portions | the above copyright notice and this permission notice shall be included in all copies or substantial portions
+mit | without warranty of any kind | the software is provided .?as is.?,? without warranty of any kind,? express or implied
+mpl-1.1 | contents of this file | the contents of this file are subject to the (?:terms of the )?mozilla public license
+mpl-2.0 | source code form | this source code form is subject to the terms of the mozilla public license
+noncommercial | commercial use | (?:for non.?commercial use only|commercial use is (?:strictly )?(?:prohibited|forbidden))
+ofl-1.1 | font software | this font software is licensed under the sil open font license
+ofl-1.1 | reserved font name | with reserved font names?
+openssl | openssl toolkit | developed by the openssl project for use in the openssl toolkit
+proprietary | trade secret | contains? (?:confidential|proprietary) .{0,60}?trade secrets?
+proprietary | disclosure agreement | (?:subject to|under) (?:an? |the )?non.?disclosure agreement
+proprietary | reverse engineer | (?:may|shall|must) not (?:modify,? )?(?:copy,? )?reverse engineer
+proprietary | evaluation purposes | licen[cs]ed for evaluation purposes only
+public-domain | no rights reserved | no rights reserved
+python-2.0 | psf is making | psf is making python .{0,40}?available to licensee
+research-only | research purposes | for (?:academic|research|non.?profit) .{0,30}?purposes only
+unlicense | anyone is free | anyone is free to copy, modify, publish, use, compile, sell,? or distribute this software
+wtfpl | changing it is allowed | verbatim or modified copies of this license document,? and changing it is allowed
+zlib | misrepresented | the origin of this software must not be misrepresented
+zlib | altered source | altered source versions must be plainly marked as such
 proprietary | confidential | (?:proprietary and confidential|confidential and proprietary)
 proprietary | unauthorized | unauthorized (?:copying|reproduction|distribution) .{0,60}?(?:is )?(?:strictly )?prohibited
 """
@@ -159,7 +237,11 @@ public-domain | creativecommons.org | creativecommons\.org/publicdomain/mark/1\.
 COMMONS = [f"{kind}-{version}" for kind in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd") for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]
 
 #: Beginnings of words of which every notice holds one; most texts hold none and are not looked at further.
-SIGNS = "licens licenc spdx domain cc0 attribution clause bsd permission redistribut endorse warranty unencumbered confidential unauthorized gpl mpl epl eupl /ofl wtfpl creativecommons".split()
+SIGNS = """
+licens licenc spdx domain cc0 attribution clause bsd permission redistribut endorse warranty unencumbered confidential unauthorized
+gpl mpl epl eupl /ofl wtfpl creativecommons waived misrepresented altered beer evil disclosure secret commercial purposes invariant
+reserved engineer anyone developed advertising contributors agreement jpeg
+""".split()
 BLANK = r"[\s*#/]+"
 
 WORD, BETWEEN = r"[0-9A-Za-z\x{80}-\x{10FFFF}]", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -255,7 +337,7 @@ def phrase_places(docs: DataFrame) -> DataFrame:
     # A phrase's longest word must occur before the slower pattern is tried.
     longest = (F.lit(max(phrase.split(), key=len)) for phrase in PHRASES)
     possible = reduce(Column.__or__, (F.contains(F.col("__lower"), word) for word in longest))
-    before_first = F.substring(text, F.lit(1), F.regexp_instr(text, F.lit(anywhere)) - 1)
+    before_first = F.split(text, anywhere, 2)[0]
     before_last = F.regexp_extract(text, rf"(?s)^(.*)(?:{anywhere})", 1)
     labels = F.array_compact(F.array(*(F.when(text.rlike(p), F.lit(label)) for label, p in patterns.items())))
     added = {
