@@ -95,7 +95,8 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3)
     meet = [F.bit_count(a.bitwiseXOR(b)) <= most for a, b, most in zip(blocks("fp0", "fp1"), blocks("near0", "near1"), allowed, strict=True)]
     first = reduce(lambda rest, k: F.when(meet[k], F.lit(k)).otherwise(rest), reversed(range(BLOCKS)), F.lit(-1))
     on = (left.block == right.block) & (left.value == right.value) & bits.between(1, radius) & (first == left.block)
-    return left.join(right, on).select("fp0", "fp1", "near0", "near1", bits.alias("bits"))
+    # Either side grows with the documents, however small Spark takes it to be before the keys are laid out.
+    return left.hint("merge").join(right.hint("merge"), on).select("fp0", "fp1", "near0", "near1", bits.alias("bits"))
 
 
 def with_next_text(docs: DataFrame, parts: int) -> DataFrame:
