@@ -7,6 +7,8 @@ so that the tokens expected from each domain match its target.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +72,7 @@ def mixing_rates(
     ``model.domains``, in that order) and ``rate``: 1 means once, 0 never. The rates keep the
     corpus at its size in tokens and stay as near to 1 as the targets allow. ``targets`` gives
     each domain's share; they are scaled to sum to 1. A target that no document can serve is
-    met as nearly as possible. Null and empty texts have no tokens. Input columns with these
+    met as nearly as possible, with a warning. Null and empty texts have no tokens. Input columns with these
     names are replaced.
 
     Gradient steps run on the workers; each sends one sum per domain to the driver.
@@ -100,4 +102,6 @@ def mixing_rates(
         step = sum((p * float(m) for p, m in zip(shares, miss, strict=True)), F.lit(0.0))
         rate = F.greatest(F.lit(0.0), rate - step)
         now = tokens(rate)
+    if (miss := np.abs(now - wanted).max() / total) > tolerance:
+        warnings.warn(f"domains miss their target shares by up to {miss:.2%} of all tokens", stacklevel=2)
     return scored.withColumn("rate", rate)
