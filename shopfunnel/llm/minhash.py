@@ -30,6 +30,9 @@ KEYS, ROWS = 10, 3
 CHUNK = 1 << 14
 #: Shingles on each side of a block of comparisons, about.
 BLOCK = 1 << 19
+#: Bits that mark which sets are to be compared, in 8 MB at any number of documents. Sets marked by
+#: chance are dropped by a join.
+MARKS = 1 << 26
 
 _random = np.random.default_rng(1)
 FACTORS = _random.integers(0, 1 << 63, (2 * KEYS * ROWS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -114,12 +117,16 @@ def followers(sets: DataFrame) -> DataFrame:
 def links(following: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (``a`` > ``b``, digests) that connect all sets with a common centre which are similar enough."""
 
+    met = written(following.select("digest").distinct(), "compared")
+    marked = docs.sparkSession.sparkContext.broadcast(marks(met))
+
     def full(texts: list[bytes]) -> list:
         sets = [shingle_set(t, shingle) for t in texts]
-        return [[xxhash.xxh3_128_digest(s.tobytes()) for s in sets], [s.view(np.int64) for s in sets]]
+        digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
+        places = [int.from_bytes(d[:4]) % MARKS for d in digests]
+        return [digests, [s.view(np.int64) if marked.value[p >> 3] >> (p & 7) & 1 else None for s, p in zip(sets, places, strict=True)]]
 
-    met = written(following.select("digest").distinct(), "compared")
-    sets = with_text_columns(docs, full, "digest binary, shingles array<long>", []).join(met, "digest", "left_semi")
+    sets = with_text_columns(docs, full, "digest binary, shingles array<long>", []).where("shingles is not null").join(met, "digest", "left_semi")
     sets = written(sets.groupBy("digest").agg(F.any_value("shingles").alias("shingles")), "compared-sets")
 
     pairs = following.where("centre != digest").join(sets, "digest")
@@ -136,6 +143,16 @@ def links(following: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
     return to_centre.union(outside_links(written(grouped, "grouped"), sets, percent)).distinct()
 
 
+def marks(digests: DataFrame) -> np.ndarray:
+    """A bit for each of ``MARKS`` places, set where a digest's first four bytes lead."""
+    place = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long") % MARKS + 1
+    bits = digests.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    out = np.zeros(MARKS // 8, np.uint8)
+    for r in bits.collect():
+        out[(r.part - 1) * len(r.bits) : r.part * len(r.bits)] = np.frombuffer(r.bits, np.uint8)
+    return out
+
+
 def outside_links(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the followers outside their centre's ``group`` and the centre's other followers.
 
