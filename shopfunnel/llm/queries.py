@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfunnel.llm import compression, decontaminate, fingerprints, languages, licenses, minhash, mixing, neardup, secret_spans, toxicity, urls
-from shopfunnel.session import written
+from shopfunnel.llm import compression, decontaminate, languages, licenses, minhash, mixing, neardup, secret_spans, toxicity, urls
 
 #: Rules for page addresses: host and start of the path, and the verdict.
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
@@ -36,50 +35,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of each document and of a copy whose second half is the next document's beginning.
-
-    ``near_docs`` counts other documents within ``NEAR_BITS`` bits, for ids divisible by 100.
-    """
-    docs = read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = fingerprints.with_next_text(docs, parts)
-    size = F.length("text")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.left("text", size - half), F.left("next_text", half))
-    keys = ["range", "place", "guest", "doc_id", "n_chars", "digest"]
-    texts = F.when(F.col("guest"), F.array("text")).otherwise(F.array(F.col("text"), F.col("edited")))
-    both = (
-        placed.withColumn("edited", edited)
-        .select("range", "place", "guest", "doc_id", size.cast("long").alias("n_chars"), F.unhex(F.sha2(F.col("edited").cast("binary"), 256)).alias("digest"), F.posexplode(texts).alias("kind", "text"))
-    )
-    prints = fingerprints.add_fingerprints(both, [*keys, "kind"])
-    pick = {name: F.max(F.when(F.col("kind") == kind, F.col(half_))) for name, kind, half_ in (("own0", 0, "fp0"), ("own1", 0, "fp1"), ("new0", 1, "fp0"), ("new1", 1, "fp1"))}
-    docs_prints = prints.groupBy(*keys).agg(*(c.alias(n) for n, c in pick.items()))
-    order = fingerprints.Window.partitionBy("range").orderBy("place")
-    with_next = docs_prints.select("*", F.lead("own0").over(order).alias("next0"), F.lead("own1").over(order).alias("next1")).where("not guest")
-    done = written(with_next, "fingerprints")
-
-    def likeness(a: str, b: str) -> Column:
-        return 1 - fingerprints.differing_bits(*(F.col(x) for x in (f"{a}0", f"{a}1", f"{b}0", f"{b}1"))) / float(fingerprints.BITS)
-
-    different = done.groupBy(F.col("own0").alias("fp0"), F.col("own1").alias("fp1")).agg(F.count("*").alias("docs"))
-    asked = done.where("doc_id % 100 = 0").select(F.col("own0").alias("fp0"), F.col("own1").alias("fp1")).distinct()
-    near = fingerprints.within_radius(asked, different, fingerprints.NEAR_BITS).join(different.select(F.col("fp0").alias("near0"), F.col("fp1").alias("near1"), "docs"), ["near0", "near1"])
-    counts = asked.join(different, ["fp0", "fp1"]).select("fp0", "fp1", F.col("docs") - 1).union(near.select("fp0", "fp1", "docs")).toDF("own0", "own1", "n")
-    near_docs = counts.groupBy("own0", "own1").agg(F.sum("n").alias("n"))
-    return done.join(near_docs, ["own0", "own1"], "left").select(
-        "doc_id",
-        "n_chars",
-        F.lower(F.hex("digest")).alias("edited_sha256"),
-        fingerprints.as_text(F.col("own0"), F.col("own1")).alias("fingerprint"),
-        fingerprints.as_text(F.col("new0"), F.col("new1")).alias("edited_fingerprint"),
-        likeness("own", "new").alias("near_edited"),
-        likeness("own", "next").alias("near_next"),
-        F.when(F.col("doc_id") % 100 == 0, F.col("n")).alias("near_docs"),
-    )
-
-
 def secrets_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document, counted and listed by place."""
     found = secret_spans.find_secrets(read(spark, data_dir, "documents"), keep=["doc_id"])

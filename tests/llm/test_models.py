@@ -55,11 +55,7 @@ def test_long_chain_is_one_component(spark):
     assert {tuple(r) for r in components(links).collect()} == {(k, 0) for k in range(1, 60)}
 
 
-def test_next_text_and_close_fingerprints(spark):
-    docs = spark.createDataFrame([(3 * k, f"text {k}") for k in range(50)], "doc_id long, text string")
-    for parts in (1, 7, 80):
-        rows = {r.doc_id: r.next_text for r in fingerprints.with_next_text(docs, parts).where("not guest").collect()}
-        assert rows == {3 * k: f"text {(k + 1) % 50}" for k in range(50)}
+def test_close_fingerprints(spark):
     rng = random.Random(4)
     base = [rng.getrandbits(128) for _ in range(8)]
     prints = {b ^ sum(1 << k for k in rng.sample(range(128), n)) for b in base for n in (0, 1, 2, 3, 4)}
