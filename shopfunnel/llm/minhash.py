@@ -13,8 +13,11 @@ compared with the centre's other followers, block by block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +91,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     signed = written(with_text_columns(docs, sign, "n_shingles long, digest binary, left array<long>, right array<long>", ["doc_id"]), "minhashes")
     first = F.any_value(F.struct("n_shingles", "left", "right")).alias("s")
-    sets = written(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), first).select("digest", "doc_id", "s.*"), "sets")
+    sets = written(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), first).select("digest", "doc_id", "s.*", F.monotonically_increasing_id().alias("set")), "sets")
     # A smaller set can only be near a larger one if a single shingle more is few enough.
     able = sets.where(F.col("n_shingles") * (100 - percent) >= percent)
     groups = components(links(followers(able), docs, shingle, percent))
@@ -100,18 +103,41 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     return signed.join(named, "digest", "left").select("doc_id", "n_shingles", alone.alias("component_id"))
 
 
+def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose ``key`` the row before or after has too, of rows sorted by ``key``.
+
+    A task's first and last row stay in any case, since the tasks beside it may hold their keys.
+    """
+    held, keep = np.zeros((2, 0), np.int64), np.ones(1, bool)
+    for batch in batches:
+        rows = np.hstack([held, np.stack([batch.column(name).to_numpy() for name in ("key", "set")])])
+        if rows.shape[1] == 0:
+            continue
+        same = rows[0, 1:] == rows[0, :-1]
+        keep = np.concatenate([keep[-1:], same])
+        keep[:-1] |= same
+        key, place = rows[:, :-1][:, keep[:-1]]
+        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(place)], names=["key", "set"])
+        held = rows[:, -1:]
+    yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], names=["key", "set"])
+
+
 def followers(sets: DataFrame) -> DataFrame:
     """``centre`` and ``digest`` of all sets that share a table's key with another set.
 
-    The centre of a key is the set that meets most others over all tables.
+    The centre of a key is the set that meets most others over all tables. Keys are dealt out
+    in order, so that one that very many sets have is shared among tasks.
     """
-    left = sets.select("digest", F.explode("left").alias("l"), "right")
-    keys = left.select("digest", "l", F.explode("right").alias("r")).select(F.xxhash64("l", "r").alias("key"), "digest")
-    shared = written(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "shared-keys")
-    met = written(keys.join(shared, "key"), "meetings")
-    meets = met.groupBy("digest").agg(F.sum("size").alias("meets"))
-    centres = met.join(meets, "digest").groupBy("key").agg(F.max(F.struct("meets", "digest"))["digest"].alias("centre"))
-    return written(met.join(centres, "key").select("centre", "digest").distinct(), "followers")
+    left = sets.select("set", F.explode("left").alias("l"), "right")
+    keys = left.select("set", "l", F.explode("right").alias("r")).select(F.xxhash64("l", "r").alias("key"), "set")
+    beside = keys.repartitionByRange("key", "set").sortWithinPartitions("key").mapInArrow(shared_keys, "key long, set long")
+    beside = written(beside, "meetings")
+    sizes = written(beside.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "shared-keys")
+    met = beside.join(sizes, "key")
+    meets = met.groupBy("set").agg(F.sum("size").alias("meets")).join(sets.select("set", "digest"), "set")
+    ranked = written(met.join(meets, "set").select("key", "digest", "meets"), "ranked")
+    centres = ranked.groupBy("key").agg(F.max(F.struct("meets", "digest"))["digest"].alias("centre"))
+    return written(ranked.join(centres, "key").select("centre", "digest").distinct(), "followers")
 
 
 def links(following: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:

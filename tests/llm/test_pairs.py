@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shopfunnel.llm import minhash, negatives, spelling
@@ -127,3 +128,14 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch):
 def test_vectors_with_missing_or_endless_components_are_null(spark):
     table = spark.createDataFrame([([0.5, -0.01],), ([None, 1.0],), ([float("nan")],), ([float("-inf")],), ([],), (None,)], "v array<float>")
     assert [r.w for r in table.select(negatives.whole_numbers("v", 256).alias("w")).collect()] == [[128, -3], None, None, None, [], None]
+
+
+def test_shared_keys_are_found_across_batches():
+    keys = [1, 2, 2, 3, 4, 4, 4, 5, 6, 7, 7, 8]
+    for cuts in ([12], [2, 3, 5, 12], range(13)):
+        edges = [0, *cuts]
+        batches = [pa.RecordBatch.from_pydict({"key": pa.array(keys[a:b], pa.int64()), "set": pa.array(range(a, b), pa.int64())}) for a, b in zip(edges, edges[1:])]
+        found = [i for b in minhash.shared_keys(iter(batches)) for i in b.column("set").to_pylist()]
+        # The first and last row may go on in the tasks beside this one.
+        assert found == [0, 1, 2, 4, 5, 6, 9, 10, 11]
+    assert sum(b.num_rows for b in minhash.shared_keys(iter([]))) == 0
