@@ -142,8 +142,8 @@ def followers(sets: DataFrame) -> DataFrame:
 
 def links(following: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (``a`` > ``b``, digests) that connect all sets with a common centre which are similar enough."""
-
-    met = written(following.select("digest").distinct(), "compared")
+    follows = F.col("centre") != F.col("digest")
+    met = written(following.groupBy("digest").agg(F.max(follows).alias("follows"), F.max(~follows).alias("leads")), "compared")
     marked = docs.sparkSession.sparkContext.broadcast(marks(met))
 
     def full(texts: list[bytes]) -> list:
@@ -152,11 +152,13 @@ def links(following: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
         places = [int.from_bytes(d[:4]) % MARKS for d in digests]
         return [digests, [s.view(np.int64) if marked.value[p >> 3] >> (p & 7) & 1 else None for s, p in zip(sets, places, strict=True)]]
 
-    sets = with_text_columns(docs, full, "digest binary, shingles array<long>", []).where("shingles is not null").join(met, "digest", "left_semi")
-    sets = written(sets.groupBy("digest").agg(F.any_value("shingles").alias("shingles")), "compared-sets")
+    sets = with_text_columns(docs, full, "digest binary, shingles array<long>", []).where("shingles is not null").join(met.select("digest"), "digest", "left_semi")
+    sets = sets.groupBy("digest").agg(F.any_value("shingles").alias("shingles")).join(met, "digest")
+    sets = written(sets.withColumn("n", F.size("shingles")), "compared-sets")
+    followed, leading = sets.where("follows").select("digest", "shingles", "n"), sets.where("leads")
 
-    pairs = following.where("centre != digest").join(sets, "digest")
-    pairs = pairs.join(sets.select(F.col("digest").alias("centre"), F.col("shingles").alias("centre_shingles")), "centre")
+    pairs = following.where(follows).join(followed.drop("n"), "digest")
+    pairs = pairs.join(leading.select(F.col("digest").alias("centre"), F.col("shingles").alias("centre_shingles")), "centre")
     common = F.size(F.array_intersect("shingles", "centre_shingles"))
     near = common * 100 >= (F.size("shingles") + F.size("centre_shingles") - common) * percent
     to_centre = written(pairs.where(near).select(F.greatest("digest", "centre").alias("a"), F.least("digest", "centre").alias("b")).distinct(), "centre-links")
@@ -166,7 +168,7 @@ def links(following: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
     own = groups.select(F.col("id").alias("centre"), F.col("component").alias("centre_group"))
     outside = F.col("group") != F.coalesce("centre_group", "centre")
     grouped = grouped.where("centre != digest").join(own, "centre", "left").select("centre", "digest", "group", outside.alias("outside"))
-    return to_centre.union(outside_links(written(grouped, "grouped"), sets, percent)).distinct()
+    return to_centre.union(outside_links(written(grouped, "grouped"), followed, percent)).distinct()
 
 
 def marks(digests: DataFrame) -> np.ndarray:
@@ -185,13 +187,13 @@ def outside_links(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFram
     Both are cut into blocks, so that a centre with many followers is shared among tasks. Each
     set outside gives one link for each other group that it is near to.
     """
-    sized = grouped.join(sets, "digest").select("*", F.size("shingles").alias("n"))
+    sized = grouped.join(sets.select("digest", "n"), "digest")
     asking = F.col("outside")
     cuts = sized.groupBy("centre").agg(
         F.count("*").alias("followers"), F.ceil(F.sum(F.when(asking, F.col("n"))) / BLOCK).alias("asking"), F.ceil(F.sum("n") / BLOCK).alias("asked")
     )
     # With two sets at most, the centre has been compared with everyone.
-    cut = sized.join(written(cuts.where("followers > 1 and asking > 0").drop("followers"), "blocks"), "centre")
+    cut = sized.join(written(cuts.where("followers > 1 and asking > 0").drop("followers"), "blocks"), "centre").join(sets.drop("n"), "digest")
     place = F.pmod(F.xxhash64("digest"), F.lit(1 << 30))
     to_all = F.sequence(F.lit(0).cast("bigint"), F.col("asking") - 1)
     rows = [
