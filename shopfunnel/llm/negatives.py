@@ -22,8 +22,11 @@ from shopfunnel.session import written
 #: Rows that the split points are chosen from, at most; all rows are filed.
 SAMPLE_ROWS = 20_000
 FANOUT = 8
-#: Rows in a leaf, about, and in one block of a leaf with more; anchors' questions in one block.
-LEAF_ROWS, BLOCK_ROWS, BLOCK_ASKED = 4096, 8192, 4096
+#: Rows in a leaf, about. Questions are sent to most leaves, so a large index has larger leaves
+#: instead of more than about ``LEAVES``, until they fill a block.
+LEAF_ROWS, LEAVES = 4096, 64
+#: Rows of a leaf and questions in one block, and the questions of it that are compared at once.
+BLOCK_ROWS, BLOCK_ASKED, ASKED_AT_ONCE = 32_768, 32_768, 128
 #: Shares of a score are given in hundredths.
 WHOLE = 100
 
@@ -55,6 +58,7 @@ class Node:
 class Tree:
     def __init__(self, sample: np.ndarray, rows: int):
         """A tree for ``rows`` rows with split points from ``sample``."""
+        self.leaf_rows = max(LEAF_ROWS, min(rows // LEAVES, BLOCK_ROWS))
         self.nodes: list[Node] = []
         self.leaves = 0
         self.scale = rows / max(len(sample), 1)
@@ -62,7 +66,7 @@ class Tree:
 
     def grow(self, x: np.ndarray) -> int:
         """The node for ``x``, or minus one less the number of a leaf."""
-        points = spread_points(x) if len(x) * self.scale > LEAF_ROWS else x[:0]
+        points = spread_points(x) if len(x) * self.scale > self.leaf_rows else x[:0]
         if len(points) < 2:
             self.leaves += 1
             return -self.leaves
@@ -146,9 +150,16 @@ def best_products(asked: pa.Table, rows: pa.Table, same: bool, most: int) -> pa.
     ``same`` looks among rows of the anchor's own label, else among all others.
     """
     rows = rows.sort_by("id")
-    ids, labels = (rows[c].to_numpy() for c in ("id", "label"))
+    ids, labels, vectors = rows["id"].to_numpy(), rows["label"].to_numpy(), matrix(rows["vector"])
+    asked = asked.sort_by("anchor")
+    parts = [asked.slice(k, ASKED_AT_ONCE) for k in range(0, max(asked.num_rows, 1), ASKED_AT_ONCE)]
+    return pa.concat_tables([best_of(part, ids, labels, vectors, same, most) for part in parts])
+
+
+def best_of(asked: pa.Table, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, same: bool, most: int) -> pa.Table:
+    """``best_products`` for a few questions, among rows in the order of their ids."""
     anchors, first, which = np.unique(asked["anchor"].to_numpy(), return_index=True, return_inverse=True)
-    products = matrix(asked["vector"].take(first)) @ matrix(rows["vector"]).T
+    products = matrix(asked["vector"].take(first)) @ vectors.T
     out = []
     for k, (anchor, label, least, top) in enumerate(zip(*(asked[c].to_numpy() for c in ("anchor", "label", "least", "top")), strict=True)):
         score = products[which[k]]
@@ -198,7 +209,8 @@ class VectorIndex:
                 yield batch.append_column("leaf", pa.array(leaf, pa.int64()))
 
         filed = written(rows.mapInArrow(file, "id long, label long, vector binary, leaf long"), "filed")
-        #: One row per leaf: how many blocks it is cut into.
+        #: One row per leaf, of which there are never more than rows in the sample: how many blocks
+        #: it is cut into. It is sent to the questions and rows, which may be many.
         self.blocks = filed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
         self.rows = filed
 
@@ -231,9 +243,9 @@ class VectorIndex:
                     yield from sent.append_column("leaf", pa.array(leaves, pa.int64())).to_batches()
 
         columns = "anchor long, label long, vector binary, positive long, positive_score long, least double, top double"
-        sent = asked.mapInArrow(route, f"{columns}, leaf long").join(self.blocks, "leaf")
+        sent = asked.mapInArrow(route, f"{columns}, leaf long").join(F.broadcast(self.blocks), "leaf")
         sent = sent.withColumns({"block": F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)), "part": F.pmod(F.xxhash64("anchor"), F.lit(parts))}).drop("blocks")
-        rows = self.rows.join(self.blocks, "leaf").withColumns({"block": F.pmod(F.xxhash64("id"), F.col("blocks")), "part": F.explode(F.array(*map(F.lit, range(parts))).cast("array<bigint>"))}).drop("blocks")
+        rows = self.rows.join(F.broadcast(self.blocks), "leaf").withColumns({"block": F.pmod(F.xxhash64("id"), F.col("blocks")), "part": F.explode(F.array(*map(F.lit, range(parts))).cast("array<bigint>"))}).drop("blocks")
         keys = ["leaf", "block", "part"]
 
         def best(questions: pa.Table, held: pa.Table) -> pa.Table:

@@ -139,3 +139,8 @@ def test_shared_keys_are_found_across_batches():
         # The first and last row may go on in the tasks beside this one.
         assert found == [0, 1, 2, 4, 5, 6, 9, 10, 11]
     assert sum(b.num_rows for b in minhash.shared_keys(iter([]))) == 0
+
+
+def test_a_large_index_has_no_more_leaves_than_questions_can_be_sent_to():
+    sample = np.random.default_rng(1).normal(size=(20_000, 8))
+    assert negatives.Tree(sample, 2_000_000).leaves < 250
