@@ -11,11 +11,12 @@ plan works on distinct *members*:
    de-duplicated: thousands of requests share a few distinct windows.
 2. Lines are reduced, in one pass, to cells (scope, shard day, event day); a line counts in
    scope 'ALL' and, when it has one, in its segment's scope. Members (session keys or order
-   ids) seen in exactly the same cells count alike in every window, so each such set of
-   cells keeps only the number of its members. Units and revenue add up over cells.
+   ids) count once per window, in one of their cells there. Which one it is follows from the
+   shard days of the nearest other cells, so members that are alike in these are only
+   numbers. Units and revenue add up over cells.
 3. Each window is expanded to its shard days and equi-joined to the cells on (scope, shard
    day): the join input follows the calendar, not the number of sessions. One aggregation
-   per window takes each set of cells once, however many of them lie in the window.
+   adds the cells up to one row per window before anything is shuffled.
 4. The window totals are joined back to the requests.
 """
 
@@ -93,13 +94,35 @@ def resolve_periods(requests: DataFrame, rules: Rules | None = None) -> DataFram
     )
 
 
+#: Shard days of the nearest other cells of a member, by which it is counted once per window part.
+NEAREST = ["later_before", "later_after", "earlier_before", "earlier_after"]
+
+
+def nearest_cells(cells: str) -> list[Column]:
+    """``NEAREST`` for the cell of this row among all ``cells`` of its member; null where there is none.
+
+    ``later`` are cells with a later event day, ``earlier`` those with an earlier one; at equal
+    event days the shard day decides. ``before`` and ``after`` are the nearest of their shard
+    days on either side of this cell's.
+    """
+    own = F.struct("day", "shard_day")
+    later = F.filter(cells, lambda c: F.struct(c["day"], c["shard_day"]) > own)
+    earlier = F.filter(cells, lambda c: F.struct(c["day"], c["shard_day"]) < own)
+    found = []
+    for others in (later, earlier):
+        shards = F.transform(others, lambda c: c["shard_day"])
+        found.append(F.array_max(F.filter(shards, lambda d: d <= F.col("shard_day"))))
+        found.append(F.array_min(F.filter(shards, lambda d: d >= F.col("shard_day"))))
+    return [F.when(F.size(cells) > 1, c).alias(name) for c, name in zip(found, NEAREST, strict=True)]
+
+
 def member_cells(events: DataFrame, rules: Rules) -> DataFrame:
     """The lines of ``events`` reduced to cells, in one pass.
 
     A cell is (scope, shard_day, day). Per cell, kind ('s' sessions of view lines, 't' orders
-    of purchase lines) and set of ``cells`` that holds it, one row gives the number of
-    ``members`` seen in exactly those cells, and their units and revenue in this one. Most
-    members lie in one cell; sessions across midnight, late and repeated copies in several.
+    of purchase lines) and ``NEAREST`` other cells, one row gives the number of ``members``,
+    and their units and revenue in this cell. Most members lie in one cell; sessions across
+    midnight, late and repeated copies in several.
     """
     lines = funnel_lines(events, rules)
     scopes = F.array_compact(F.array(F.lit(ALL), F.col("segment")))
@@ -118,8 +141,10 @@ def member_cells(events: DataFrame, rules: Rules) -> DataFrame:
     per_member = scoped.groupBy(*cell, "member").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     # Cells per member are bounded by the calendar (shard days x event days), never by the data.
     cells = F.array_sort(F.collect_list(F.struct("shard_day", "day")).over(Window.partitionBy("scope", "kind", "member")))
-    spread = per_member.withColumn("cells", F.when(F.col("member").isNotNull(), cells))
-    return spread.groupBy(*cell, "cells").agg(
+    none = [F.lit(None).cast("date").alias(c) for c in NEAREST]
+    known = per_member.where(F.col("member").isNotNull()).withColumn("cells", cells).select(*per_member.columns, *nearest_cells("cells"))
+    unknown = per_member.where(F.col("member").isNull()).select(*per_member.columns, *none)
+    return known.unionByName(unknown).groupBy(*cell, *NEAREST).agg(
         F.count("member").alias("members"),
         F.sum("units").alias("units"),
         F.sum("revenue").alias("revenue"),
@@ -136,20 +161,22 @@ def answer_requests(events: DataFrame, requests: DataFrame, rules: Rules) -> Dat
     windows = periods.select(*wkeys).distinct()
     window_days = windows.select(*wkeys, F.explode(F.sequence("prior_start", "period_end")).alias("shard_day"))
     joined = member_cells(events, rules).join(window_days, ["scope", "shard_day"])
-    part = F.when(F.col("day") >= F.col("period_start"), F.lit("")).otherwise(F.lit("_prev"))
-    # The members of a set of cells count once per window part, however many cells lie in it.
-    per_part = joined.groupBy(*wkeys, "kind", part.alias("part"), "cells").agg(
-        F.max("members").alias("members"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
-    )
+    current = F.col("day") >= F.col("period_start")
+
+    def alone(before: str, after: str) -> Column:
+        return (F.col(before).isNull() | (F.col(before) < F.col("prior_start"))) & (F.col(after).isNull() | (F.col(after) > F.col("period_end")))
+
+    # A member counts in the period in its latest cell there, and in the prior period in its earliest.
+    counts = {"": current & alone(*NEAREST[:2]), "_prev": ~current & alone(*NEAREST[2:])}
     aggs = []
     for sfx in ("", "_prev"):
-        in_part = F.col("part") == F.lit(sfx)
+        in_part = ~current if sfx else current
         for k, m in (("s", "sessions"), ("t", "transactions")):
-            aggs.append(F.sum(F.when(in_part & (F.col("kind") == F.lit(k)), F.col("members"))).alias(m + sfx))
+            aggs.append(F.sum(F.when(counts[sfx] & (F.col("kind") == F.lit(k)), F.col("members"))).alias(m + sfx))
         is_t = in_part & (F.col("kind") == F.lit("t"))
         aggs.append(F.sum(F.when(is_t, F.col("units"))).alias("units" + sfx))
         aggs.append(F.round(F.sum(F.when(is_t, F.col("revenue"))), 2).cast("double").alias("revenue" + sfx))
-    totals = per_part.groupBy(*wkeys).agg(*aggs)
+    totals = joined.groupBy(*wkeys).agg(*aggs)
     answered = periods.join(totals, wkeys, "left")
     zero = F.lit(0).cast("bigint")
     out = [F.col(c) for c in ("request_id", "period_start", "period_end", "prior_start", "prior_end")]
