@@ -19,6 +19,7 @@ from ..functions.text import canonical, clean_label
 from ..operators.funnel import funnel_measures
 from ..operators.lines import PURCHASE, of_type
 from ..session import written
+from ..sources.store import event_key
 from . import reports as R
 from .blocks import active_items
 from .reports import DAILY_SEGMENT_MEASURES, segment_lines
@@ -61,31 +62,14 @@ def late_rows_audit(events: DataFrame) -> DataFrame:
 def repeated_rows_audit(events: DataFrame) -> DataFrame:
     """Per event day with copies: all rows, copy groups and extra copies.
 
-    Copies are rows equal in every column but ``table_suffix``. Grouping all rows on all
-    columns would shuffle the whole export; instead a 64-bit hash of the compared columns is
-    counted first (16 bytes per row cross the network), and only rows whose hash occurs more
-    than once are grouped on their full content, so a hash collision never merges two
-    different rows.
+    Copies are rows equal in every column but ``table_suffix``. They share the key under which the
+    event store files an event, so only a day and a digest per row cross the network, and the
+    events are read once.
     """
-    compared = [c for c in events.columns if c != "table_suffix"]
-    hashed = events.select("event_date", F.xxhash64(*compared).alias("_h"))
-    per_hash = hashed.groupBy("event_date", "_h").agg(F.count(F.lit(1)).alias("_n"))
-    rows_per_day = per_hash.groupBy("event_date").agg(F.sum("_n").alias("rows"))
-    candidates = per_hash.where(F.col("_n") > 1).select("event_date", "_h")
-    suspects = events.withColumn("_h", F.xxhash64(*compared)).join(candidates, ["event_date", "_h"], "left_semi")
-    groups = suspects.groupBy(*compared).agg(F.count(F.lit(1)).alias("_copies"))
-    extra = (
-        groups.where(F.col("_copies") > 1)
-        .groupBy("event_date")
-        .agg(F.sum(F.col("_copies") - 1).alias("extra_copies"))
-    )
-    out = extra.join(rows_per_day, "event_date")
-    return out.select(
-        "event_date",
-        F.col("rows").cast("bigint").alias("rows"),
-        (F.col("rows") - F.col("extra_copies")).cast("bigint").alias("distinct_rows"),
-        F.col("extra_copies").cast("bigint").alias("extra_copies"),
-    )
+    content = [f for f in events.schema.fields if f.name != "table_suffix"]
+    per_event = events.groupBy("event_date", F.unhex(event_key(content)).alias("event")).agg(F.count("*").alias("n"))
+    per_day = per_event.groupBy("event_date").agg(F.sum("n").alias("rows"), F.count("*").alias("distinct_rows"))
+    return per_day.where("rows > distinct_rows").withColumn("extra_copies", F.col("rows") - F.col("distinct_rows"))
 
 
 # --- session keys -----------------------------------------------------------------------------
