@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from ..functions.dates import SUFFIX_FORMAT
 from ..functions.events import to_money
 from ..operators.lines import PURCHASE, VIEW, funnel_lines
-from ..session import written
+from ..session import dealt, written
 
+#: Shards whose pieces one task writes, about; figures of a day and period that one task adds up.
+TASK_SHARDS, TASK_FIGURES = 8, 5_000_000
 PIECE_SCHEMA = "category string, kind string, member string, units long, revenue decimal(28,6), table_suffix string"
 #: What a piece's rows hold: members of three measures, sums, and a mark that the shard was stored.
 SESSION, ITEM, ORDER, SUMS, STORED = "session", "item", "order", "sums", "stored"
@@ -42,7 +44,8 @@ def add_pieces(events: DataFrame, store: str) -> None:
         F.sum(F.when(counts, F.col("units"))).alias("units"), F.sum(F.when(counts, F.col("revenue"))).cast("decimal(28,6)").alias("revenue")
     )
     marks = events.select("table_suffix").distinct().withColumn("kind", F.lit(STORED))
-    out = pieces.unionByName(marks, allowMissingColumns=True).hint("rebalance", "table_suffix")
+    # Writing a piece takes time however small it is, so a task gets few.
+    out = dealt(pieces.unionByName(marks, allowMissingColumns=True), marks.count(), "table_suffix", task_rows=TASK_SHARDS)
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_suffix").parquet(store)
 
 
@@ -61,13 +64,16 @@ def answer_periods(spark: SparkSession, store: str, periods: DataFrame) -> DataF
 
     periods = periods.select("period_start", "period_end").distinct()
     days = periods.select("*", F.explode(F.sequence("period_start", "period_end")).alias("day"))
+    # The figures and periods of a day meet in one task, so the tasks are dealt by how many meet.
+    pairs = figures.groupBy("day").agg(F.count("*").alias("n")).join(days.groupBy("day").agg(F.count("*").alias("m")), "day").agg(F.sum(F.col("n") * F.col("m"))).first()[0] or 0
     fits = F.col("previous").isNull() | (F.col("previous") < F.col("period_start"))
 
     def members_of(kind: str, name: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0).cast("bigint")).alias(name)
 
     return (
-        figures.join(days, "day")
+        dealt(figures, pairs, "day", task_rows=TASK_FIGURES)
+        .join(dealt(days, pairs, "day", task_rows=TASK_FIGURES), "day")
         .where(fits)
         .groupBy("period_start", "period_end", "category")
         .agg(
