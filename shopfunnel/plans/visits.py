@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.events import UNASSIGNED, channel, first_param, order_revenue, session_key, to_money, transaction_id
 from ..operators.lines import EVENT_FACT_FIELDS, PURCHASE, SESSION_START, VIEW, of_type
-from ..session import written
+from ..session import dealt, written
 
 VISIT_FIELDS = [*EVENT_FACT_FIELDS, "event_timestamp", "event_params.value.string_value", "items.item_name"]
 TOUCH_FIELDS = [*EVENT_FACT_FIELDS, "event_timestamp"]
@@ -23,13 +23,16 @@ def session_facts(events: DataFrame) -> DataFrame:
 
     Each event gives one entry with its figures, one per product viewed and one per order. They
     are counted per (session, entry) before they are added up per session, so distinct items and
-    orders cost one pass and a long session is spread over all tasks.
+    orders cost one pass. The events of each hour are an entry of their own, so a long session is
+    spread over tasks. Entries are dealt out before they are sorted, in parts that fit a task's memory.
     """
     purchase = F.col("event_name") == PURCHASE
     page = F.regexp_extract(first_param("page_location")["value"]["string_value"], "^[^?#]*", 0)
     names = F.when(F.col("event_name") == VIEW, F.filter("items.item_name", lambda n: n.isNotNull()))
     orders = F.when(purchase & transaction_id().isNotNull(), F.array(transaction_id()))
 
+    hour = F.floor(F.unix_micros("event_timestamp") / 3_600_000_000).cast("string")
+
     def entries(kind: str, values: Column) -> Column:
         made = F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("member")))
         return F.coalesce(made, F.array().cast("array<struct<kind:string,member:string>>"))
@@ -40,12 +43,12 @@ def session_facts(events: DataFrame) -> DataFrame:
         F.col("session_traffic_source_last_click.cross_channel_campaign.default_channel_group").alias("channel"),
         page.alias("page"),
         F.when(purchase, to_money(order_revenue())).alias("revenue"),
-        F.concat(entries("event", F.array(F.lit(""))), entries("item", F.array_distinct(names)), entries("order", orders)).alias("entries"),
+        F.concat(entries("event", F.array(hour)), entries("item", F.array_distinct(names)), entries("order", orders)).alias("entries"),
     ).where("session_key is not null")
+    rows = dealt(rows.select("*", F.inline("entries")).drop("entries"), events.count(), "session_key", "kind", "member")
     event = F.col("kind") == "event"
     per_entry = (
-        rows.select("*", F.inline("entries"))
-        .groupBy("session_key", "kind", "member")
+        rows.groupBy("session_key", "kind", "member")
         .agg(
             F.min("event_timestamp").alias("started"),
             F.max("event_timestamp").alias("ended"),
