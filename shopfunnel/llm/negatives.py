@@ -22,8 +22,8 @@ from shopfunnel.session import written
 #: Rows that the split points are chosen from, at most; all rows are filed.
 SAMPLE_ROWS = 20_000
 FANOUT = 8
-#: Rows in a leaf, about. Questions are sent to most leaves, so a large index has larger leaves
-#: instead of more than about ``LEAVES``, until they fill a block.
+#: A node with more rows is split. Questions are sent to most leaves, so a large index splits only
+#: nodes with more than one in ``LEAVES`` of its rows: its leaves grow, up to a block, not their number.
 LEAF_ROWS, LEAVES = 4096, 64
 #: Rows of a leaf and questions in one block, and the questions of it that are compared at once.
 BLOCK_ROWS, BLOCK_ASKED, ASKED_AT_ONCE = 32_768, 32_768, 128

@@ -141,6 +141,6 @@ def test_shared_keys_are_found_across_batches():
     assert sum(b.num_rows for b in minhash.shared_keys(iter([]))) == 0
 
 
-def test_a_large_index_has_no_more_leaves_than_questions_can_be_sent_to():
+def test_a_larger_index_has_larger_leaves_not_more():
     sample = np.random.default_rng(1).normal(size=(20_000, 8))
-    assert negatives.Tree(sample, 2_000_000).leaves < 250
+    assert negatives.Tree(sample, 2_000_000).leaves == negatives.Tree(sample, 500_000).leaves
