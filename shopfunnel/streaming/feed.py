@@ -12,7 +12,7 @@ from ..sources.schema import EVENT_SCHEMA, narrow_schema
 def read_event_feed(
     spark: SparkSession, landing: str, fields: Iterable[str] | None = None, files_per_trigger: int | None = 64
 ) -> DataFrame:
-    """A streaming DataFrame over a landing folder partitioned by ``table_suffix``.
+    """A streaming DataFrame over a landing folder partitioned by ``table_suffix``, or of files with that column.
 
     Shard files are picked up in arrival order, ``files_per_trigger`` per micro-batch; the
     declared (optionally narrowed) schema is used, never inferred. Late rows simply arrive
